@@ -1,0 +1,136 @@
+"""The scheduled warehouse run: raw payloads through discovery, the dimension, facts, marts and CSV.
+
+One Spark job replaces the per-provider task graph: the four providers are
+discovered in one plan each and unioned, so there is one dimension merge and one
+fact append per run. Every output is written to a folder under the run's root;
+a rerun of the same batch replaces its partitions rather than adding to them.
+"""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dustline.functions.timeutil import date_lit
+from dustline.plans import feeds, marts, warehouse
+from dustline.session import new_run_dir
+from dustline.sources.sinks import export_csv, land_payloads, stage_batch, write_partitions
+from dustline.sources.tables import read_table
+
+DEFAULT_TODAY = date(2026, 12, 1)
+
+
+def land_raw_payloads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land every payload unchanged under owner / day / hour-minute folders; one row per snapshot."""
+    root = root or new_run_dir(spark, "raw")
+    return land_payloads(read_table(spark, tables_dir, "feed_snapshots"), root)
+
+
+def build_marts(reads: DataFrame, stations: DataFrame, now: datetime, root: str) -> tuple[DataFrame, DataFrame]:
+    """Replace both marts under ``root``; the accumulation mart is built from the written transaction mart."""
+    spark = reads.sparkSession
+    tx_path, acc_path = f"{root}/mart_transaction_24h", f"{root}/mart_accumulation_24h"
+    marts.mart_transaction_24h(reads, stations, now).write.mode("overwrite").parquet(tx_path)
+    transaction = spark.read.parquet(tx_path)
+    marts.mart_accumulation_24h(transaction, stations, now).write.mode("overwrite").parquet(acc_path)
+    return transaction, spark.read.parquet(acc_path)
+
+
+def export_marts(transaction: DataFrame, accumulation: DataFrame, root: str) -> DataFrame:
+    """Write each mart as one CSV file with a header and return (mart, rows_written)."""
+    spark = transaction.sparkSession
+    n_tx = export_csv(transaction, f"{root}/mart_transaction_24h",
+                      ["data_owner", "station_info_id", "master_datetime_utc"])
+    n_acc = export_csv(accumulation, f"{root}/mart_accumulation_24h", ["data_owner", "datetime_utc"])
+    return spark.createDataFrame(
+        [("mart_transaction_24h", n_tx), ("mart_accumulation_24h", n_acc)], "mart string, rows_written bigint"
+    )
+
+
+def export_marts_csv(spark: SparkSession, tables_dir: str, now: datetime = marts.DEFAULT_NOW,
+                     root: str | None = None) -> DataFrame:
+    root = root or new_run_dir(spark, "marts")
+    transaction, accumulation = build_marts(
+        read_table(spark, tables_dir, "station_reads"), read_table(spark, tables_dir, "station_info"), now,
+        f"{root}/tables",
+    )
+    return export_marts(transaction, accumulation, f"{root}/csv")
+
+
+def run_warehouse_batch(
+    spark: SparkSession,
+    tables_dir: str,
+    today: date = DEFAULT_TODAY,
+    now: datetime | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """One run end to end over the snapshots ingested on ``today``.
+
+    Steps: land payloads; discover each provider (NT errors quarantined); map to
+    the shared reading schema and stage it (an empty batch is refused); write the
+    processed rows by ingest day; merge the station dimension into a new folder;
+    append the new facts by ingest day; rebuild both marts; export them as CSV.
+    Returns one row per step with the rows it wrote and where.
+    """
+    now = now or datetime(today.year, today.month, today.day, 23, 59, 59)
+    root = root or new_run_dir(spark, "warehouse")
+    snapshots = read_table(spark, tables_dir, "feed_snapshots").where(
+        F.to_date("ingest_datetime") == date_lit(today)
+    )
+    devices = read_table(spark, tables_dir, "nt_devices")
+    steps: list[tuple[str, int, str]] = []
+
+    landed = land_payloads(snapshots, f"{root}/raw")
+    steps.append(("land_raw_payloads", landed.count(), f"{root}/raw"))
+
+    discovered = {
+        "PCD": feeds.discover_pcd(snapshots),
+        "CCDC": feeds.discover_ccdc(snapshots),
+        "DPM": feeds.discover_dpm(snapshots),
+        "NT": feeds.discover_nt(snapshots, devices),
+    }
+    for owner, df in discovered.items():
+        path = f"{root}/discovery/{owner.lower()}"
+        write_partitions(df.withColumn("data_owner", F.lit(owner)), path, ["data_owner", "ingest_date"])
+        discovered[owner] = spark.read.parquet(path).drop("data_owner")
+        steps.append((f"discover_{owner.lower()}", discovered[owner].count(), path))
+    errors = feeds.discover_nt_errors(snapshots)
+    errors.write.mode("overwrite").parquet(f"{root}/quarantine/nt_errors")
+    steps.append(("quarantine_nt_errors", spark.read.parquet(f"{root}/quarantine/nt_errors").count(),
+                  f"{root}/quarantine/nt_errors"))
+
+    processed = feeds.canonical_from_discovery(
+        discovered["PCD"], discovered["CCDC"], discovered["DPM"], discovered["NT"]
+    ).select(*feeds.CANONICAL_COLUMNS)
+    staged = stage_batch(processed, f"{root}/staging/processed")
+    write_partitions(staged, f"{root}/processed", ["ingest_date"])
+    steps.append(("processed", staged.count(), f"{root}/processed"))
+
+    batch = warehouse.station_batch(staged, read_table(spark, tables_dir, "admin_areas"), today)
+    dim_path = f"{root}/station_info"
+    dimension = warehouse.write_new_version(
+        warehouse.scd2_merge(read_table(spark, tables_dir, "station_info"), batch, today), dim_path
+    )
+    steps.append(("station_info", dimension.count(), dim_path))
+
+    old_facts = read_table(spark, tables_dir, "station_reads")
+    fresh = warehouse.new_facts(old_facts, staged, dimension, today)
+    facts_path = f"{root}/station_reads_appended"
+    warehouse.append_facts(fresh, facts_path)
+    appended = spark.read.parquet(facts_path).drop("ingest_date")
+    steps.append(("station_reads_appended", appended.count(), facts_path))
+
+    all_facts = old_facts.select(*warehouse.FACT_COLUMNS).unionByName(appended.select(*warehouse.FACT_COLUMNS))
+    transaction, accumulation = build_marts(all_facts, dimension, now, f"{root}/marts")
+    steps.append(("mart_transaction_24h", transaction.count(), f"{root}/marts/mart_transaction_24h"))
+    steps.append(("mart_accumulation_24h", accumulation.count(), f"{root}/marts/mart_accumulation_24h"))
+    exported = export_marts(transaction, accumulation, f"{root}/public")
+    for row in exported.collect():
+        steps.append((f"csv_{row['mart']}", row["rows_written"], f"{root}/public/{row['mart']}"))
+    return spark.createDataFrame(steps, "step string, rows bigint, path string")
+
+
+def hourly_warehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_warehouse_batch(spark, tables_dir)
