@@ -211,3 +211,60 @@ SELECT p.station_info_id, TIMESTAMP '2026-11-30 16:00:00' AS current_datetime_ut
 FROM pick p JOIN station_info s ON s.station_info_id = p.station_info_id AND s.is_current
 """
 )
+
+
+def latest_revision_job(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Newest revision per station version and reading hour over the 24 hours before ``now``."""
+    return latest_revision(read_table(spark, tables_dir, "station_reads"), now)
+
+
+def time_spine_job(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Every current station with each of the 24 hourly slots ending at the hour of ``now``."""
+    return time_spine(current_stations(read_table(spark, tables_dir, "station_info")).select("station_info_id"), now)
+
+
+def latest_or_placeholder(transaction: DataFrame) -> DataFrame:
+    """Per station, the newest slot holding a reading (even one valued -999); with none, the newest slot."""
+    placeholder = ntz(PLACEHOLDER_TIME)
+    return transaction.groupBy("station_info_id").agg(
+        F.max_by(F.struct("master_datetime_utc", "datetime_utc", "pm25_aqi", "pm25_value", "pm25_color_id"),
+                 F.struct((F.col("datetime_utc") != placeholder).alias("has_reading"), F.col("master_datetime_utc"))
+                 ).alias("c")
+    ).select("station_info_id", "c.*")
+
+
+def band_hour_counts(transaction: DataFrame) -> DataFrame:
+    """Hours in each band 0..5 per station over the 24 slots; the six counts add up to 24."""
+    return transaction.groupBy("station_info_id").agg(
+        *[F.count_if(F.col("pm25_color_id") == k).cast("bigint").alias(f"accum_color_{k}") for k in range(6)]
+    )
+
+
+def latest_or_placeholder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_or_placeholder(transaction_24h_job(spark, tables_dir))
+
+
+def band_hour_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return band_hour_counts(transaction_24h_job(spark, tables_dir))
+
+
+LATEST_REVISION_SQL = """
+SELECT station_info_id, datetime, r.a AS pm25_aqi, r.v AS pm25_value, r.c AS pm25_color_id FROM (
+  SELECT station_info_id, datetime, arg_max(struct_pack(a := pm25_aqi, v := pm25_value, c := pm25_color_id),
+                                           struct_pack(i := ingest_datetime, v := pm25_value)) AS r
+  FROM station_reads
+  WHERE ingest_datetime > TIMESTAMP '2026-11-29 23:59:59' AND datetime > TIMESTAMP '2026-11-29 23:59:59'
+    AND datetime <= TIMESTAMP '2026-11-30 23:00:00' AND station_info_id IS NOT NULL AND datetime = date_trunc('hour', datetime)
+  GROUP BY station_info_id, datetime)
+"""
+
+TIME_SPINE_SQL = """
+SELECT station_info_id, TIMESTAMP '2026-11-30 23:00:00' - k * INTERVAL 1 HOUR AS slot FROM station_info, range(24) t(k) WHERE is_current
+"""
+
+BAND_HOUR_COUNTS_SQL = "WITH tx AS (" + TRANSACTION_24H_SQL + """)
+SELECT station_info_id, count(*) FILTER (WHERE pm25_color_id = 0) AS accum_color_0, count(*) FILTER (WHERE pm25_color_id = 1) AS accum_color_1,
+  count(*) FILTER (WHERE pm25_color_id = 2) AS accum_color_2, count(*) FILTER (WHERE pm25_color_id = 3) AS accum_color_3,
+  count(*) FILTER (WHERE pm25_color_id = 4) AS accum_color_4, count(*) FILTER (WHERE pm25_color_id = 5) AS accum_color_5
+FROM tx GROUP BY station_info_id
+"""

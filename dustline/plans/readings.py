@@ -403,3 +403,21 @@ WITH g AS (
   FROM station_reads GROUP BY ROLLUP (data_owner))
 SELECT *, total / (SELECT count(*) FROM station_reads) AS share FROM g
 """
+
+
+def recomputed_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's band and colour recomputed from its value, beside the band stored at ingest."""
+    from dustline.functions.pollution import pm25_band, pm25_colour
+    reads = _reads(spark, tables_dir).select("data_owner", "station_id", "datetime", "ingest_datetime", "pm25_value",
+                                             "pm25_color_id")
+    return reads.select("*", pm25_band("pm25_value").alias("band"), pm25_colour("pm25_value").alias("colour"))
+
+
+RECOMPUTED_BANDS_SQL = """
+SELECT data_owner, station_id, datetime, ingest_datetime, pm25_value, pm25_color_id,
+  CAST(CASE WHEN pm25_value IS NULL OR isnan(pm25_value) OR pm25_value < 0 THEN 0 WHEN pm25_value <= 15 THEN 1
+       WHEN pm25_value <= 25 THEN 2 WHEN pm25_value <= 37.5 THEN 3 WHEN pm25_value <= 75 THEN 4 ELSE 5 END AS BIGINT) AS band,
+  CASE WHEN pm25_value IS NULL OR isnan(pm25_value) OR pm25_value < 0 THEN NULL WHEN pm25_value <= 15 THEN 'blue'
+       WHEN pm25_value <= 25 THEN 'green' WHEN pm25_value <= 37.5 THEN 'yellow' WHEN pm25_value <= 75 THEN 'orange' ELSE 'red' END AS colour
+FROM station_reads
+"""

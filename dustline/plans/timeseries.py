@@ -492,3 +492,8 @@ SELECT route_id, CAST(lag AS INTEGER) AS lag, acf,
             (PARTITION BY route_id ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / m) END AS band
 FROM ac
 """
+
+
+def passenger_forecast_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out RMSE per route of the ARIMA(1,1,3) forecasts."""
+    return forecast_rmse(passenger_arima_forecast(spark, tables_dir))

@@ -81,7 +81,22 @@ STREAM_CASES = [
 ]
 
 
-@pytest.mark.parametrize("module,job,sql", CASES, ids=[c[1] for c in CASES])
+def _paired(module: str) -> list[tuple[str, str, str]]:
+    """Jobs of a module that have a statement named after them (JOB_NAME_SQL beside job_name)."""
+    mod = importlib.import_module(f"dustline.plans.{module}")
+    return [(module, n[:-4].lower(), n) for n in sorted(dir(mod))
+            if n.endswith("_SQL") and callable(getattr(mod, n[:-4].lower(), None))]
+
+
+CASES += _paired("star") + [
+    ("marts", "latest_revision_job", "LATEST_REVISION_SQL"),
+    ("marts", "time_spine_job", "TIME_SPINE_SQL"),
+    ("marts", "band_hour_counts_job", "BAND_HOUR_COUNTS_SQL"),
+    ("readings", "recomputed_bands", "RECOMPUTED_BANDS_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,job,sql", CASES, ids=[f"{c[0]}.{c[1]}" for c in CASES])
 def test_matches_duckdb(spark, mid_dir, module, job, sql):
     mod = importlib.import_module(f"dustline.plans.{module}")
     assert_same_rows(getattr(mod, job)(spark, mid_dir), getattr(mod, sql), mid_dir)
