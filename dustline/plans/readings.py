@@ -156,8 +156,8 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    # One row per group: bounded by the number of groups (providers here).
-    joined = values.join(F.broadcast(fences), key)
+    # One row per group; adaptive execution broadcasts it when it measures it small.
+    joined = values.join(fences, key)
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     return joined.groupBy(key, "q1", "median", "q3").agg(
         F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),

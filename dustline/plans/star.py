@@ -53,6 +53,7 @@ SELECT_MATCHING_SQL = "SELECT l_extendedprice, l_shipdate FROM lineitem"
 
 
 def select_by_type(spark, tables_dir):
+    """Part columns of the number type family only."""
     return P.select_by_type(_t(spark, tables_dir, "part"), ["number"])
 
 
@@ -114,6 +115,7 @@ CONFORM_SQL = "SELECT event_id, ts, event_type, CAST(value AS DECIMAL(12,2)) AS
 
 
 def cast_to_warehouse_types(spark, tables_dir):
+    """Event columns reduced to warehouse types: date by name, timestamp, float, integer, else text."""
     return P.cast_to_warehouse_types(_t(spark, tables_dir, "events"))
 
 
@@ -157,6 +159,7 @@ FROM survey_responses
 # --- filters -------------------------------------------------------------------------------------
 
 def filter_compare(spark, tables_dir):
+    """Line items matching comparisons and a null test joined by AND and OR."""
     df = _t(spark, tables_dir, "lineitem")
     return FL.filter_compare(df, ((F.col("l_quantity") > 45) & (F.col("l_discount") <= 0.02))
                              | ((F.col("l_returnflag") == "R") & F.col("l_tax").isNull()))
@@ -167,6 +170,7 @@ FILTER_COMPARE_SQL = ("SELECT * FROM lineitem WHERE (l_quantity > 45 AND l_disco
 
 
 def filter_range(spark, tables_dir):
+    """Orders placed in 1996 (half-open date range)."""
     df = _t(spark, tables_dir, "orders")
     return FL.filter_range(df, "o_orderdate", F.lit("1996-01-01").cast("timestamp_ntz"),
                            F.lit("1997-01-01").cast("timestamp_ntz"), "left")
@@ -177,6 +181,7 @@ FILTER_RANGE_SQL = ("SELECT * FROM orders WHERE o_orderdate >= TIMESTAMP '1996-0
 
 
 def filter_in(spark, tables_dir):
+    """Customers in a list of market segments, compared case-blind."""
     return FL.filter_in(_t(spark, tables_dir, "customer"), "c_mktsegment", ["building", "MACHINERY"], ignore_case=True)
 
 
@@ -184,6 +189,7 @@ FILTER_IN_SQL = "SELECT * FROM customer WHERE lower(c_mktsegment) IN ('building'
 
 
 def filter_like(spark, tables_dir):
+    """Parts whose name is LIKE a pattern, case-blind."""
     return FL.filter_like(_t(spark, tables_dir, "part"), "p_name", "%RING%", ignore_case=True)
 
 
@@ -191,6 +197,7 @@ FILTER_LIKE_SQL = "SELECT * FROM part WHERE p_name ILIKE '%ring%'"
 
 
 def filter_regex(spark, tables_dir):
+    """Parts whose name matches a regular expression at its start."""
     return FL.filter_regex(_t(spark, tables_dir, "part"), "p_name", "red|blue", anchored=True)
 
 
@@ -198,6 +205,7 @@ FILTER_REGEX_SQL = "SELECT * FROM part WHERE regexp_matches(p_name, '^(?:red|blu
 
 
 def filter_valid_coordinates(spark, tables_dir):
+    """Device-list rows with longitude in [-180, 180] and latitude in [-90, 90]."""
     from dustline.plans.feeds import valid_coordinates
     df = _t(spark, tables_dir, "nt_devices")
     return df.where(valid_coordinates(F.col("longitude"), F.col("latitude")))
@@ -324,6 +332,7 @@ ON c.day = v.day
 # --- aggregates and profiles -----------------------------------------------------------------------
 
 def aggregate_columns(spark, tables_dir):
+    """Whole-table sum, mean and non-null count of line-item quantity and price; an all-null sum is 0."""
     return A.aggregate_columns(_t(spark, tables_dir, "lineitem"), ["l_quantity", "l_extendedprice"])
 
 
@@ -364,6 +373,7 @@ FROM part GROUP BY p_brand HAVING avg(p_retailprice) > 1500
 
 
 def count_distinct(spark, tables_dir):
+    """Distinct customers and priorities per order status."""
     return A.count_distinct(_t(spark, tables_dir, "orders"), ["o_custkey", "o_orderpriority"], ["o_orderstatus"])
 
 
@@ -374,6 +384,7 @@ FROM orders GROUP BY o_orderstatus
 
 
 def distinct_rows(spark, tables_dir):
+    """Distinct (return flag, line status) pairs."""
     return A.distinct_rows(_t(spark, tables_dir, "lineitem"), ["l_returnflag", "l_linestatus"])
 
 
@@ -389,6 +400,7 @@ VALUE_COUNTS_SQL = "SELECT gender, count(*) AS count, count(*) / sum(count(*)) O
 
 
 def table_counts(spark, tables_dir):
+    """One row holding the row counts of orders and parts."""
     return A.table_counts({"orders": _t(spark, tables_dir, "orders"), "part": _t(spark, tables_dir, "part")})
 
 
@@ -410,6 +422,7 @@ FROM lineitem WHERE l_quantity IS NOT NULL GROUP BY l_returnflag
 
 
 def describe_categorical(spark, tables_dir):
+    """Count, distinct count, most frequent value and its frequency of order status and priority."""
     return A.describe_categorical(_t(spark, tables_dir, "orders"), ["o_orderstatus", "o_orderpriority"])
 
 
@@ -422,11 +435,13 @@ SELECT "column", sum(n) AS count, count(*) AS unique, arg_min(value, (-n, value)
 
 
 def null_profile(spark, tables_dir):
+    """Type, null count and non-null count of every store-order column."""
     from dustline.plans.survey import null_profile as profile_nulls
     return profile_nulls(_t(spark, tables_dir, "store_orders"))
 
 
 def correlation_matrix(spark, tables_dir):
+    """Pairwise Pearson correlations of line-item quantity, price and discount."""
     return A.correlation_matrix(_t(spark, tables_dir, "lineitem"), ["l_quantity", "l_extendedprice", "l_discount"])
 
 
@@ -441,6 +456,7 @@ UNION ALL SELECT 'l_discount', 'l_discount', corr(l_discount, l_discount) FROM l
 
 
 def harmonic_mean(spark, tables_dir):
+    """Harmonic mean of part price and size per brand (0 when any value is 0)."""
     return A.harmonic_mean(_t(spark, tables_dir, "part"), ["p_retailprice", "p_size"], ["p_brand"])
 
 
@@ -455,16 +471,19 @@ FROM part GROUP BY p_brand
 
 
 def histogram(spark, tables_dir):
+    """Ten equal-width bins of event values over their range, every bin present."""
     from dustline.plans.readings import histogram as hist
     return hist(_t(spark, tables_dir, "events"), "value")
 
 
 def box_stats(spark, tables_dir):
+    """Quartiles, whiskers within 1.5 IQR and outlier counts of event values per event type."""
     from dustline.plans.readings import box_stats as box
     return box(_t(spark, tables_dir, "events"), "event_type", "value")
 
 
 def kernel_density(spark, tables_dir):
+    """Gaussian kernel density of event values on 200 grid points with Scott's bandwidth."""
     from dustline.plans.readings import kernel_density as kde
     return kde(_t(spark, tables_dir, "events"), "value")
 
@@ -520,6 +539,7 @@ FROM g GROUP BY r
 
 
 def melt(spark, tables_dir):
+    """Line-item quantity and price in long form, one row per line and measure."""
     return R.melt(_t(spark, tables_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice"),
                   ["l_orderkey", "l_linenumber"], ["l_quantity", "l_extendedprice"], "measure", "value")
 
@@ -553,6 +573,7 @@ WHERE NOT EXISTS (SELECT 1 FROM store_orders o WHERE strftime(o.order_date, '%Y-
 # --- windows ------------------------------------------------------------------------------------------
 
 def add_row_id(spark, tables_dir):
+    """Gap-free zero-based position of every order in date order."""
     ranked = O.add_row_id(_t(spark, tables_dir, "orders"), [F.col("o_orderdate"), F.col("o_orderkey")], "row_id")
     return ranked.select("row_id", "o_orderkey", "o_orderdate")
 
@@ -561,6 +582,7 @@ ADD_ROW_ID_SQL = "SELECT row_number() OVER (ORDER BY o_orderdate, o_orderkey) -
 
 
 def number_within_group(spark, tables_dir):
+    """Running order number per customer in date order."""
     df = _t(spark, tables_dir, "orders").select("o_custkey", "o_orderkey", "o_orderdate")
     return W.number_within_group(df, ["o_custkey"], [F.col("o_orderdate"), F.col("o_orderkey")], "order_number")
 
@@ -572,6 +594,7 @@ FROM orders
 
 
 def rank_rows(spark, tables_dir):
+    """Rank with gaps of parts by price within each brand."""
     df = _t(spark, tables_dir, "part").select("p_partkey", "p_brand", "p_retailprice")
     return W.rank_rows(df, "p_retailprice", ["p_brand"])
 
@@ -580,6 +603,7 @@ RANK_ROWS_SQL = "SELECT p_partkey, p_brand, p_retailprice, rank() OVER (PARTITIO
 
 
 def dense_rank_rows(spark, tables_dir):
+    """Rank without gaps of parts by size within each type."""
     df = _t(spark, tables_dir, "part").select("p_partkey", "p_type", "p_size")
     return W.dense_rank_rows(df, "p_size", ["p_type"])
 
@@ -600,6 +624,7 @@ NTILE_SEGMENTS_SQL = ("SELECT o_orderkey, o_totalprice, CAST(ntile(4) OVER (ORDE
 
 
 def running_total(spark, tables_dir):
+    """Running total of order value per customer in date order."""
     df = _t(spark, tables_dir, "orders").select("o_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
     return W.running_total(df, ["o_totalprice"], [F.col("o_orderdate"), F.col("o_orderkey")], ["o_custkey"])
 
@@ -626,6 +651,7 @@ FROM station_reads
 
 
 def scale_to_max(spark, tables_dir):
+    """Event values as a percentage of the largest value."""
     df = _t(spark, tables_dir, "events").select("event_id", "value")
     return W.scale_to_max(df, "value")
 
@@ -641,6 +667,7 @@ def _monthly_revenue(spark, tables_dir):
 
 
 def lag_difference(spark, tables_dir):
+    """Monthly revenue per order priority with its value and difference twelve months earlier."""
     return W.lag_difference(_monthly_revenue(spark, tables_dir), "revenue", 12, [F.col("month")], ["o_orderpriority"])
 
 
@@ -654,6 +681,7 @@ FROM m WINDOW w AS (PARTITION BY o_orderpriority ORDER BY month)
 
 
 def percent_change(spark, tables_dir):
+    """Month-over-month percent change of revenue per order priority."""
     return W.percent_change(_monthly_revenue(spark, tables_dir), ["revenue"], [F.col("month")], ["o_orderpriority"])
 
 
@@ -665,6 +693,7 @@ FROM m WINDOW w AS (PARTITION BY o_orderpriority ORDER BY month)
 
 
 def change_from_first(spark, tables_dir):
+    """Revenue change from each priority's first month, absolute and relative."""
     return W.change_from_first(_monthly_revenue(spark, tables_dir), "revenue", [F.col("month")], ["o_orderpriority"])
 
 
@@ -692,6 +721,7 @@ FROM device_telemetry
 # --- ordering, limits, sampling and set operations -------------------------------------------------
 
 def sort_rows(spark, tables_dir):
+    """Store-order lines sorted by region ascending and sales descending, nulls last, with positions."""
     df = _t(spark, tables_dir, "store_orders").select("row_id", "region", "sales")
     return O.sort_rows(df, ["region", "sales", "row_id"], [True, False, True])
 
@@ -701,6 +731,7 @@ SORT_ROWS_SQL = ("SELECT row_number() OVER (ORDER BY region ASC NULLS LAST, sale
 
 
 def head_tail(spark, tables_dir):
+    """First five and last five orders by date."""
     df = _t(spark, tables_dir, "orders").select("o_orderkey", "o_orderdate")
     return O.head_tail(df, [F.col("o_orderdate"), F.col("o_orderkey")], head=5, tail=5)
 
@@ -712,6 +743,7 @@ UNION ALL (SELECT o_orderkey, o_orderdate FROM orders ORDER BY o_orderdate DESC,
 
 
 def top_k(spark, tables_dir):
+    """Ten line items with the largest extended price."""
     df = _t(spark, tables_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice")
     return O.top_k(df, 10, [F.col("l_extendedprice").desc(), F.col("l_orderkey"), F.col("l_partkey"), F.col("l_linenumber")])
 
@@ -724,6 +756,7 @@ FROM lineitem ORDER BY l_extendedprice DESC, l_orderkey, l_partkey, l_linenumber
 
 
 def top_k_per_group(spark, tables_dir):
+    """Three largest orders per customer."""
     df = _t(spark, tables_dir, "orders").select("o_custkey", "o_orderkey", "o_totalprice")
     return O.top_k_per_group(df, ["o_custkey"], 3, [F.col("o_totalprice").desc(), F.col("o_orderkey")])
 
@@ -736,6 +769,7 @@ WHERE rank <= 3
 
 
 def top_with_ties(spark, tables_dir):
+    """Parts ranked in the top two sizes of their brand, ties kept."""
     df = _t(spark, tables_dir, "part").select("p_partkey", "p_brand", "p_size")
     return O.top_with_ties(df, 2, "p_size", ["p_brand"])
 
@@ -773,10 +807,12 @@ FROM store_orders GROUP BY customer_id
 
 
 def sample_rows(spark, tables_dir):
+    """Exact-size seeded sample of 500 orders."""
     return O.sample_rows(_t(spark, tables_dir, "orders"), 500, seed=11)
 
 
 def shuffle_rows(spark, tables_dir):
+    """Seeded random permutation of orders with new positions."""
     return O.shuffle_rows(_t(spark, tables_dir, "orders").select("o_orderkey", "o_custkey"), ["o_orderkey"], seed=5)
 
 
@@ -793,11 +829,13 @@ SELECT o_orderkey, o_orderdate, CASE WHEN row_number() OVER (ORDER BY o_orderdat
 
 
 def assign_random_label(spark, tables_dir):
+    """A seeded, uniformly chosen label per customer."""
     df = _t(spark, tables_dir, "customer").select("c_custkey")
     return O.assign_random_label(df, ["c_custkey"], ["A", "B", "C"], seed=3)
 
 
 def union_all(spark, tables_dir):
+    """Customer and supplier names stacked by column name with their origin."""
     c = _t(spark, tables_dir, "customer").select(F.col("c_name").alias("name"), F.col("c_nationkey").alias("nationkey"))
     s = _t(spark, tables_dir, "supplier").select(F.col("s_name").alias("name"), F.col("s_nationkey").alias("nationkey"),
                                                  F.col("s_acctbal").alias("balance"))
@@ -830,10 +868,12 @@ def drop_null_rows(spark, tables_dir):
 
 
 def drop_null_columns(spark, tables_dir):
+    """Questionnaire columns that hold no null."""
     return C.drop_null_columns(_t(spark, tables_dir, "survey_responses"))
 
 
 def fill_constants(spark, tables_dir):
+    """Store-order gaps filled with a date, number or text constant."""
     df = _t(spark, tables_dir, "store_orders").select("row_id", "ship_date", "sales", "segment")
     return C.fill_constants(df, {"ship_date": "1900-01-01", "sales": 0.0, "segment": "unknown"})
 
@@ -880,6 +920,7 @@ FROM survey_responses
 
 
 def category_codes(spark, tables_dir):
+    """Zero-based codes of part types in sorted order."""
     return C.category_codes(_t(spark, tables_dir, "part").select("p_partkey", "p_type"), "p_type")
 
 
@@ -891,6 +932,7 @@ SELECT p.p_partkey, p.p_type, COALESCE(c.code, -1) AS p_type_code FROM part p LE
 
 
 def ordered_category(spark, tables_dir):
+    """Order priority as an ordered category with codes in a given level order."""
     levels = ["5-LOW", "4-NOT SPECIFIED", "3-MEDIUM", "2-HIGH", "1-URGENT"]
     return C.ordered_category(_t(spark, tables_dir, "orders").select("o_orderkey", "o_orderpriority"), "o_orderpriority", levels)
 
@@ -904,6 +946,7 @@ SELECT o_orderkey, CASE WHEN c >= 0 THEN o_orderpriority END AS o_orderpriority,
 
 
 def one_hot(spark, tables_dir):
+    """One 0/1 column per customer market segment."""
     levels = ["AUTOMOBILE", "BUILDING", "FURNITURE", "HOUSEHOLD", "MACHINERY"]
     return C.one_hot(_t(spark, tables_dir, "customer").select("c_custkey", "c_mktsegment"), "c_mktsegment", levels, "seg")
 
@@ -918,12 +961,14 @@ FROM customer
 
 
 def multi_hot(spark, tables_dir):
+    """One 0/1 column per known skill from the semicolon-separated answers."""
     from dustline.plans.survey import SKILLS
     df = _t(spark, tables_dir, "survey_responses").select("response_id", "skills")
     return C.multi_hot(df, ["skills"], ";", SKILLS, "skill")
 
 
 def bin_by_edges(spark, tables_dir):
+    """Orders in right-closed price bands with an open top band."""
     df = _t(spark, tables_dir, "orders").select("o_orderkey", "o_totalprice")
     return df.withColumn("price_band", C.bin_by_edges(F.col("o_totalprice"), [0, 50000, 150000, float("inf")],
                                                       ["small", "medium", "large"]))
@@ -936,6 +981,7 @@ SELECT o_orderkey, o_totalprice, CASE WHEN o_totalprice IS NULL OR o_totalprice
 
 
 def bin_equal_width(spark, tables_dir):
+    """Event values in five equal-width bins over their range."""
     return C.bin_equal_width(_t(spark, tables_dir, "events").select("event_id", "value"), "value", bins=5)
 
 
@@ -947,6 +993,7 @@ SELECT event_id, value, CAST(CASE WHEN value IS NULL THEN NULL WHEN s.hi = s.lo
 
 
 def bin_by_quantile(spark, tables_dir):
+    """Event values in quartile bins at interpolated quantile edges."""
     return C.bin_by_quantile(_t(spark, tables_dir, "events").select("event_id", "value"), "value", 4)
 
 
@@ -960,6 +1007,7 @@ SELECT event_id, value, CASE WHEN value IS NULL THEN NULL WHEN value <= a THEN '
 # --- column functions ------------------------------------------------------------------------------
 
 def change_case(spark, tables_dir):
+    """Part names in lower, upper, title and first-letter case."""
     df = _t(spark, tables_dir, "part").select("p_partkey", "p_name")
     return df.select("p_partkey", *[S.change_case("p_name", m).alias(f"name_{m}") for m in ("lower", "upper", "title", "capitalize")])
 
@@ -973,6 +1021,7 @@ FROM part
 
 
 def slice_text(spark, tables_dir):
+    """First character, prefix and suffix of part brands."""
     df = _t(spark, tables_dir, "part").select("p_partkey", "p_brand")
     return df.select("p_partkey", S.slice_text("p_brand", 0, 1).alias("first"), S.slice_text("p_brand", 0, 5).alias("prefix"),
                      S.slice_text("p_brand", -2).alias("suffix"))
@@ -982,6 +1031,7 @@ SLICE_TEXT_SQL = "SELECT p_partkey, p_brand[1:1] AS first, p_brand[1:5] AS prefi
 
 
 def format_row(spark, tables_dir):
+    """Customer labels formatted from name, segment and balance."""
     df = _t(spark, tables_dir, "customer")
     return df.select("c_custkey", S.format_row("%s (%s) %.1f", "c_name", "c_mktsegment", "c_acctbal").alias("label"))
 
@@ -992,6 +1042,7 @@ FORMAT_ROW_SQL = ("SELECT c_custkey, printf('%s (%s) %s', c_name, c_mktsegment,
 
 
 def text_features(spark, tables_dir):
+    """Length, hash-mark count and keyword flag of document texts."""
     return S.text_features(_t(spark, tables_dir, "documents").select("doc_id", "text"), "text", "#", "data")
 
 
@@ -1028,16 +1079,19 @@ def split_to_columns(spark, tables_dir):
 
 
 def text_to_number(spark, tables_dir):
+    """Salary text with separators, currency signs and suffixes as numbers."""
     from dustline.plans.survey import survey_salary_number
     return survey_salary_number(spark, tables_dir)
 
 
 def money_to_number(spark, tables_dir):
+    """Money text with a currency mark and K or M suffix as numbers."""
     df = _t(spark, tables_dir, "survey_responses").select("response_id", "salary")
     return df.withColumn("amount", S.money_to_number(F.regexp_replace("salary", ",", "")))
 
 
 def text_to_timestamp(spark, tables_dir):
+    """Submission times from ISO or weekday-month text."""
     from dustline.functions.text import parse_timestamp_text
     df = _t(spark, tables_dir, "survey_responses").select("response_id", "submitted_at")
     return df.withColumn("submitted", parse_timestamp_text(F.col("submitted_at")))
@@ -1051,6 +1105,7 @@ def timestamp_from_parts(spark, tables_dir):
 
 
 def calendar_parts(spark, tables_dir):
+    """Year, month, day, hour, Monday-zero weekday and names of event times."""
     return S.calendar_parts(_t(spark, tables_dir, "events").select("event_id", "ts"), "ts")
 
 
@@ -1062,6 +1117,7 @@ FROM events
 
 
 def period_keys(spark, tables_dir):
+    """Hour and day floors and month and date keys of event times."""
     return S.period_keys(_t(spark, tables_dir, "events").select("event_id", "ts"), "ts")
 
 
@@ -1072,6 +1128,7 @@ SELECT event_id, ts, date_trunc('hour', ts) AS ts_hour, CAST(ts AS DATE) AS ts_d
 
 
 def shift_time(spark, tables_dir):
+    """Order dates shifted by days and hours."""
     df = _t(spark, tables_dir, "orders").select("o_orderkey", "o_orderdate")
     return df.select("o_orderkey", "o_orderdate", S.shift_time("o_orderdate", 3, "days").alias("goal"),
                      S.shift_time("o_orderdate", -7, "hours").alias("utc"))
@@ -1082,6 +1139,7 @@ SHIFT_TIME_SQL = ("SELECT o_orderkey, o_orderdate, o_orderdate + INTERVAL 3 DAY
 
 
 def elapsed(spark, tables_dir):
+    """Days, whole hours and a days-plus-seconds split between reading and ingest times."""
     df = _t(spark, tables_dir, "station_reads").select("station_id", "datetime", "ingest_datetime")
     return S.elapsed(df, "datetime", "ingest_datetime")
 
@@ -1095,6 +1153,7 @@ FROM (SELECT *, epoch_us(ingest_datetime) - epoch_us(datetime) AS us FROM statio
 
 
 def age_in_years(spark, tables_dir):
+    """Respondent age in calendar years from the birth date."""
     from dustline.functions.text import parse_date_text
     df = _t(spark, tables_dir, "survey_responses").select("response_id", parse_date_text(F.col("dob")).alias("birth_date"))
     return df.withColumn("age", S.age_in_years("birth_date", "2026-01-01"))
@@ -1109,6 +1168,7 @@ def convert_zone(spark, tables_dir):
 
 
 def round_number(spark, tables_dir):
+    """Line-item prices rounded half up, half to even and truncated."""
     df = _t(spark, tables_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_extendedprice")
     return df.select("l_orderkey", "l_linenumber", S.round_number("l_extendedprice", 0, "half_up").alias("half_up"),
                      S.round_number("l_extendedprice", 0, "half_even").alias("half_even"),
@@ -1116,11 +1176,13 @@ def round_number(spark, tables_dir):
 
 
 def power_transform(spark, tables_dir):
+    """Log, square root, cube root and square root of log of monthly passengers."""
     from dustline.plans.timeseries import passenger_power_transforms
     return passenger_power_transforms(spark, tables_dir)
 
 
 def split_list(spark, tables_dir):
+    """Skill lists as arrays with their first, last and re-joined items."""
     df = _t(spark, tables_dir, "survey_responses").select("response_id", "skills")
     items = S.split_list("skills", ";")
     return df.select("response_id", items.alias("items"), F.get(items, 0).alias("first"),
@@ -1128,6 +1190,7 @@ def split_list(spark, tables_dir):
 
 
 def explode_to_bridge(spark, tables_dir):
+    """One (respondent, beverage) row per chosen beverage; none keeps one null row."""
     return S.explode_to_bridge(_t(spark, tables_dir, "survey_responses"), "response_id", "beverages", ",", "beverage")
 
 
@@ -1188,10 +1251,12 @@ def _zscores(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def map_values(spark, tables_dir):
+    """Part names title-cased by a vectorised user function."""
     return U.map_values(_t(spark, tables_dir, "part").select("p_partkey", "p_name"), ["p_name"], _title, "string", "_title")
 
 
 def map_rows(spark, tables_dir):
+    """Net line price computed by a vectorised user function of whole rows."""
     df = _t(spark, tables_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_extendedprice", "l_discount", "l_tax")
     return U.map_rows(df, ["l_extendedprice", "l_discount", "l_tax"], _net_price, "double", "net_price")
 
@@ -1201,10 +1266,12 @@ MAP_ROWS_SQL = ("SELECT l_orderkey, l_linenumber, l_extendedprice, l_discount, l
 
 
 def reduce_groups(spark, tables_dir):
+    """Interquartile range of order value per status by a grouped user reducer."""
     return U.reduce_groups(_t(spark, tables_dir, "orders"), ["o_orderstatus"], ["o_totalprice"], _iqr)
 
 
 def apply_groups(spark, tables_dir):
+    """Order value z-scores per customer by a grouped pandas function."""
     df = _t(spark, tables_dir, "orders").select("o_custkey", "o_orderkey", "o_totalprice")
     return U.apply_groups(df, ["o_custkey"], _zscores, ZSCORE_SCHEMA)
 
