@@ -15,6 +15,8 @@ touched, recomputed from the hourly table.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,10 +93,19 @@ def hourly_and_bands(updates: DataFrame, root: str, checkpoint: str, hours: int
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, f"{root}/hourly", batch_id)
-        # Continue from the written rows: the micro-batch itself is not reused in several branches.
-        batch = spark.read.parquet(f"{root}/hourly/batch={batch_id}")
-        hourly = latest_per_key(read_batches(spark, f"{root}/hourly"), HOURLY_KEY)
+        dated = batch.withColumn("window_day", F.to_date("window_start"))
+        write_batch(dated, f"{root}/hourly", batch_id, ["window_day"])
+        # Continue from the written rows (the micro-batch is not reused in several branches); an empty
+        # batch wrote no files, so the read names its schema.
+        batch = spark.read.schema(dated.schema).parquet(f"{root}/hourly/batch={batch_id}").drop("window_day")
+        bounds = batch.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        # Only the days a touched window can reach are read back (partition pruning on window_day).
+        lo_day = (bounds["lo"] - timedelta(hours=hours)).date()
+        hi_day = (bounds["hi"] + timedelta(hours=hours)).date()
+        history = read_batches(spark, f"{root}/hourly").where(F.col("window_day").between(lo_day, hi_day))
+        hourly = latest_per_key(history.drop("window_day"), HOURLY_KEY)
         touched = batch.select(
             "data_owner", "station_id",
             F.explode(F.sequence(F.col("window_start") + F.expr("INTERVAL 1 HOUR"),
@@ -123,7 +134,7 @@ def run_hourly(spark: SparkSession, tables_dir: str, root: str) -> None:
 def stream_hourly_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "hourly_latest")
     run_hourly(spark, tables_dir, root)
-    return latest_per_key(spark.read.parquet(f"{root}/hourly"), HOURLY_KEY).select(*HOURLY_COLUMNS)
+    return latest_per_key(spark.read.parquet(f"{root}/hourly").drop("window_day"), HOURLY_KEY).select(*HOURLY_COLUMNS)
 
 
 def stream_band_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
