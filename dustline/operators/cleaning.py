@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.operators.columns import quote
-from dustline.operators.ordering import forward_fill_global
+from dustline.operators.joins import broadcast_if_small
+from dustline.operators.ordering import add_row_id, forward_fill_global
 
 
 def sentinels_to_null(df: DataFrame, values: Sequence[str], cols: Sequence[str] | None = None) -> DataFrame:
@@ -84,9 +85,9 @@ def recode(df: DataFrame, cols: Sequence[str], mapping: Mapping, suffix: str = "
 def category_codes(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """Zero-based codes of the distinct values in sorted order; null is -1."""
     vocab = df.select(F.col(quote(col)).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    # The vocabulary of one categorical column: bounded, so its window and broadcast are small.
-    codes = vocab.select("_v", (F.row_number().over(Window.orderBy("_v")) - 1).cast("int").alias("_code"))
-    out = df.join(F.broadcast(codes), F.col(quote(col)) == F.col("_v"), "left")
+    # Codes are positions in the sorted vocabulary; the lookup is broadcast only when counted small.
+    codes = add_row_id(vocab, [F.col("_v")], "_code").withColumn("_code", F.col("_code").cast("int"))
+    out = df.join(broadcast_if_small(codes), F.col(quote(col)) == F.col("_v"), "left")
     return out.withColumn(name or f"{col}_code", F.coalesce(F.col("_code"), F.lit(-1))).drop("_v", "_code")
 
 
