@@ -12,13 +12,22 @@ PM25_BAND_UPPER = [15.0, 25.0, 37.5, 75.0]
 PM25_BAND_COLOURS = ["blue", "green", "yellow", "orange", "red"]
 
 
+def pm25_band_sql(x: str) -> str:
+    """SQL form of :func:`pm25_band` over a SQL expression ``x``."""
+    v = f"TRY_CAST({x} AS DOUBLE)"
+    cases = " ".join(f"WHEN {v} <= {upper} THEN {band}" for band, upper in enumerate(PM25_BAND_UPPER, start=1))
+    return f"CAST(CASE WHEN {v} IS NULL OR isnan({v}) OR {v} < 0 THEN 0 {cases} ELSE 5 END AS BIGINT)"
+
+
 def pm25_band(c: Column | str) -> Column:
     """Band 1..5 of a PM2.5 value; 0 when it is null, NaN, negative or not a number.
 
     Text is accepted and read as a number first. NaN is tested before the ranges
     because Spark orders NaN above every number.
     """
-    col = F.col(c) if isinstance(c, str) else c
+    if isinstance(c, str):
+        return F.expr(pm25_band_sql(f"`{c}`"))
+    col = c
     v = col.try_cast("double")
     expr = F.when(v.isNull() | F.isnan(v) | (v < 0), F.lit(0))
     for band, upper in enumerate(PM25_BAND_UPPER, start=1):

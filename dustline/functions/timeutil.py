@@ -37,6 +37,11 @@ def floor_hour(value: datetime) -> datetime:
     return value.replace(minute=0, second=0, microsecond=0)
 
 
+def to_bangkok_wall_clock_sql(x: str) -> str:
+    """SQL form of :func:`to_bangkok_wall_clock` over a SQL expression ``x``."""
+    return f"convert_timezone(current_timezone(), '{BANGKOK_ZONE}', CAST({x} AS TIMESTAMP_NTZ))"
+
+
 def to_bangkok_wall_clock(instant: Column) -> Column:
     """A zoned instant as Bangkok wall-clock ``timestamp_ntz``, whatever the session zone."""
     return F.convert_timezone(F.current_timezone(), F.lit(BANGKOK_ZONE), instant.cast("timestamp_ntz"))

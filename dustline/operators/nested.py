@@ -49,6 +49,11 @@ def leaf_paths(schema: StructType, prefix: tuple[str, ...] = ()) -> list[tuple[t
     return out
 
 
+def ident(name: str) -> str:
+    """A backtick-quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def flatten_record(
     df: DataFrame,
     record: str,
@@ -62,10 +67,11 @@ def flatten_record(
 
     When two paths give the same name, the first in document order is kept. Columns
     whose name contains any of ``drop_terms`` (case-blind) are left out; an empty
-    list drops nothing. ``skip`` names normalised columns not wanted at all.
+    list drops nothing. ``skip`` names normalised columns not wanted at all. The
+    projection is sent as SQL expressions in one call, however many leaves there are.
     """
     seen: set[str] = set()
-    cols: list[Column] = [F.col(k) for k in keep]
+    exprs: list[str] = [ident(k) for k in keep]
     terms = [t.lower() for t in drop_terms if t]
     for path, _dtype in leaf_paths(schema):
         name = normalize_name(path, strip_prefixes)
@@ -73,30 +79,32 @@ def flatten_record(
             seen.add(name)
             continue
         seen.add(name)
-        c = F.col(record)
-        for p in path:
-            c = c.getField(p)
-        cols.append(c.alias(name))
-    return df.select(*cols)
+        exprs.append(".".join(ident(p) for p in (record, *path)) + " AS " + ident(name))
+    return df.selectExpr(*exprs)
 
 
-def blank_to_null(c: Column) -> Column:
-    """Empty or all-blank text becomes null."""
-    return F.when(F.trim(c) != "", c)
+def blank_to_null_sql(x: str) -> str:
+    """SQL: empty or all-blank text becomes null."""
+    return f"CASE WHEN trim({x}) <> '' THEN {x} END"
 
 
-def strict_number(c: Column, type_name: str, name: str) -> Column:
-    """Cast text to a number, failing the job (whatever the ANSI setting) on text that is not one.
+def strict_number_sql(x: str, type_name: str, name: str) -> str:
+    """SQL: text to a number, failing the job (whatever the ANSI setting) on text that is not one.
 
     Integer types go through double, so '12.0' is 12.
     """
-    as_double = c.try_cast("double")
-    checked = F.when(c.isNotNull() & as_double.isNull(), F.raise_error(F.concat(F.lit(f"not a number in {name}: "), c)))
-    value = as_double if type_name == "double" else as_double.cast(type_name)
-    return F.coalesce(checked.cast(type_name), value)
+    as_double = f"TRY_CAST({x} AS DOUBLE)"
+    value = as_double if type_name == "double" else f"CAST({as_double} AS {type_name})"
+    message = f"concat('not a number in {name}: ', {x})"
+    return f"CASE WHEN {x} IS NOT NULL AND {as_double} IS NULL THEN CAST(raise_error({message}) AS {type_name}) ELSE {value} END"
 
 
-def loose_number(c: Column, type_name: str) -> Column:
-    """Cast text to a number after removing thousands separators; null when it is not one."""
-    as_double = F.regexp_replace(c, ",", "").try_cast("double")
-    return as_double if type_name == "double" else as_double.cast(type_name)
+def loose_number_sql(x: str, type_name: str) -> str:
+    """SQL: text to a number after removing thousands separators; null when it is not one."""
+    as_double = f"TRY_CAST(regexp_replace({x}, ',', '') AS DOUBLE)"
+    return as_double if type_name == "double" else f"CAST({as_double} AS {type_name})"
+
+
+def blank_to_null(c: Column) -> Column:
+    """Empty or all-blank text becomes null."""
+    return F.when(F.trim(c) != "", c)

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from dustline.functions.pollution import pm25_band
-from dustline.functions.timeutil import to_bangkok_wall_clock
-from dustline.operators.nested import blank_to_null, flatten_record, loose_number, strict_number
+from dustline.functions.pollution import pm25_band_sql
+from dustline.functions.timeutil import to_bangkok_wall_clock_sql
+from dustline.operators.nested import blank_to_null_sql, flatten_record, ident, loose_number_sql, strict_number_sql
 from dustline.sources.tables import read_table
 
 
@@ -98,43 +98,47 @@ def _snapshots_of(snapshots: DataFrame, owner: str) -> DataFrame:
     return snapshots.where(F.col("data_owner") == owner)
 
 
-def _ingest_columns() -> list[Column]:
-    return [F.col("ingest_datetime"), F.to_date("ingest_datetime").alias("ingest_date")]
+INGEST_COLUMNS_SQL = ["ingest_datetime", "to_date(ingest_datetime) AS ingest_date"]
 
 
 # --- PCD -----------------------------------------------------------------------------------
 
+PCD_TEXT = ["station_id", "name_th", "name_en", "area_th", "area_en", "station_type"]
+
+
+def _pcd_clean(c: str) -> str:
+    x = ident(c)
+    sentinels = ", ".join(f"'{v}'" for v in PCD_SENTINELS)
+    return f"CASE WHEN {x} IN ({sentinels}) THEN NULL ELSE {blank_to_null_sql(x)} END"
+
+
 def discover_pcd(snapshots: DataFrame) -> DataFrame:
-    """One typed row per PCD station record; '-1' / '-999' and blank cells become null."""
+    """One typed row per PCD station record; '-1' / '-999' and blank cells become null.
+
+    A value that is still not a number after those rules fails the batch.
+    """
     recs = _snapshots_of(snapshots, "PCD").select(
         "ingest_datetime", F.explode(F.from_json("payload", PCD_SCHEMA).getField("stations")).alias("r")
     )
     flat = flatten_record(recs, "r", PCD_RECORD, keep=["ingest_datetime"], strip_prefixes=["aqilast_"])
-    text_cols = [c for c in flat.columns if c != "ingest_datetime"]
-    cleaned = flat.select(
-        "ingest_datetime",
-        *[F.when(~F.col(c).isin(PCD_SENTINELS), blank_to_null(F.col(c))).alias(c) for c in text_cols],
-    )
-    typed: list[Column] = [
-        F.col(c) for c in ["station_id", "name_th", "name_en", "area_th", "area_en", "station_type"]
-    ]
-    typed += [strict_number(F.col("lat"), "double", "lat").alias("lat"),
-              strict_number(F.col("long"), "double", "long").alias("long"), F.col("date"), F.col("time")]
-    typed += [strict_number(F.col("aqi_color_id"), "bigint", "aqi_color_id").alias("aqi_color_id"),
-              strict_number(F.col("aqi_aqi"), "bigint", "aqi_aqi").alias("aqi_aqi"), F.col("aqi_param")]
+    cleaned = flat.selectExpr("ingest_datetime", *[f"{_pcd_clean(c)} AS {ident(c)}" for c in flat.columns[1:]])
+    typed = [ident(c) for c in PCD_TEXT]
+    typed += [f"{strict_number_sql(ident(c), 'double', c)} AS {ident(c)}" for c in ("lat", "long")]
+    typed += ["`date`", "`time`"]
+    typed += [f"{strict_number_sql(ident(c), 'bigint', c)} AS {ident(c)}" for c in ("aqi_color_id", "aqi_aqi")]
+    typed += ["aqi_param"]
     for p in PCD_POLLUTANTS:
-        typed += [
-            strict_number(F.col(f"{p}_color_id"), "bigint", f"{p}_color_id").alias(f"{p}_color_id"),
-            strict_number(F.col(f"{p}_aqi"), "bigint", f"{p}_aqi").alias(f"{p}_aqi"),
-            strict_number(F.col(f"{p}_value"), "double", f"{p}_value").alias(f"{p}_value"),
-        ]
-    return cleaned.select(*typed, *_ingest_columns())
+        for suffix, kind in (("color_id", "bigint"), ("aqi", "bigint"), ("value", "double")):
+            c = f"{p}_{suffix}"
+            typed.append(f"{strict_number_sql(ident(c), kind, c)} AS {ident(c)}")
+    return cleaned.selectExpr(*typed, *INGEST_COLUMNS_SQL)
 
 
 # --- CCDC ----------------------------------------------------------------------------------
 
 CCDC_DOUBLES = ["dustboy_lon", "dustboy_lat", "pm25", "pm10", "temp", "humid", "atmospheric", "daily_pm25"]
 CCDC_LONGS = ["pm25_th_aqi", "pm25_us_aqi"]
+CCDC_TEXT = ["id", "dustboy_id", "dustboy_name", "province_id"]
 
 
 def valid_coordinates(lon: Column, lat: Column) -> Column:
@@ -148,36 +152,35 @@ def discover_ccdc(snapshots: DataFrame) -> DataFrame:
         "ingest_datetime", F.explode(F.from_json("payload", CCDC_SCHEMA).getField("features")).alias("f")
     ).select("ingest_datetime", F.col("f.properties").alias("r"))
     flat = flatten_record(feats, "r", CCDC_PROPERTIES, keep=["ingest_datetime"])
-    cols = {c: blank_to_null(F.col(c)) for c in flat.columns if c != "ingest_datetime"}
-    typed = flat.select(
+    typed = flat.selectExpr(
         "ingest_datetime",
-        *[cols[c].alias(c) for c in ["id", "dustboy_id", "dustboy_name", "province_id"]],
-        *[loose_number(cols[c], "double").alias(c) for c in CCDC_DOUBLES],
-        *[loose_number(cols[c], "bigint").alias(c) for c in CCDC_LONGS],
-        cols["log_datetime"].try_cast("timestamp_ntz").alias("log_datetime"),
+        *[f"{blank_to_null_sql(ident(c))} AS {ident(c)}" for c in CCDC_TEXT],
+        *[f"{loose_number_sql(blank_to_null_sql(ident(c)), 'double')} AS {ident(c)}" for c in CCDC_DOUBLES],
+        *[f"{loose_number_sql(blank_to_null_sql(ident(c)), 'bigint')} AS {ident(c)}" for c in CCDC_LONGS],
+        f"TRY_CAST({blank_to_null_sql('log_datetime')} AS TIMESTAMP_NTZ) AS log_datetime",
     )
     kept = typed.where(valid_coordinates(F.col("dustboy_lon"), F.col("dustboy_lat")))
-    return kept.select(
-        "id", "dustboy_id", "dustboy_name", "province_id", *CCDC_DOUBLES, *CCDC_LONGS, "log_datetime",
-        *_ingest_columns(),
-    )
+    return kept.selectExpr(*CCDC_TEXT, *CCDC_DOUBLES, *CCDC_LONGS, "log_datetime", *INGEST_COLUMNS_SQL)
 
 
 # --- DPM -----------------------------------------------------------------------------------
 
-def buddhist_to_gregorian(c: Column) -> Column:
-    """Wall-clock time from text whose year may be Buddhist era (year >= 2400: subtract 543).
+def buddhist_to_gregorian_sql(x: str) -> str:
+    """SQL form of :func:`buddhist_to_gregorian` over a SQL expression ``x``."""
+    t = f"trim({x})"
+    year = f"TRY_CAST(substring({t}, 1, 4) AS INT)"
+    fixed = (f"CASE WHEN {year} >= {BUDDHIST_YEAR_THRESHOLD} "
+             f"THEN concat(lpad(CAST({year} - {BUDDHIST_YEAR_OFFSET} AS STRING), 4, '0'), substring({t}, 5)) ELSE {t} END")
+    return f"TRY_CAST({fixed} AS TIMESTAMP_NTZ)"
+
+
+def buddhist_to_gregorian(c: str) -> Column:
+    """Wall-clock time from text (column ``c``) whose year may be Buddhist era (year >= 2400: subtract 543).
 
     The year is rewritten in the text before parsing, so a Buddhist leap day such as
     2567-02-29 parses as 2024-02-29.
     """
-    text = F.trim(c)
-    year = F.substring(text, 1, 4).try_cast("int")
-    fixed = F.when(
-        year >= BUDDHIST_YEAR_THRESHOLD,
-        F.concat(F.lpad((year - BUDDHIST_YEAR_OFFSET).cast("string"), 4, "0"), F.substring(text, 5, 1 << 20)),
-    ).otherwise(text)
-    return fixed.try_cast("timestamp_ntz")
+    return F.expr(buddhist_to_gregorian_sql(ident(c)))
 
 
 DPM_DOUBLES = ["air_quality_data_hourly_pm25", "air_quality_data_hourly_pm10", "air_quality_data_hourly_no2",
@@ -191,23 +194,24 @@ DPM_COLUMNS = [
 ]
 
 
+def _dpm_typed(c: str) -> str:
+    v = blank_to_null_sql(ident(c))
+    if c in DPM_DOUBLES:
+        return f"TRY_CAST({v} AS DOUBLE) AS {ident(c)}"
+    if c in DPM_TIMES:
+        return f"{buddhist_to_gregorian_sql(v)} AS {ident(c)}"
+    if c == "station_device_active":
+        return f"TRY_CAST(lower(trim({v})) AS BOOLEAN) AS {ident(c)}"
+    return f"{v} AS {ident(c)}"
+
+
 def discover_dpm(snapshots: DataFrame) -> DataFrame:
     """One typed row per DPM item; contact columns dropped; Buddhist-era times converted."""
     items = _snapshots_of(snapshots, "DPM").select(
         "ingest_datetime", F.explode(F.from_json("payload", DPM_SCHEMA).getField("items")).alias("r")
     )
     flat = flatten_record(items, "r", DPM_RECORD, keep=["ingest_datetime"], drop_terms=PII_TERMS)
-    out = []
-    for c in DPM_COLUMNS:
-        v = blank_to_null(F.col(c))
-        if c in DPM_DOUBLES:
-            v = v.try_cast("double")
-        elif c in DPM_TIMES:
-            v = buddhist_to_gregorian(v)
-        elif c == "station_device_active":
-            v = F.lower(F.trim(v)).try_cast("boolean")
-        out.append(v.alias(c))
-    return flat.select(*out, *_ingest_columns())
+    return flat.selectExpr(*[_dpm_typed(c) for c in DPM_COLUMNS], *INGEST_COLUMNS_SQL)
 
 
 # --- NT ------------------------------------------------------------------------------------
@@ -233,20 +237,17 @@ def discover_nt(snapshots: DataFrame, devices: DataFrame) -> DataFrame:
     data = _nt_entries(snapshots).where(F.col("entry.error").isNull()).select(
         "ingest_datetime", F.explode(F.col("entry.result.data")).alias("r")
     )
-    typed = data.select(
-        F.col("r.device").alias("device"),
-        F.trim(F.col("r.timestamp")).try_cast("timestamp").alias("timestamp"),
-        *[F.col(f"r.{c}").try_cast("double").alias(c) for c in NT_DOUBLES],
-        F.col("r.aqi").try_cast("double").cast("bigint").alias("aqi"),
-        F.col("r.pollution_level").alias("pollution_level"),
-        F.lower(F.col("r.is_forecast")).try_cast("boolean").alias("is_forecast"),
-        "ingest_datetime",
+    typed = data.selectExpr(
+        "r.device AS device", "TRY_CAST(trim(r.timestamp) AS TIMESTAMP) AS timestamp",
+        *[f"TRY_CAST(r.{c} AS DOUBLE) AS {c}" for c in NT_DOUBLES],
+        "CAST(TRY_CAST(r.aqi AS DOUBLE) AS BIGINT) AS aqi", "r.pollution_level AS pollution_level",
+        "TRY_CAST(lower(r.is_forecast) AS BOOLEAN) AS is_forecast", "ingest_datetime",
     )
     devs = devices.select(*NT_DEVICE_COLUMNS).distinct()
     joined = typed.join(devs, typed["device"] == devs["dev_id"], "left")
-    return joined.select(
+    return joined.selectExpr(
         "device", "timestamp", *NT_DOUBLES, "aqi", "pollution_level", "is_forecast", *NT_DEVICE_COLUMNS,
-        *_ingest_columns(),
+        *INGEST_COLUMNS_SQL,
     )
 
 
@@ -266,31 +267,30 @@ CANONICAL_COLUMNS = ["ingest_datetime", "datetime", "data_owner", "station_id",
 DPM_NAME_CODE = r"^[a-zA-Z]{2}[0-9]{2}\s*-\s*"
 
 
-def _canonical(df: DataFrame, owner: str, station_id: Column, name: Column, when: Column, lon: Column,
-               lat: Column, value: Column, aqi: Column) -> DataFrame:
-    return df.select(
-        "ingest_datetime", when.cast("timestamp_ntz").alias("datetime"), F.lit(owner).alias("data_owner"),
-        station_id.cast("string").alias("station_id"), name.cast("string").alias("station_name_th"),
-        lon.cast("double").alias("longitude"), lat.cast("double").alias("latitude"),
-        aqi.cast("bigint").alias("pm25_aqi"), value.cast("double").alias("pm25_value"),
-        pm25_band(value).alias("pm25_color_id"), "ingest_date",
+def _canonical(df: DataFrame, owner: str, station_id: str, name: str, when: str, lon: str, lat: str, value: str,
+               aqi: str) -> DataFrame:
+    """Map one discovery table to the shared schema; arguments are SQL expressions over its columns."""
+    return df.selectExpr(
+        "ingest_datetime", f"CAST({when} AS TIMESTAMP_NTZ) AS datetime", f"'{owner}' AS data_owner",
+        f"CAST({station_id} AS STRING) AS station_id", f"CAST({name} AS STRING) AS station_name_th",
+        f"CAST({lon} AS DOUBLE) AS longitude", f"CAST({lat} AS DOUBLE) AS latitude",
+        f"CAST({aqi} AS BIGINT) AS pm25_aqi", f"CAST({value} AS DOUBLE) AS pm25_value",
+        f"{pm25_band_sql(value)} AS pm25_color_id", "ingest_date",
     )
 
 
 def canonical_from_discovery(pcd: DataFrame, ccdc: DataFrame, dpm: DataFrame, nt: DataFrame) -> DataFrame:
     """Map the four discovery tables to the shared 11-column reading schema; all rows kept."""
+    dpm_name = "regexp_replace(station_fullname, '" + DPM_NAME_CODE.replace("\\", "\\\\") + "', '')"
     parts = [
-        _canonical(pcd, "PCD", F.col("station_id"), F.col("name_th"),
-                   F.concat_ws(" ", F.col("date"), F.col("time")).try_cast("timestamp_ntz"),
-                   F.col("long"), F.col("lat"), F.col("pm25_value"), F.col("pm25_aqi")),
-        _canonical(ccdc, "CCDC", F.col("dustboy_id"), F.col("dustboy_name"), F.col("log_datetime"),
-                   F.col("dustboy_lon"), F.col("dustboy_lat"), F.col("pm25"), F.col("pm25_th_aqi")),
-        _canonical(dpm, "DPM", F.col("station_device_serial_number"),
-                   F.regexp_replace(F.col("station_fullname"), DPM_NAME_CODE, ""),
-                   F.col("air_quality_data_hourly_time"), F.col("station_longitude"), F.col("station_latitude"),
-                   F.col("air_quality_data_hourly_pm25"), F.lit(None)),
-        _canonical(nt, "NT", F.col("dev_id"), F.col("name"), to_bangkok_wall_clock(F.col("timestamp")),
-                   F.col("longitude"), F.col("latitude"), F.col("pm2_5"), F.col("aqi")),
+        _canonical(pcd, "PCD", "station_id", "name_th", "TRY_CAST(concat_ws(' ', `date`, `time`) AS TIMESTAMP_NTZ)",
+                   "`long`", "lat", "pm25_value", "pm25_aqi"),
+        _canonical(ccdc, "CCDC", "dustboy_id", "dustboy_name", "log_datetime", "dustboy_lon", "dustboy_lat", "pm25",
+                   "pm25_th_aqi"),
+        _canonical(dpm, "DPM", "station_device_serial_number", dpm_name, "air_quality_data_hourly_time",
+                   "station_longitude", "station_latitude", "air_quality_data_hourly_pm25", "NULL"),
+        _canonical(nt, "NT", "dev_id", "name", to_bangkok_wall_clock_sql("`timestamp`"), "longitude", "latitude",
+                   "pm2_5", "aqi"),
     ]
     out = parts[0]
     for p in parts[1:]:

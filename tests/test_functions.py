@@ -54,7 +54,7 @@ def test_split_items_trims_and_drops_blanks(spark):
 
 def test_buddhist_years(spark):
     rows = [("2567-02-29T00:00:00",), ("2026-11-30T13:00:00",), ("2569-11-30T00:10:00",), ("bad",)]
-    got = values(spark, rows, "t string", buddhist_to_gregorian(F.col("t")))
+    got = values(spark, rows, "t string", buddhist_to_gregorian("t"))
     assert [str(x) if x else None for x in got] == [
         "2024-02-29 00:00:00", "2026-11-30 13:00:00", "2026-11-30 00:10:00", None,
     ]
