@@ -61,45 +61,54 @@ def _facts_so_far(spark: SparkSession, root: str, batch_id: int, initial: DataFr
     return base if appended is None else base.unionByName(appended.select(*warehouse.FACT_COLUMNS))
 
 
+def apply_reading_batch(batch: DataFrame, batch_id: int, areas: DataFrame, stations: DataFrame, facts: DataFrame,
+                        root: str) -> None:
+    """Apply one micro-batch of canonical readings to the warehouse under ``root``.
+
+    Per ingest day in the batch (in order): merge the dimension, then find the facts
+    not yet stored; then write the new dimension version and the new facts under
+    this batch id and rebuild both marts for the batch's latest ingest time. Every
+    write is keyed by the batch id and overwrites, and the batch starts from the
+    versions left by earlier batch ids, so applying the same batch again gives the
+    same tables.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    # The ingest days of one micro-batch: a handful of dates.
+    days = [r[0] for r in batch.select("ingest_date").distinct().orderBy("ingest_date").collect()]
+    if not days:
+        batch.unpersist()
+        return
+    dimension = _current_dimension(spark, root, batch_id, stations)
+    facts_so_far = _facts_so_far(spark, root, batch_id, facts)
+    fresh_parts = []
+    for day in days:
+        dimension = warehouse.scd2_merge(dimension, warehouse.station_batch(batch, areas, day), day)
+        fresh_parts.append(warehouse.new_facts(facts_so_far, batch, dimension, day))
+    write_batch(dimension, f"{root}/station_info", batch_id)
+    dimension = spark.read.parquet(f"{root}/station_info/batch={batch_id}")
+    fresh = fresh_parts[0]
+    for part in fresh_parts[1:]:
+        fresh = fresh.unionByName(part)
+    write_batch(fresh.withColumn("ingest_date", F.to_date("ingest_datetime")), f"{root}/station_reads", batch_id,
+                ["ingest_date"])
+    now = batch.agg(F.max("ingest_datetime")).first()[0]
+    all_facts = _facts_so_far(spark, root, batch_id + 1, facts)
+    transaction = marts.mart_transaction_24h(all_facts, dimension, now)
+    transaction.write.mode("overwrite").parquet(f"{root}/marts/mart_transaction_24h")
+    written = spark.read.parquet(f"{root}/marts/mart_transaction_24h")
+    marts.mart_accumulation_24h(written, dimension, now).write.mode("overwrite").parquet(
+        f"{root}/marts/mart_accumulation_24h"
+    )
+    batch.unpersist()
+
+
 def warehouse_upsert(readings: DataFrame, areas: DataFrame, stations: DataFrame, facts: DataFrame, root: str,
                      checkpoint: str):
-    """A stream writer applying each micro-batch of canonical readings to the warehouse under ``root``.
-
-    Per batch and per ingest day in it (in order): merge the dimension, then append
-    the facts not yet stored; finally rebuild both marts for the batch's latest
-    ingest time. Outputs are written per batch id and replaced on replay.
-    """
+    """A stream writer applying each micro-batch of canonical readings to the warehouse under ``root``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        # The ingest days of one micro-batch: a handful of dates.
-        days = [r[0] for r in batch.select("ingest_date").distinct().orderBy("ingest_date").collect()]
-        if not days:
-            batch.unpersist()
-            return
-        dimension = _current_dimension(spark, root, batch_id, stations)
-        facts_so_far = _facts_so_far(spark, root, batch_id, facts)
-        fresh_parts = []
-        for day in days:
-            dimension = warehouse.scd2_merge(dimension, warehouse.station_batch(batch, areas, day), day)
-            fresh_parts.append(warehouse.new_facts(facts_so_far, batch, dimension, day))
-        write_batch(dimension, f"{root}/station_info", batch_id)
-        dimension = spark.read.parquet(f"{root}/station_info/batch={batch_id}")
-        fresh = fresh_parts[0]
-        for part in fresh_parts[1:]:
-            fresh = fresh.unionByName(part)
-        write_batch(fresh.withColumn("ingest_date", F.to_date("ingest_datetime")), f"{root}/station_reads", batch_id,
-                    ["ingest_date"])
-        now = batch.agg(F.max("ingest_datetime")).first()[0]
-        all_facts = _facts_so_far(spark, root, batch_id + 1, facts)
-        transaction = marts.mart_transaction_24h(all_facts, dimension, now)
-        transaction.write.mode("overwrite").parquet(f"{root}/marts/mart_transaction_24h")
-        written = spark.read.parquet(f"{root}/marts/mart_transaction_24h")
-        marts.mart_accumulation_24h(written, dimension, now).write.mode("overwrite").parquet(
-            f"{root}/marts/mart_accumulation_24h"
-        )
-        batch.unpersist()
+        apply_reading_batch(batch, batch_id, areas, stations, facts, root)
 
     return readings.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
 

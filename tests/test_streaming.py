@@ -63,3 +63,30 @@ def test_switch_changes_across_batches(spark):
     run_available_now(writer)
     got = sorted((r["device_id"], r["seq"]) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [("d1", 2), ("d1", 5), ("d2", 1)]
+
+
+def test_warehouse_batch_replay_changes_nothing(spark, small_dir):
+    from dustline.streaming.ingest import apply_reading_batch
+
+    readings = feeds.canonical(read_table(spark, small_dir, "feed_snapshots"), read_table(spark, small_dir, "nt_devices"))
+    areas = read_table(spark, small_dir, "admin_areas")
+    stations = read_table(spark, small_dir, "station_info")
+    facts = read_table(spark, small_dir, "station_reads")
+    root = tempfile.mkdtemp(prefix="upsert-test-")
+    first_day = readings.where(F.col("ingest_date") == "2026-11-30")
+    second_day = readings.where(F.col("ingest_date") == "2026-12-01")
+    apply_reading_batch(first_day, 0, areas, stations, facts, root)
+    apply_reading_batch(second_day, 1, areas, stations, facts, root)
+
+    def snapshot():
+        tables = {}
+        for name in ["station_info", "station_reads", "marts/mart_transaction_24h", "marts/mart_accumulation_24h"]:
+            tables[name] = sorted(map(tuple, spark.read.parquet(f"{root}/{name}").collect()), key=repr)
+        return tables
+
+    before = snapshot()
+    apply_reading_batch(second_day, 1, areas, stations, facts, root)
+    assert snapshot() == before
+    current = spark.read.parquet(f"{root}/station_info").where("batch = 1 AND is_current")
+    assert current.groupBy("data_owner", "station_id").count().where("count > 1").count() <= \
+        stations.where("is_current").groupBy("data_owner", "station_id").count().where("count > 1").count()
