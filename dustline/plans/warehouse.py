@@ -65,13 +65,19 @@ def station_batch(readings: DataFrame, areas: DataFrame, today: date) -> DataFra
     sub-district id is kept so the batch stays one row per key.
     """
     day = readings.where((F.col("ingest_date") == date_lit(today)) & F.col("station_id").isNotNull())
-    w = Window.partitionBy(*STATION_KEY).orderBy(
-        F.col("ingest_datetime").desc(), F.col("datetime").desc(), F.col("station_name_th").asc_nulls_last(),
-        F.col("longitude").asc_nulls_last(), F.col("latitude").asc_nulls_last(),
-    )
-    latest = day.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
-        *STATION_KEY, "station_name_th", "longitude", "latitude"
+    # A keyed aggregate (partial before the shuffle) rather than a window, so a station reporting every few
+    # seconds is reduced map-side. The ordering key sorts ascending: newest ingest and reading time first
+    # (negated microseconds), then the smallest name and coordinates with nulls last.
+    order = F.struct(
+        F.col("ingest_datetime").isNull().alias("i0"), (-F.unix_micros(F.col("ingest_datetime").cast("timestamp"))).alias("i"),
+        F.col("datetime").isNull().alias("d0"), (-F.unix_micros(F.col("datetime").cast("timestamp"))).alias("d"),
+        F.col("station_name_th").isNull().alias("n0"), F.col("station_name_th").alias("n"),
+        F.col("longitude").isNull().alias("x0"), F.col("longitude").alias("x"),
+        F.col("latitude").isNull().alias("y0"), F.col("latitude").alias("y"),
     )
+    latest = day.groupBy(*STATION_KEY).agg(
+        F.min_by(F.struct("station_name_th", "longitude", "latitude"), order).alias("_r")
+    ).select(*STATION_KEY, "_r.station_name_th", "_r.longitude", "_r.latitude")
     located = geocode(latest, areas)
     w2 = Window.partitionBy(*STATION_KEY).orderBy(F.col("tb_id").asc_nulls_last(), F.col("ap_id").asc_nulls_last())
     return located.withColumn("_rn", F.row_number().over(w2)).where(F.col("_rn") == 1).drop("_rn")
