@@ -118,3 +118,64 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order_by: Sequence[ColumnLi
     for c in cols:
         out = out.withColumn(c, F.last(c, ignorenulls=True).over(w))
     return out
+
+
+def _bucket_of(col: str, width: float, kind: str) -> Column:
+    """Bucket number of an order column: fixed-width time spans (seconds) or numeric ranges."""
+    if kind == "time":
+        return F.floor(F.unix_micros(F.col(col).cast("timestamp")) / int(width * 1_000_000))
+    return F.floor(F.col(col) / width)
+
+
+def forward_fill_bucketed(df: DataFrame, cols: Sequence[str], order_by: Sequence[ColumnLike], keys: Sequence[str],
+                          bucket_col: str, width: float, kind: str = "time") -> DataFrame:
+    """Forward fill per key that stays parallel when one key holds most rows.
+
+    The first ordering column must be ``bucket_col``. Pass one fills inside each
+    (key, bucket) window; pass two gives every bucket the last value of the key's
+    earlier buckets, from a table with one row per (key, bucket), and joins it
+    back. A hot key is spread over as many tasks as it has buckets.
+    """
+    out = df.withColumn("_b", _bucket_of(bucket_col, width, kind))
+    within = Window.partitionBy(*keys, "_b").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    order = F.struct(*[c if isinstance(c, Column) else F.col(c) for c in order_by])
+    for c in cols:
+        out = out.withColumn(f"_f_{c}", F.last(c, ignorenulls=True).over(within))
+    ends = out.groupBy(*keys, "_b").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_e_{c}") for c in cols
+    ])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*keys, "_b", *[F.last(f"_e_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in cols])
+    joined = out.join(carry, [*keys, "_b"], "left")
+    for c in cols:
+        joined = joined.withColumn(c, F.coalesce(F.col(f"_f_{c}"), F.col(f"_in_{c}")))
+    return joined.drop("_b", *[f"_f_{c}" for c in cols], *[f"_in_{c}" for c in cols])
+
+
+def running_total_bucketed(df: DataFrame, cols: Sequence[str], order_by: Sequence[ColumnLike], keys: Sequence[str],
+                           bucket_col: str, width: float, kind: str = "time") -> DataFrame:
+    """Row-frame running totals per key, computed in (key, bucket) windows plus carried bucket totals.
+
+    Same result as :func:`running_total` with the row frame (null rows stay null),
+    without putting a hot key's rows in one task.
+    """
+    out = df.withColumn("_b", _bucket_of(bucket_col, width, kind))
+    within = Window.partitionBy(*keys, "_b").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    for c in cols:
+        out = out.withColumn(f"_s_{c}", F.sum(c).over(within))
+    totals = out.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_in_{c}")
+                                         for c in cols])
+    joined = out.join(carry, [*keys, "_b"], "left")
+    for c in cols:
+        joined = joined.withColumn(f"{c}_running", F.when(
+            F.col(c).isNotNull(), F.coalesce(F.col(f"_s_{c}"), F.lit(0)) + F.coalesce(F.col(f"_in_{c}"), F.lit(0))))
+    return joined.drop("_b", *[f"_s_{c}" for c in cols], *[f"_in_{c}" for c in cols])
+
+
+def number_within_group_bucketed(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], bucket_col: str,
+                                 width: float, kind: str = "time", name: str = "n") -> DataFrame:
+    """Row numbers per key (1-based, in ``order_by`` order) as a running count over (key, bucket) windows."""
+    counted = running_total_bucketed(df.withColumn("_one", F.lit(1)), ["_one"], order_by, keys, bucket_col, width, kind)
+    return counted.withColumn(name, F.col("_one_running").cast("int")).drop("_one", "_one_running")

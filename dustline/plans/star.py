@@ -584,11 +584,13 @@ ADD_ROW_ID_SQL = "SELECT row_number() OVER (ORDER BY o_orderdate, o_orderkey) -
 def number_within_group(spark, tables_dir):
     """Running order number per customer in date order."""
     df = _t(spark, tables_dir, "orders").select("o_custkey", "o_orderkey", "o_orderdate")
-    return W.number_within_group(df, ["o_custkey"], [F.col("o_orderdate"), F.col("o_orderkey")], "order_number")
+    return W.number_within_group_bucketed(df, ["o_custkey"], [F.col("o_orderdate"), F.col("o_orderkey")], "o_orderdate",
+                                          365 * 86400, name="order_number")
 
 
 NUMBER_WITHIN_GROUP_SQL = """
-SELECT o_custkey, o_orderkey, o_orderdate, row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS order_number
+SELECT o_custkey, o_orderkey, o_orderdate,
+  CAST(row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS INTEGER) AS order_number
 FROM orders
 """
 
@@ -626,7 +628,9 @@ NTILE_SEGMENTS_SQL = ("SELECT o_orderkey, o_totalprice, CAST(ntile(4) OVER (ORDE
 def running_total(spark, tables_dir):
     """Running total of order value per customer in date order."""
     df = _t(spark, tables_dir, "orders").select("o_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
-    return W.running_total(df, ["o_totalprice"], [F.col("o_orderdate"), F.col("o_orderkey")], ["o_custkey"])
+    # Per (customer, year of order dates) windows with carried totals: a customer with most orders stays parallel.
+    return W.running_total_bucketed(df, ["o_totalprice"], [F.col("o_orderdate"), F.col("o_orderkey")], ["o_custkey"],
+                                    "o_orderdate", 365 * 86400)
 
 
 RUNNING_TOTAL_SQL = """
@@ -707,7 +711,9 @@ FROM (SELECT *, first_value(revenue IGNORE NULLS) OVER (PARTITION BY o_orderprio
 def forward_fill(spark, tables_dir):
     """Telemetry with missing temperatures filled from the device's last earlier sample."""
     df = _t(spark, tables_dir, "device_telemetry").select("device_id", "seq", "sent_at", "received_at", "temperature_c")
-    return W.forward_fill(df, ["temperature_c"], [F.col("sent_at"), F.col("seq"), F.col("received_at")], ["device_id"])
+    # One device may send most samples, so the fill runs per (device, hour) with carried-in values.
+    return W.forward_fill_bucketed(df, ["temperature_c"], [F.col("sent_at"), F.col("seq"), F.col("received_at")],
+                                   ["device_id"], "sent_at", 3600)
 
 
 FORWARD_FILL_SQL = """
