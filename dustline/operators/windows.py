@@ -51,10 +51,23 @@ def running_total(df: DataFrame, cols: Sequence[str], order_by: Sequence[ColumnL
 
 def partition_aggregate(df: DataFrame, keys: Sequence[str], col: str, func: str = "max", ignore=None,
                         name: str | None = None) -> DataFrame:
-    """A whole-group maximum or sum on every row, optionally ignoring a sentinel value."""
+    """A whole-group maximum or sum on every row, optionally ignoring a sentinel value.
+
+    Computed as a keyed aggregate (combined map-side) joined back on the keys, not
+    as a window: a key holding most rows is never sorted in one task, and the
+    one-row-per-key side is broadcast or skew-split by adaptive execution.
+    """
     c = F.col(col) if ignore is None else F.when(F.col(col) != F.lit(ignore), F.col(col))
     agg = {"max": F.max, "min": F.min, "sum": F.sum, "avg": F.avg}[func](c)
-    return df.withColumn(name or f"{col}_{func}", agg.over(_w(keys)))
+    target = name or f"{col}_{func}"
+    if not keys:
+        return df.withColumn(target, df.agg(agg).scalar())
+    per_key = df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(agg.alias("_agg"))
+    cond = None
+    for k in keys:
+        e = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = e if cond is None else cond & e
+    return df.join(per_key, cond, "left").select(*df.columns, F.col("_agg").alias(target))
 
 
 def scale_to_max(df: DataFrame, col: str, top: float = 100.0, keys: Sequence[str] = (), name: str | None = None) -> DataFrame:
