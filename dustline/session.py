@@ -25,25 +25,33 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="dustline-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True for a single-machine session (``local`` master), where driver and executors share a disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``dustline`` importable in Python workers (pandas UDFs, mapInPandas).
+    """Make ``dustline`` importable in Python workers of a local session (pandas UDFs, mapInPandas).
 
-    Zips the installed package once per session and adds it with ``addPyFile``.
-    On a cluster the package is usually shipped with ``--py-files`` instead.
+    Zips the package once per session and adds it with ``addPyFile``. On a cluster
+    the package is shipped with ``--py-files`` (or installed on the workers), so
+    nothing is done there.
     """
     key = spark.sparkContext.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not is_local(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="dustline-pkg-")
