@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustline.functions.timeutil import ntz_micros
+
 ColumnLike = Column | str
 
 
@@ -149,7 +151,7 @@ def shift_time(c: ColumnLike, amount: int, unit: str = "days") -> Column:
 
 def elapsed(df: DataFrame, start: str, end: str) -> DataFrame:
     """Calendar days, whole hours, and a whole days + whole seconds split between two times (exact to the microsecond)."""
-    micros = F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
+    micros = ntz_micros(end) - ntz_micros(start)
     days = F.floor(micros / 86_400_000_000)
     return df.withColumns({
         "elapsed_days": F.datediff(F.to_date(end), F.to_date(start)),

@@ -33,6 +33,12 @@ def trunc_hour(c: Column | str) -> Column:
     return F.date_trunc("hour", col).cast("timestamp_ntz")
 
 
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time, with no time-zone conversion."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), col.cast("timestamp_ntz"))
+
+
 def floor_hour(value: datetime) -> datetime:
     return value.replace(minute=0, second=0, microsecond=0)
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dustline.functions.timeutil import ntz_micros
+
 ColumnLike = Column | str
 
 
@@ -136,7 +138,7 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order_by: Sequence[ColumnLi
 def _bucket_of(col: str, width: float, kind: str) -> Column:
     """Bucket number of an order column: fixed-width time spans (seconds) or numeric ranges."""
     if kind == "time":
-        return F.floor(F.unix_micros(F.col(col).cast("timestamp")) / int(width * 1_000_000))
+        return F.floor(ntz_micros(col) / int(width * 1_000_000))
     return F.floor(F.col(col) / width)
 
 

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dustline.functions.timeutil import date_lit
+from dustline.functions.timeutil import date_lit, ntz_micros
 from dustline.operators.geo import join_point_in_polygon
 from dustline.plans import feeds
 from dustline.session import new_run_dir
@@ -69,8 +69,8 @@ def station_batch(readings: DataFrame, areas: DataFrame, today: date) -> DataFra
     # seconds is reduced map-side. The ordering key sorts ascending: newest ingest and reading time first
     # (negated microseconds), then the smallest name and coordinates with nulls last.
     order = F.struct(
-        F.col("ingest_datetime").isNull().alias("i0"), (-F.unix_micros(F.col("ingest_datetime").cast("timestamp"))).alias("i"),
-        F.col("datetime").isNull().alias("d0"), (-F.unix_micros(F.col("datetime").cast("timestamp"))).alias("d"),
+        F.col("ingest_datetime").isNull().alias("i0"), (-ntz_micros("ingest_datetime")).alias("i"),
+        F.col("datetime").isNull().alias("d0"), (-ntz_micros("datetime")).alias("d"),
         F.col("station_name_th").isNull().alias("n0"), F.col("station_name_th").alias("n"),
         F.col("longitude").isNull().alias("x0"), F.col("longitude").alias("x"),
         F.col("latitude").isNull().alias("y0"), F.col("latitude").alias("y"),
