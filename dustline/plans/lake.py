@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
-from dustline.plans import feeds, marts, pipeline
+from dustline.plans import feeds, marts, runs
 from dustline.plans.feeds import PCD_SCHEMA
 from dustline.session import new_run_dir
 from dustline.sources import files
@@ -70,7 +70,7 @@ def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _exported(spark: SparkSession, tables_dir: str) -> str:
     root = new_run_dir(spark, "marts")
-    pipeline.export_marts_csv(spark, tables_dir, root=root)
+    runs.export_marts_csv(spark, tables_dir, root=root)
     return f"{root}/csv"
 
 
