@@ -8,12 +8,12 @@ a rerun of the same batch replaces its partitions rather than adding to them.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.timeutil import date_lit
+from dustline.functions.timeutil import date_lit, ntz
 from dustline.plans import feeds, marts, warehouse
 from dustline.session import new_run_dir
 from dustline.sources.sinks import export_csv, land_payloads, stage_batch, write_partitions
@@ -65,8 +65,9 @@ def run_warehouse_batch(
     today: date = DEFAULT_TODAY,
     now: datetime | None = None,
     root: str | None = None,
+    hour: datetime | None = None,
 ) -> DataFrame:
-    """One run end to end over the snapshots ingested on ``today``.
+    """One run end to end over the snapshots ingested on ``today`` (or only in the ingest ``hour`` given).
 
     Steps: land payloads; discover each provider (NT errors quarantined); map to
     the shared reading schema and stage it (an empty batch is refused); write the
@@ -74,11 +75,18 @@ def run_warehouse_batch(
     append the new facts by ingest day; rebuild both marts; export them as CSV.
     Returns one row per step with the rows it wrote and where.
     """
+    if hour is not None:
+        hour = hour.replace(minute=0, second=0, microsecond=0)
+        today = hour.date()
+        now = now or hour + timedelta(minutes=59, seconds=59)
     now = now or datetime(today.year, today.month, today.day, 23, 59, 59)
     root = root or new_run_dir(spark, "warehouse")
     snapshots = read_table(spark, tables_dir, "feed_snapshots").where(
         F.to_date("ingest_datetime") == date_lit(today)
     )
+    if hour is not None:
+        snapshots = snapshots.where((F.col("ingest_datetime") >= ntz(hour))
+                                    & (F.col("ingest_datetime") < ntz(hour + timedelta(hours=1))))
     devices = read_table(spark, tables_dir, "nt_devices")
     steps: list[tuple[str, int, str]] = []
 
