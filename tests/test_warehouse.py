@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dustline.plans import feeds, marts, warehouse
@@ -113,3 +115,34 @@ def test_latest_revision_prefers_newest_ingest(spark):
         "pm25_color_id", F.lit(1).cast("bigint"))
     got = marts.latest_revision(reads, datetime(2026, 11, 30, 23, 59, 59)).collect()
     assert [(r["datetime"].hour, r["pm25_value"]) for r in got] == [(10, 20.0)]
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4"]), st.sampled_from(["A", "B", None]),
+                       st.sampled_from([100.0, 101.0])), min_size=0, max_size=6),
+    st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k5"]), st.sampled_from(["A", "B", None]),
+                       st.sampled_from([100.0, 101.0])), min_size=1, max_size=4, unique_by=lambda t: t[0]),
+)
+def test_scd2_laws(spark, dim_rows, batch_rows):
+    # Made-up dimension versions (some keys with two current rows) and a made-up batch.
+    dim = spark.createDataFrame(
+        [_dim_row(f"v{i}", k, name, lon, date(2026, 1, 1)) for i, (k, name, lon) in enumerate(dim_rows)], DIM_SCHEMA)
+    batch = spark.createDataFrame([("PCD", k, name, lon, 10.0, *AREA) for k, name, lon in batch_rows], BATCH_SCHEMA)
+    once = warehouse.scd2_merge(dim, batch, DAY)
+    rows = sorted(map(tuple, once.collect()), key=repr)
+    twice = sorted(map(tuple, warehouse.scd2_merge(once, batch, DAY).collect()), key=repr)
+    assert twice == rows
+    current = [r for r in once.collect() if r["is_current"]]
+    touched = {k for k, _, _ in batch_rows}
+    for key in touched:
+        mine = [r for r in current if r["station_id"] == key]
+        assert len(mine) == 1
+        name, lon = next((n, x) for k, n, x in batch_rows if k == key)
+        assert mine[0]["station_name_th"] == name and mine[0]["longitude"] == lon
+    before = {r["station_info_id"]: r for r in dim.collect()}
+    for r in once.collect():
+        if r["station_info_id"] in before:
+            old = before[r["station_info_id"]]
+            assert r["start_date"] == old["start_date"] and r["station_name_th"] == old["station_name_th"]
+            assert r["is_current"] == old["is_current"] or (not r["is_current"] and r["end_date"] == DAY)
