@@ -25,8 +25,17 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "student_docs")
 
 
+PARSED = "_doc"
+
+
+def parsed(docs: DataFrame) -> DataFrame:
+    """The collection with each body parsed once into a VARIANT column that every predicate reuses."""
+    return docs if PARSED in docs.columns else docs.withColumn(PARSED, F.parse_json(F.col("body")))
+
+
 def doc() -> Column:
-    return F.parse_json(F.col("body"))
+    """The parsed body (see :func:`parsed`)."""
+    return F.col(PARSED)
 
 
 def field(path: str) -> Column:
@@ -68,7 +77,7 @@ def find_students(docs: DataFrame, lo: float = 20, hi: float = 30, course: str =
     match = (age.between(lo, hi)) & F.coalesce(F.array_contains(courses, course), F.lit(False)) & F.coalesce(
         F.lower(name).startswith(prefix.lower()), F.lit(False)
     )
-    found = docs.where(match).select(
+    found = parsed(docs).where(match).select(
         "doc_id", name.alias("name"), age.cast("bigint").alias("age"), number("$.gpa").alias("gpa")
     )
     ranked = top_k(found, limit, [F.col("gpa").desc_nulls_last(), F.col("doc_id").asc()])
@@ -83,7 +92,7 @@ def any_grade_match(docs: DataFrame, course: str = "math", min_score: float = 90
     """Documents where one element of ``grades`` matches course and minimum score together."""
     grades = F.try_variant_get(doc(), "$.grades", "array<struct<course:string,score:double>>")
     hits = F.size(F.filter(grades, lambda g: (g["course"] == course) & (g["score"] >= min_score)))
-    counted = docs.select("doc_id", F.when(grades.isNotNull(), hits).cast("int").alias("matching_grades"))
+    counted = parsed(docs).select("doc_id", F.when(grades.isNotNull(), hits).cast("int").alias("matching_grades"))
     return counted.where(F.col("matching_grades") > 0)
 
 
@@ -100,7 +109,7 @@ def not_match_age(docs: DataFrame, threshold: float = 30) -> DataFrame:
         .when(age.isNull(), F.lit("other"))
         .when(age < threshold, F.lit("lower"))
     )
-    return docs.select("doc_id", state.alias("age_state")).where(F.col("age_state").isNotNull())
+    return parsed(docs).select("doc_id", state.alias("age_state")).where(F.col("age_state").isNotNull())
 
 
 def doc_not_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +118,7 @@ def doc_not_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_field_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     address_is_object = F.schema_of_variant(field("$.address")).startswith("OBJECT")
-    return _docs(spark, tables_dir).select(
+    return parsed(_docs(spark, tables_dir)).select(
         "doc_id", present("$.graduatedAt").alias("has_graduated_at"),
         F.coalesce(address_is_object & present("$.address.zip"), F.lit(False)).alias("has_zip"),
     )
@@ -127,7 +136,9 @@ def set_fields(docs: DataFrame, condition: Column, assignments: dict[str, str])
     kept = F.map_filter(_object_map(), lambda k, _v: ~k.isin(*keys))
     added = F.create_map(*[x for k, j in assignments.items() for x in (F.lit(k), F.parse_json(F.lit(j)))])
     new_body = F.to_json(F.map_concat(kept, added))
-    return docs.select("doc_id", F.when(F.coalesce(condition, F.lit(False)), new_body).otherwise(F.col("body")).alias("body"))
+    return parsed(docs).select(
+        "doc_id", F.when(F.coalesce(condition, F.lit(False)), new_body).otherwise(F.col("body")).alias("body")
+    )
 
 
 def update_alumni(docs: DataFrame) -> DataFrame:
@@ -145,6 +156,7 @@ def doc_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unset_field(docs: DataFrame, condition: Column, key: str, first_only: bool = False) -> DataFrame:
     """Remove a top-level key from all matching documents, or from the matching one with the smallest id."""
+    docs = parsed(docs)
     match = F.coalesce(condition, F.lit(False))
     if first_only:
         first_id = docs.where(match).agg(F.min("doc_id")).scalar()
@@ -162,7 +174,7 @@ def delete_rows(docs: DataFrame, condition: Column | None) -> DataFrame:
     """Documents not matching ``condition``; no condition matches (and deletes) everything."""
     if condition is None:
         return docs.where(F.lit(False))
-    return docs.where(~F.coalesce(condition, F.lit(False)))
+    return parsed(docs).where(~F.coalesce(condition, F.lit(False))).drop(PARSED)
 
 
 def courses_missing_or_empty() -> Column:

@@ -1210,13 +1210,13 @@ UNION ALL SELECT response_id, NULL FROM b WHERE items IS NULL OR len(items) = 0
 
 def tidy_collections(spark, tables_dir):
     """Each student's courses de-duplicated and sorted, and their grades as a course -> best score map."""
-    from dustline.plans.documents import doc
+    from dustline.plans.documents import doc, parsed
     courses = F.try_variant_get(doc(), "$.courses", "array<string>")
     grades = F.try_variant_get(doc(), "$.grades", "array<struct<course:string,score:double>>")
     best = F.aggregate(grades, F.create_map().cast("map<string,double>"),
                        lambda acc, g: F.map_zip_with(acc, F.create_map(g["course"], g["score"]),
                                                      lambda k, a, b: F.greatest(a, b)))
-    return _t(spark, tables_dir, "student_docs").select("doc_id", S.tidy_collections(courses).alias("courses"),
+    return parsed(_t(spark, tables_dir, "student_docs")).select("doc_id", S.tidy_collections(courses).alias("courses"),
                                                         best.alias("best_scores"))
 
 
