@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dustline.operators.aggregates import decimal_sum, group_shares, money
+from dustline.operators.aggregates import decimal_sum, group_shares
 from dustline.operators.ordering import add_row_id, dedupe_keep_first, ntile_of_position, sample_rows, top_k
 from dustline.operators.reshape import pivot_with_margins
 from dustline.sources.tables import read_table
