@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from dustline.functions.pollution import pm25_band, pm25_colour
 from dustline.functions.text import parse_date_text, parse_timestamp_text, split_items, text_to_number
 from dustline.operators.nested import normalize_name
