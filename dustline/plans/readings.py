@@ -111,7 +111,8 @@ def profile(reads: DataFrame, key: str = "data_owner", value: str = "pm25_value"
     """
     v = F.col(value)
     q = quantiles_exact(v, [0.25, 0.5, 0.75])
-    return reads.where(v.isNotNull()).groupBy(key).agg(
+    # Every group appears; only non-null values count (a group of nulls has n = 0).
+    return reads.groupBy(key).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
         q.alias("_q"), F.max(v).alias("max"),
     ).select(key, "n", "mean", "std", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
@@ -336,7 +337,7 @@ READING_PROFILE_SQL = """
 SELECT data_owner, count(pm25_value) AS n, avg(pm25_value) AS mean, stddev_samp(pm25_value) AS std,
        min(pm25_value) AS min, quantile_cont(pm25_value, 0.25) AS q25, quantile_cont(pm25_value, 0.5) AS q50,
        quantile_cont(pm25_value, 0.75) AS q75, max(pm25_value) AS max
-FROM station_reads WHERE pm25_value IS NOT NULL GROUP BY data_owner
+FROM station_reads GROUP BY data_owner
 """
 
 READING_HISTOGRAM_SQL = """

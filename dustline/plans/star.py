@@ -417,7 +417,7 @@ DESCRIBE_NUMERIC_SQL = """
 SELECT l_returnflag, count(l_quantity) AS n, avg(l_quantity) AS mean, stddev_samp(l_quantity) AS std, min(l_quantity) AS min,
        quantile_cont(l_quantity, 0.25) AS q25, quantile_cont(l_quantity, 0.5) AS q50, quantile_cont(l_quantity, 0.75) AS q75,
        max(l_quantity) AS max
-FROM lineitem WHERE l_quantity IS NOT NULL GROUP BY l_returnflag
+FROM lineitem GROUP BY l_returnflag
 """
 
 
