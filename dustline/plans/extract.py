@@ -37,11 +37,17 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "web_pages").select("page_id", "html")
 
 
+# Pages parsed before their rows are handed back; bounds the output held in memory per task.
+PAGES_PER_CHUNK = 200
+
+
 def _per_page(extract, columns):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [(int(pid), *rec) for pid, html in zip(pdf["page_id"], pdf["html"]) for rec in extract(html)]
-            yield pd.DataFrame(rows, columns=columns)
+            for start in range(0, len(pdf), PAGES_PER_CHUNK):
+                chunk = pdf.iloc[start:start + PAGES_PER_CHUNK]
+                rows = [(int(pid), *rec) for pid, html in zip(chunk["page_id"], chunk["html"]) for rec in extract(html)]
+                yield pd.DataFrame(rows, columns=columns)
 
     return run
 
