@@ -29,7 +29,7 @@ SCORES = ["csi1", "csi2", "csi3", "csi4"]
 # Generation cohorts by birth year (inclusive ranges); earlier births are left unlabelled.
 COHORTS = [(1946, 1964, "Baby Boomer"), (1965, 1979, "Gen X"), (1980, 1994, "Gen Y"), (1995, 2012, "Gen Z")]
 LATEST_COHORT = "Gen Alpha"
-REFERENCE_YEAR = 2026
+AGE_AS_OF_YEAR = 2026
 # Fixed salary bands, right-closed: (0, 20000], (20000, 40000], (40000, 80000], (80000, inf).
 SALARY_EDGES = [0, 20000, 40000, 80000]
 SALARY_LABELS = ["low", "mid", "high", "top"]
@@ -130,7 +130,7 @@ def survey_generation_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     birth = parse_date_text(F.col("dob"))
     return _responses(spark, tables_dir).select(
         "response_id", birth.alias("birth_date"), cohort(birth).alias("cohort"),
-        (F.lit(REFERENCE_YEAR) - F.year(birth)).cast("int").alias("age"),
+        (F.lit(AGE_AS_OF_YEAR) - F.year(birth)).cast("int").alias("age"),
     )
 
 
