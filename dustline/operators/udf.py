@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from dustline.session import ship_package
+
 
 def map_values(df: DataFrame, cols: Sequence[str], fn: Callable[[pd.Series], pd.Series], type_name: str,
                suffix: str = "") -> DataFrame:
     """Apply a Series-to-Series function to each column (replacing it, or adding ``<col><suffix>``)."""
+    ship_package(df.sparkSession)
     udf = pandas_udf(fn, type_name)
     return df.withColumns({f"{c}{suffix}": udf(F.col(c)) for c in cols})
 
@@ -29,6 +32,7 @@ def map_rows(df: DataFrame, cols: Sequence[str], fn: Callable[[pd.DataFrame], pd
     def run(s: pd.DataFrame) -> pd.Series:
         return fn(s)
 
+    ship_package(df.sparkSession)
     udf = pandas_udf(run, type_name)
     return df.withColumn(name, udf(F.struct(*[F.col(c) for c in cols])))
 
@@ -36,10 +40,12 @@ def map_rows(df: DataFrame, cols: Sequence[str], fn: Callable[[pd.DataFrame], pd
 def reduce_groups(df: DataFrame, keys: Sequence[str], cols: Sequence[str], fn: Callable[[pd.Series], float],
                   type_name: str = "double") -> DataFrame:
     """A custom reducer per group and column (grouped-aggregate pandas UDF)."""
+    ship_package(df.sparkSession)
     udf = pandas_udf(fn, type_name)
     return df.groupBy(*keys).agg(*[udf(F.col(c)).alias(f"{c}_reduced") for c in cols])
 
 
 def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
     """Split by key, apply a pandas function to each group, combine (``applyInPandas``)."""
+    ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from dustline.operators import html as H
+from dustline.session import ship_package
 from dustline.sources.tables import read_table
 
 CARD_SCHEMA = StructType([
@@ -53,6 +54,7 @@ def _per_page(extract, columns):
 
 
 def course_cards(pages: DataFrame) -> DataFrame:
+    ship_package(pages.sparkSession)
     return pages.mapInPandas(_per_page(H.course_cards, CARD_SCHEMA.fieldNames()), CARD_SCHEMA)
 
 
@@ -61,6 +63,7 @@ def extract_course_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def html_tables(pages: DataFrame) -> DataFrame:
+    ship_package(pages.sparkSession)
     return pages.mapInPandas(_per_page(H.all_table_cells, CELL_SCHEMA.fieldNames()), CELL_SCHEMA)
 
 
@@ -69,6 +72,7 @@ def extract_html_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_tables(pages: DataFrame) -> DataFrame:
+    ship_package(pages.sparkSession)
     return pages.mapInPandas(_per_page(H.group_tables, GROUP_SCHEMA.fieldNames()), GROUP_SCHEMA)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructType)
 
 from dustline.operators import series as kernels
+from dustline.session import ship_package
 from dustline.sources.tables import read_table
 
 # English month abbreviations in calendar order; full names share their first three letters.
@@ -245,6 +246,7 @@ def partial_autocorrelation(series: DataFrame, lags: int = ACF_LAGS) -> DataFram
     """PACF by Durbin-Levinson over each route's ACF (a table of at most lags + 1 rows per route)."""
     acf = autocorrelation(series, lags)
     m = differences(series).groupBy("route_id").agg(F.count(F.lit(1)).alias("m"))
+    ship_package(series.sparkSession)
     return acf.join(m, "route_id").groupBy("route_id").applyInPandas(_pacf_group, PACF_SCHEMA)
 
 
@@ -276,6 +278,7 @@ def _adf_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def adf_by_route(series: DataFrame) -> DataFrame:
+    ship_package(series.sparkSession)
     return spread_routes(series).groupBy("route_id").applyInPandas(_adf_group, ADF_SCHEMA)
 
 
@@ -330,6 +333,7 @@ def stationarity_report(series: DataFrame) -> DataFrame:
         F.when(full, F.avg("value").over(rw)).alias("rolling_mean"),
         F.when(full, F.stddev_samp("value").over(rw)).alias("rolling_std"),
     )
+    ship_package(series.sparkSession)
     return rolled.groupBy("route_id", "transform").applyInPandas(_report_group, REPORT_SCHEMA)
 
 
@@ -368,6 +372,7 @@ def _holdout_forecaster(order, seasonal):
 
 def holdout_forecast(series: DataFrame, order, seasonal=(0, 0, 0, 1)) -> DataFrame:
     """Fit per route on its training months and forecast its test months."""
+    ship_package(series.sparkSession)
     split = train_test_split(spread_routes(series))
     return split.groupBy("route_id").applyInPandas(_holdout_forecaster(order, seasonal), FORECAST_SCHEMA)
 
@@ -400,6 +405,7 @@ def _future_forecaster(order, seasonal, months):
 def forecast_future(series: DataFrame, order=SARIMA_ORDER, seasonal=SARIMA_SEASONAL,
                     months: int = FUTURE_MONTHS) -> DataFrame:
     """Month starts past each route's last month, from the model fitted on its training months only."""
+    ship_package(series.sparkSession)
     split = train_test_split(spread_routes(series))
     return split.groupBy("route_id").applyInPandas(_future_forecaster(order, seasonal, months), FUTURE_SCHEMA)
 

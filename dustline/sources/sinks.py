@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from dustline.session import ship_package
+
 LANDED_SCHEMA = StructType([
     StructField("snapshot_id", LongType()),
     StructField("payload_bytes", LongType()),
@@ -51,6 +53,7 @@ def land_payloads(snapshots: DataFrame, root: str) -> DataFrame:
     rewrites the same files instead of adding more. Returns one row per snapshot
     describing what was landed.
     """
+    ship_package(snapshots.sparkSession)
     keyed = snapshots.select(
         "snapshot_id", "data_owner", "ingest_datetime", "payload",
         F.lower("data_owner").alias("owner_dir"),

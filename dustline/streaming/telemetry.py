@@ -10,7 +10,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from dustline.plans.telemetry import present_number
-from dustline.session import new_run_dir
+from dustline.session import new_run_dir, ship_package
 from dustline.streaming.common import run_available_now, table_stream
 
 INITIAL_SWITCH_STATE = "off"
@@ -56,6 +56,7 @@ def _switch_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 def switch_changes(samples: DataFrame) -> DataFrame:
     """Per-device stateful change detection (``applyInPandasWithState``); every device starts off."""
+    ship_package(samples.sparkSession)
     return samples.groupBy("device_id").applyInPandasWithState(
         _switch_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
