@@ -1,8 +1,9 @@
 """Streams over the fact table: replay de-duplication, newest revision per hour, trailing band counts.
 
 Event-time state is bounded by watermarks. Spark's watermarks need a zoned
-timestamp, so the wall-clock columns are cast for the event-time column and the
-window bounds cast back to ``timestamp_ntz``.
+timestamp, so each wall-clock time becomes the instant whose UTC reading is that
+wall-clock time (no session-zone conversion); hourly windows then fall on the
+wall-clock hours whatever the session time zone.
 
 Hourly windows must accept revisions up to 72 hours late, so a window's value is
 only final once the watermark passes it. The hourly stream therefore runs in
@@ -20,6 +21,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustline.functions.timeutil import ntz_micros, trunc_hour
 from dustline.session import new_run_dir
 from dustline.streaming.common import latest_per_key, read_batches, run_available_now, table_stream, write_batch
 
@@ -32,6 +34,11 @@ REVISION_DELAY = "72 hours"
 TRAILING_HOURS = 24
 
 
+def event_time(col: str):
+    """The instant whose UTC reading is the wall-clock time in ``col`` (for watermarks and windows)."""
+    return F.timestamp_micros(ntz_micros(col))
+
+
 # --- replayed readings ---------------------------------------------------------------------------
 
 def dedupe_reads(reads: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
@@ -41,7 +48,7 @@ def dedupe_reads(reads: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     keeps apart distinct readings which share (owner, station, times) only because
     their station id is null. State is kept for ``delay`` of ingest time.
     """
-    timed = reads.withColumn("_ingest_ts", F.col("ingest_datetime").cast("timestamp"))
+    timed = reads.withColumn("_ingest_ts", event_time("ingest_datetime"))
     return timed.withWatermark("_ingest_ts", delay).dropDuplicatesWithinWatermark(reads.columns).drop("_ingest_ts")
 
 
@@ -57,7 +64,7 @@ def stream_dedupe_reads(spark: SparkSession, tables_dir: str, root: str | None =
 
 def hourly_latest_updates(reads: DataFrame, delay: str = REVISION_DELAY) -> DataFrame:
     """Streaming aggregate: per station and tumbling hour of reading time, the newest revision."""
-    timed = reads.where(F.col("station_id").isNotNull()).withColumn("_t", F.col("datetime").cast("timestamp"))
+    timed = reads.where(F.col("station_id").isNotNull()).withColumn("_t", event_time("datetime"))
     agg = timed.withWatermark("_t", delay).groupBy("data_owner", "station_id", F.window("_t", "1 hour")).agg(
         F.max_by(
             F.struct("datetime", "ingest_datetime", "pm25_value", "pm25_aqi", "pm25_color_id"),
@@ -65,7 +72,7 @@ def hourly_latest_updates(reads: DataFrame, delay: str = REVISION_DELAY) -> Data
         ).alias("r")
     )
     return agg.select(
-        "data_owner", "station_id", F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+        "data_owner", "station_id", trunc_hour(F.col("r.datetime")).alias("window_start"),
         "r.datetime", "r.ingest_datetime", "r.pm25_value", "r.pm25_aqi", "r.pm25_color_id",
     )
 
