@@ -84,19 +84,17 @@ def station_batch(readings: DataFrame, areas: DataFrame, today: date) -> DataFra
 
 
 def _same_tracked(left: str, right: str):
-    cond = None
-    for c in TRACKED:
-        part = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = part if cond is None else cond & part
-    return cond
+    """All tracked fields equal, null-safely (one SQL expression)."""
+    return F.expr(" AND ".join(f"{left}.{c} <=> {right}.{c}" for c in TRACKED))
 
 
 def version_id(today: date):
     """Deterministic, UUID-shaped id of a new version: hash of key, day and tracked values."""
-    h = F.sha2(F.concat_ws("|", F.col("data_owner"), F.col("station_id"), F.lit(today.isoformat()),
-                           *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in TRACKED]), 256)
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+    parts = ", ".join(["data_owner", "station_id", f"'{today.isoformat()}'"]
+                      + [f"coalesce(CAST({c} AS STRING), char(0))" for c in TRACKED])
+    h = f"sha2(concat_ws('|', {parts}), 256)"
+    pieces = ", ".join(f"substring({h}, {a}, {n})" for a, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)])
+    return F.expr(f"concat_ws('-', {pieces})")
 
 
 def scd2_merge(dim: DataFrame, batch: DataFrame, today: date) -> DataFrame:
