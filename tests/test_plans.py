@@ -57,3 +57,25 @@ def test_region_monthly_prunes_columns_and_pushes_the_year(spark, small_dir):
 def test_time_spine_is_a_generator_not_a_join(spark, small_dir):
     text = plan_text(marts.time_spine_job(spark, small_dir))
     assert "Generate" in text and "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_hot_key_running_total_and_fill_are_spread_over_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from dustline.operators import windows as W
+
+    # Made-up readings: key "hot" holds almost every row, spread over many hours; some values are null.
+    rows = [("hot" if i % 50 else f"k{i}", i * 600, None if i % 7 == 0 else float(i % 13)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, s long, v double").withColumn(
+        "t", F.timestamp_seconds("s").cast("timestamp_ntz"))
+    order = [F.col("t"), F.col("s")]
+    plain = W.running_total(df, ["v"], order, ["k"])
+    spread = W.running_total_bucketed(df, ["v"], order, ["k"], "t", 3600)
+    assert sorted(map(tuple, spread.select("k", "s", "v_running").collect()), key=repr) == \
+        sorted(map(tuple, plain.select("k", "s", "v_running").collect()), key=repr)
+    filled_plain = W.forward_fill(df, ["v"], order, ["k"])
+    filled_spread = W.forward_fill_bucketed(df, ["v"], order, ["k"], "t", 3600)
+    assert sorted(map(tuple, filled_spread.select("k", "s", "v").collect()), key=repr) == \
+        sorted(map(tuple, filled_plain.select("k", "s", "v").collect()), key=repr)
+    text = plan_text(spread, "simple")
+    assert "hashpartitioning(k" in text and "_b" in text.split("hashpartitioning(k", 1)[1].split(")", 1)[0]
