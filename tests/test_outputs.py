@@ -55,3 +55,20 @@ def test_staging_refuses_an_empty_batch(spark, small_dir):
     except ValueError:
         return
     raise AssertionError("an empty batch was staged")
+
+
+def test_warehouse_run_agrees_with_the_standalone_jobs(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from dustline.plans import feeds, warehouse
+
+    steps = {r["step"]: r for r in runs.run_warehouse_batch(spark, small_dir,
+                                                            root=tempfile.mkdtemp(prefix="run-test-")).collect()}
+    readings = feeds.canonical(read_table(spark, small_dir, "feed_snapshots"), read_table(spark, small_dir, "nt_devices"))
+    day = readings.where(F.col("ingest_date") == "2026-12-01")
+    assert steps["processed"]["rows"] == day.count()
+    assert steps["station_reads_appended"]["rows"] == warehouse.fact_reads_merge(spark, small_dir).count()
+    assert steps["station_info"]["rows"] == warehouse.station_dimension_merge_frame(spark, small_dir).count()
+    current = spark.read.parquet(steps["station_info"]["path"]).where("is_current").count()
+    assert steps["mart_transaction_24h"]["rows"] == 24 * current
+    assert steps["mart_accumulation_24h"]["rows"] == current == steps["csv_mart_accumulation_24h"]["rows"]
