@@ -203,7 +203,7 @@ def reading_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kernel_density(_reads(spark, tables_dir), "pm25_value")
 
 
-def approx_quantiles(reads: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_quantiles(reads: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile per station with rank error about n/accuracy.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches

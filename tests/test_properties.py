@@ -76,3 +76,22 @@ def test_explode_to_bridge_keeps_empty_answers(spark):
     df = spark.createDataFrame([(1, "tea, coffee"), (2, None), (3, " , ")], "id int, b string")
     got = sorted((r["id"], r["item"]) for r in explode_to_bridge(df, "id", "b", ",").collect())
     assert got == [(1, "coffee"), (1, "tea"), (2, None), (3, None)]
+
+
+def test_approx_quantiles_stay_within_the_rank_bound(spark, mid_dir):
+    from dustline.plans import readings
+
+    got = {(r["data_owner"], r["station_id"]): r for r in readings.approx_station_quantiles(spark, mid_dir).collect()}
+    values: dict = {}
+    for r in read_table(spark, mid_dir, "station_reads").where("pm25_value IS NOT NULL").select(
+            "data_owner", "station_id", "pm25_value").collect():
+        values.setdefault((r[0], r[1]), []).append(r[2])
+    assert set(got) == set(values)
+    for key, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[key]["n"] == n
+        for q, col in ((0.5, "p50"), (0.95, "p95")):
+            v = got[key][col]
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
