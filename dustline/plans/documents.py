@@ -85,6 +85,10 @@ def find_students(docs: DataFrame, lo: float = 20, hi: float = 30, course: str =
 
 
 def doc_find_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range on age, membership in courses, case-blind name prefix; project, sort, limit.
+
+    Tables are read from ``tables_dir``.
+    """
     return find_students(_docs(spark, tables_dir))
 
 
@@ -97,6 +101,10 @@ def any_grade_match(docs: DataFrame, course: str = "math", min_score: float = 90
 
 
 def doc_any_grade_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents where one element of ``grades`` matches course and minimum score together.
+
+    Tables are read from ``tables_dir``.
+    """
     return any_grade_match(_docs(spark, tables_dir))
 
 
@@ -113,6 +121,10 @@ def not_match_age(docs: DataFrame, threshold: float = 30) -> DataFrame:
 
 
 def doc_not_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NOT (age >= threshold), which also holds where age is null, missing or not a number.
+
+    Tables are read from ``tables_dir``.
+    """
     return not_match_age(_docs(spark, tables_dir))
 
 
@@ -166,6 +178,10 @@ def unset_field(docs: DataFrame, condition: Column, key: str, first_only: bool =
 
 
 def doc_unset_field(spark: SparkSession, tables_dir: str, first_only: bool = False) -> DataFrame:
+    """Remove a top-level key from all matching documents, or from the matching one with the smallest id.
+
+    Tables are read from ``tables_dir``.
+    """
     gpa_null = present("$.gpa") & is_json_null("$.gpa")
     return unset_field(_docs(spark, tables_dir), gpa_null, "gpa", first_only)
 
@@ -183,6 +199,10 @@ def courses_missing_or_empty() -> Column:
 
 
 def doc_delete_rows(spark: SparkSession, tables_dir: str, delete_all: bool = False) -> DataFrame:
+    """Documents not matching ``condition``; no condition matches (and deletes) everything.
+
+    Tables are read from ``tables_dir``.
+    """
     return delete_rows(_docs(spark, tables_dir), None if delete_all else courses_missing_or_empty())
 
 

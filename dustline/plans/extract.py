@@ -98,6 +98,10 @@ def flatten_ocr(results: DataFrame) -> DataFrame:
 
 
 def flatten_ocr_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per recognised text line (array results) or table (object results); empty arrays give none.
+
+    Tables are read from ``tables_dir``.
+    """
     return flatten_ocr(read_table(spark, tables_dir, "ocr_results"))
 
 

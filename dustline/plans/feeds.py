@@ -315,18 +315,34 @@ def _devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discover_pcd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per PCD station record; '-1' / '-999' and blank cells become null.
+
+    Tables are read from ``tables_dir``.
+    """
     return discover_pcd(_snapshots(spark, tables_dir))
 
 
 def discover_ccdc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per CCDC feature with usable coordinates; thousands separators removed.
+
+    Tables are read from ``tables_dir``.
+    """
     return discover_ccdc(_snapshots(spark, tables_dir))
 
 
 def discover_dpm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per DPM item; contact columns dropped; Buddhist-era times converted.
+
+    Tables are read from ``tables_dir``.
+    """
     return discover_dpm(_snapshots(spark, tables_dir))
 
 
 def discover_nt_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per NT data element, with the matching device-list rows (or nulls).
+
+    Tables are read from ``tables_dir``.
+    """
     return discover_nt(_snapshots(spark, tables_dir), _devices(spark, tables_dir))
 
 

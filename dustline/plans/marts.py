@@ -241,10 +241,18 @@ def band_hour_counts(transaction: DataFrame) -> DataFrame:
 
 
 def latest_or_placeholder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the newest slot holding a reading (even one valued -999); with none, the newest slot.
+
+    Tables are read from ``tables_dir``.
+    """
     return latest_or_placeholder(transaction_24h_job(spark, tables_dir))
 
 
 def band_hour_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in each band 0..5 per station over the 24 slots; the six counts add up to 24.
+
+    Tables are read from ``tables_dir``.
+    """
     return band_hour_counts(transaction_24h_job(spark, tables_dir))
 
 

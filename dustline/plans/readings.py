@@ -49,6 +49,10 @@ def first_known_values(stations: DataFrame, fields: list[str] = FIRST_KNOWN_FIEL
 
 
 def station_first_known_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station key, each field's first non-null value over versions ordered by start date then id.
+
+    Tables are read from ``tables_dir``.
+    """
     return first_known_values(_stations(spark, tables_dir))
 
 
@@ -74,6 +78,10 @@ def province_rank(reads: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def province_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provinces ranked each day by mean PM2.5, with gaps (rank) and without (dense).
+
+    Tables are read from ``tables_dir``.
+    """
     return province_rank(_reads(spark, tables_dir), _stations(spark, tables_dir))
 
 
@@ -97,6 +105,10 @@ def daily_top(reads: DataFrame, stations: DataFrame, k: int = 3) -> DataFrame:
 
 
 def daily_top_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` highest readings per province and day; exact repeats count once.
+
+    Tables are read from ``tables_dir``.
+    """
     return daily_top(_reads(spark, tables_dir), _stations(spark, tables_dir))
 
 
@@ -120,6 +132,10 @@ def profile(reads: DataFrame, key: str = "data_owner", value: str = "pm25_value"
 
 
 def reading_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max per group.
+
+    Tables are read from ``tables_dir``.
+    """
     return profile(_reads(spark, tables_dir))
 
 
@@ -144,6 +160,10 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
 
 
 def reading_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width counts over the data range; the last bin is closed; every bin is present.
+
+    Tables are read from ``tables_dir``.
+    """
     return histogram(_reads(spark, tables_dir), "pm25_value")
 
 
@@ -168,6 +188,10 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def reading_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers at the last values within 1.5 IQR, and the outlier count per group.
+
+    Tables are read from ``tables_dir``.
+    """
     return box_stats(_reads(spark, tables_dir), "data_owner", "pm25_value")
 
 
@@ -200,6 +224,10 @@ def kernel_density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
 
 
 def reading_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density with Scott's bandwidth s * n^(-1/5) on an even grid over the range.
+
+    Tables are read from ``tables_dir``.
+    """
     return kernel_density(_reads(spark, tables_dir), "pm25_value")
 
 
@@ -217,6 +245,10 @@ def approx_quantiles(reads: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def approx_station_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile per station with rank error about n/accuracy.
+
+    Tables are read from ``tables_dir``.
+    """
     return approx_quantiles(_reads(spark, tables_dir))
 
 
@@ -250,6 +282,10 @@ def gap_fill_hourly(reads: DataFrame) -> DataFrame:
 
 
 def hourly_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular hourly series per station over its reading span, last known value carried forward.
+
+    Tables are read from ``tables_dir``.
+    """
     return gap_fill_hourly(_reads(spark, tables_dir))
 
 
@@ -279,6 +315,10 @@ def daily_summary(reads: DataFrame, threshold: float = BAND_HIGH_THRESHOLD) -> D
 
 
 def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day: readings, distinct hours, mean and max, hours above a threshold, revisions.
+
+    Tables are read from ``tables_dir``.
+    """
     return daily_summary(_reads(spark, tables_dir))
 
 
@@ -297,6 +337,10 @@ def band_crosstab(reads: DataFrame, key: str = "data_owner", label: str = "All")
 
 
 def owner_band_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings by provider x band with an 'All' row, row totals and shares of the grand total.
+
+    Tables are read from ``tables_dir``.
+    """
     return band_crosstab(_reads(spark, tables_dir))
 
 

@@ -45,6 +45,7 @@ def loss_lines(orders: DataFrame, region: str = "West") -> DataFrame:
 
 
 def report_loss_lines(spark: SparkSession, tables_dir: str, region: str = "West") -> DataFrame:
+    """Loss-making lines in one region; repeated lines stay repeated, over the tables in ``tables_dir``."""
     return loss_lines(_orders(spark, tables_dir), region)
 
 
@@ -68,6 +69,10 @@ def late_shipments(orders: DataFrame, days: int = 3) -> DataFrame:
 
 
 def report_late_shipments(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """Goal date = order date + days; 'No' when shipped by then, else (or unshipped) 'Yes'.
+
+    Tables are read from ``tables_dir``.
+    """
     return late_shipments(_orders(spark, tables_dir), days)
 
 
@@ -104,6 +109,10 @@ def spend_by_category(orders: DataFrame, k: int = 10, categories: list[str] = CA
 
 
 def report_spend_by_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Customer x category spend, zero-filled, for the ``k`` customers with the largest total.
+
+    Tables are read from ``tables_dir``.
+    """
     return spend_by_category(_orders(spark, tables_dir), k)
 
 
@@ -156,6 +165,10 @@ def sales_totals(orders: DataFrame) -> DataFrame:
 
 
 def report_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and lines for seven groupings in one ``GROUPING SETS`` pass (one shuffle).
+
+    Tables are read from ``tables_dir``.
+    """
     return sales_totals(_orders(spark, tables_dir))
 
 
@@ -175,6 +188,10 @@ def sales_averages(orders: DataFrame) -> DataFrame:
 
 
 def report_sales_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean unit price per category and mean order value per segment, tagged by grouping.
+
+    Tables are read from ``tables_dir``.
+    """
     return sales_averages(_orders(spark, tables_dir))
 
 
@@ -200,6 +217,10 @@ def region_monthly(orders: DataFrame, year: int = 2025) -> DataFrame:
 
 
 def report_region_monthly(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    """Lines and revenue per region and yyyyMM month of one year; the date range reaches the scan.
+
+    Tables are read from ``tables_dir``.
+    """
     return region_monthly(_orders(spark, tables_dir), year)
 
 
@@ -233,6 +254,10 @@ def single_region_products(orders: DataFrame) -> DataFrame:
 
 
 def report_single_region_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose lines carry exactly one region (min = max, no distinct-count shuffle).
+
+    Tables are read from ``tables_dir``.
+    """
     return single_region_products(_orders(spark, tables_dir))
 
 
@@ -245,6 +270,10 @@ def prolific_customers(orders: DataFrame, minimum: int = 35, key: str = "custome
 
 
 def report_prolific_customers(spark: SparkSession, tables_dir: str, minimum: int = 35) -> DataFrame:
+    """Names with at least ``minimum`` distinct orders; grouping by name merges namesakes.
+
+    Tables are read from ``tables_dir``.
+    """
     return prolific_customers(_orders(spark, tables_dir), minimum)
 
 
@@ -259,6 +288,10 @@ def ship_durations(orders: DataFrame) -> DataFrame:
 
 
 def report_ship_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from order to shipment per shipped order, longest first, with a global position.
+
+    Tables are read from ``tables_dir``.
+    """
     return ship_durations(_orders(spark, tables_dir))
 
 
@@ -272,6 +305,10 @@ def monthly_running(orders: DataFrame) -> DataFrame:
 
 
 def report_monthly_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and its running total; the window runs over the month table only.
+
+    Tables are read from ``tables_dir``.
+    """
     return monthly_running(_orders(spark, tables_dir))
 
 
@@ -291,6 +328,10 @@ def quartile_summary(orders: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def report_quartile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders cut into equal-count segments by total (largest first), with count and mean per segment.
+
+    Tables are read from ``tables_dir``.
+    """
     return quartile_summary(_orders(spark, tables_dir))
 
 
@@ -316,6 +357,10 @@ def share_down(orders: DataFrame, regions: list[str] = REGIONS) -> DataFrame:
 
 
 def report_pivot_share_down(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category rows x region columns; each cell as a percentage of its region's revenue.
+
+    Tables are read from ``tables_dir``.
+    """
     return share_down(_orders(spark, tables_dir))
 
 
@@ -335,6 +380,10 @@ def share_across(orders: DataFrame, categories: list[str] = CATEGORIES) -> DataF
 
 
 def report_pivot_share_across(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region rows x category columns with a row total, percentages of it and their sum.
+
+    Tables are read from ``tables_dir``.
+    """
     return share_across(_orders(spark, tables_dir))
 
 
@@ -347,6 +396,7 @@ def profit_pivot_with_totals(orders: DataFrame, categories: list[str] = CATEGORI
 
 
 def report_pivot_with_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean profit by region x category with 'All' margins from the base rows, over the tables in ``tables_dir``."""
     return profit_pivot_with_totals(_orders(spark, tables_dir))
 
 
@@ -370,12 +420,20 @@ def segment_delay_crosstab(orders: DataFrame) -> DataFrame:
 
 
 def report_crosstab_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines by segment x ship delay with 'All' margins, as shares of all lines (long form).
+
+    Tables are read from ``tables_dir``.
+    """
     return segment_delay_crosstab(_orders(spark, tables_dir))
 
 
 # --- row-level operators -------------------------------------------------------------------
 
 def report_sample_orders(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows without replacement, every row equally likely.
+
+    Tables are read from ``tables_dir``.
+    """
     return sample_rows(_orders(spark, tables_dir), n, seed)
 
 

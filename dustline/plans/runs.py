@@ -51,6 +51,10 @@ def export_marts(transaction: DataFrame, accumulation: DataFrame, root: str) ->
 
 def export_marts_csv(spark: SparkSession, tables_dir: str, now: datetime = marts.DEFAULT_NOW,
                      root: str | None = None) -> DataFrame:
+    """Write each mart as one CSV file with a header and return (mart, rows_written).
+
+    Tables are read from ``tables_dir``.
+    """
     root = root or new_run_dir(spark, "marts")
     transaction, accumulation = build_marts(
         read_table(spark, tables_dir, "station_reads"), read_table(spark, tables_dir, "station_info"), now,
@@ -141,4 +145,8 @@ def run_warehouse_batch(
 
 
 def hourly_warehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run end to end over the snapshots ingested on ``today`` (or only in the ingest ``hour`` given).
+
+    Tables are read from ``tables_dir``.
+    """
     return run_warehouse_batch(spark, tables_dir)

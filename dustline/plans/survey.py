@@ -79,6 +79,7 @@ def clean(responses: DataFrame) -> DataFrame:
 
 
 def clean_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole form clean-up in one projection, over the tables in ``tables_dir``."""
     return clean(_responses(spark, tables_dir))
 
 
@@ -115,6 +116,10 @@ def impute(responses: DataFrame) -> DataFrame:
 
 
 def survey_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary by its median, scores by their mean, gender and car by their mode (whole-table statistics).
+
+    Tables are read from ``tables_dir``.
+    """
     return impute(_responses(spark, tables_dir))
 
 
@@ -147,6 +152,10 @@ def choice_counts(responses: DataFrame) -> DataFrame:
 
 
 def survey_beverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents per item of each multi-select question and their share of all rows.
+
+    Tables are read from ``tables_dir``.
+    """
     return choice_counts(_responses(spark, tables_dir))
 
 
@@ -162,6 +171,10 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def survey_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, null count and non-null count per column, in table order, from one aggregate.
+
+    Tables are read from ``tables_dir``.
+    """
     return null_profile(_responses(spark, tables_dir))
 
 
@@ -185,6 +198,10 @@ def category_codes(df: DataFrame, c: str, levels_for_flags: list[str]) -> DataFr
 
 
 def survey_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-based codes of a column's distinct values in sorted order (null is -1), plus 0/1 flags.
+
+    Tables are read from ``tables_dir``.
+    """
     coded = _responses(spark, tables_dir).select("response_id", gender().alias("gender"))
     return category_codes(coded, "gender", ["Female", "Male", "Other"])
 
@@ -205,6 +222,10 @@ def salary_bands(responses: DataFrame) -> DataFrame:
 
 
 def survey_salary_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartile bins at interpolated quantile edges, and fixed right-closed bands.
+
+    Tables are read from ``tables_dir``.
+    """
     return salary_bands(_responses(spark, tables_dir))
 
 

@@ -37,6 +37,10 @@ def correlation_by_device(df: DataFrame, x: str = "temperature_c", y: str = "hum
 
 
 def telemetry_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation per device over pairwise-complete samples (repeats included).
+
+    Tables are read from ``tables_dir``.
+    """
     return correlation_by_device(_telemetry(spark, tables_dir))
 
 

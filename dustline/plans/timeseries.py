@@ -98,6 +98,10 @@ def year_pivot(raw: DataFrame) -> DataFrame:
 
 
 def passenger_year_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (route, year), a column per month; a repeated cell fails the job.
+
+    Tables are read from ``tables_dir``.
+    """
     return year_pivot(read_table(spark, tables_dir, "monthly_passengers"))
 
 
@@ -115,6 +119,10 @@ def rolling_stats(series: DataFrame, n: int = 12) -> DataFrame:
 
 
 def passenger_rolling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing n-row mean and sample deviation; null until the frame holds n non-null values.
+
+    Tables are read from ``tables_dir``.
+    """
     return rolling_stats(_series(spark, tables_dir))
 
 
@@ -136,6 +144,10 @@ def changes(series: DataFrame) -> DataFrame:
 
 
 def passenger_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row lags, first and seasonal differences, percent change and change from the first value.
+
+    Tables are read from ``tables_dir``.
+    """
     return changes(_series(spark, tables_dir))
 
 
@@ -151,6 +163,10 @@ def rebase(series: DataFrame, base: date = BASE_MONTH) -> DataFrame:
 
 
 def passenger_rebase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers relative to the same route's value in the base month, minus one.
+
+    Tables are read from ``tables_dir``.
+    """
     return rebase(_series(spark, tables_dir))
 
 
@@ -182,6 +198,10 @@ def train_test_split(series: DataFrame) -> DataFrame:
 
 
 def passenger_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First round(0.7 n) rows of each route in time order are 'train' (half to even), the rest 'test'.
+
+    Tables are read from ``tables_dir``.
+    """
     return train_test_split(_series(spark, tables_dir))
 
 
@@ -222,6 +242,7 @@ def autocorrelation(series: DataFrame, lags: int = ACF_LAGS) -> DataFrame:
 
 
 def passenger_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ACF of each route's differenced series with Bartlett bands, over the tables in ``tables_dir``."""
     return autocorrelation(complete_series(_series(spark, tables_dir)))
 
 
@@ -251,6 +272,10 @@ def partial_autocorrelation(series: DataFrame, lags: int = ACF_LAGS) -> DataFram
 
 
 def passenger_partial_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PACF by Durbin-Levinson over each route's ACF (a table of at most lags + 1 rows per route).
+
+    Tables are read from ``tables_dir``.
+    """
     return partial_autocorrelation(complete_series(_series(spark, tables_dir)))
 
 
@@ -338,6 +363,7 @@ def stationarity_report(series: DataFrame) -> DataFrame:
 
 
 def passenger_stationarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling statistics and ADF for seven variants of each route's series, over the tables in ``tables_dir``."""
     return stationarity_report(complete_series(_series(spark, tables_dir)))
 
 
@@ -378,10 +404,12 @@ def holdout_forecast(series: DataFrame, order, seasonal=(0, 0, 0, 1)) -> DataFra
 
 
 def passenger_arima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit per route on its training months and forecast its test months, over the tables in ``tables_dir``."""
     return holdout_forecast(complete_series(_series(spark, tables_dir)), ARIMA_ORDER)
 
 
 def passenger_sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit per route on its training months and forecast its test months, over the tables in ``tables_dir``."""
     return holdout_forecast(complete_series(_series(spark, tables_dir)), SARIMA_ORDER, SARIMA_SEASONAL)
 
 
@@ -411,6 +439,10 @@ def forecast_future(series: DataFrame, order=SARIMA_ORDER, seasonal=SARIMA_SEASO
 
 
 def passenger_forecast_future(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month starts past each route's last month, from the model fitted on its training months only.
+
+    Tables are read from ``tables_dir``.
+    """
     return forecast_future(complete_series(_series(spark, tables_dir)))
 
 

@@ -140,6 +140,10 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, today: date) -> DataFrame:
 
 
 def station_dimension_merge_frame(spark: SparkSession, tables_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Apply a batch of station rows to the type-2 dimension and return the whole new dimension.
+
+    Tables are read from ``tables_dir``.
+    """
     readings = feeds.canonical(read_table(spark, tables_dir, "feed_snapshots"), read_table(spark, tables_dir, "nt_devices"))
     batch = station_batch(readings, read_table(spark, tables_dir, "admin_areas"), today)
     return scd2_merge(read_table(spark, tables_dir, "station_info"), batch, today)
@@ -188,6 +192,10 @@ def new_facts(facts: DataFrame, readings: DataFrame, dim: DataFrame, today: date
 
 
 def fact_reads_merge(spark: SparkSession, tables_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """A day's readings not yet in the fact table, keyed to the current station version.
+
+    Tables are read from ``tables_dir``.
+    """
     readings = feeds.canonical(read_table(spark, tables_dir, "feed_snapshots"), read_table(spark, tables_dir, "nt_devices"))
     return new_facts(read_table(spark, tables_dir, "station_reads"), readings, read_table(spark, tables_dir, "station_info"), today)
 
