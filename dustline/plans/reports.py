@@ -32,6 +32,7 @@ def tidy_segment(c="segment"):
 
 
 def column_name(label: str) -> str:
+    """Column name of a category or region label (lower case, spaces as underscores)."""
     return label.lower().replace(" ", "_")
 
 
@@ -79,6 +80,7 @@ def report_late_shipments(spark: SparkSession, tables_dir: str, days: int = 3) -
 # --- ranked reports ------------------------------------------------------------------------
 
 def top_spenders(orders: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the largest exact sales total (ties by id), with their smallest name."""
     totals = orders.distinct().groupBy("customer_id").agg(
         decimal_sum("sales").alias("total_sales"), F.min("customer_name").alias("customer_name")
     )
@@ -117,6 +119,7 @@ def report_spend_by_category(spark: SparkSession, tables_dir: str, k: int = 10)
 
 
 def best_sellers(orders: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the largest exact revenue, with their category (ties by name, category)."""
     revenue = orders.distinct().groupBy("product_name", "category").agg(decimal_sum("sales").alias("revenue"))
     ranked = top_k(
         revenue, k, [F.col("revenue").desc_nulls_last(), F.col("product_name").asc(), F.col("category").asc()]
@@ -196,6 +199,7 @@ def report_sales_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_revenue(orders: DataFrame) -> DataFrame:
+    """Order lines and exact revenue per region, repeated export lines counted once."""
     return orders.distinct().groupBy("region").agg(
         F.count(F.lit(1)).alias("lines"), decimal_sum("sales").alias("revenue")
     )
@@ -225,6 +229,7 @@ def report_region_monthly(spark: SparkSession, tables_dir: str, year: int = 2025
 
 
 def category_share(orders: DataFrame) -> DataFrame:
+    """Lines per (category, sub-category) and their share of all lines."""
     return group_shares(orders.distinct(), ["category", "sub_category"])
 
 
@@ -233,6 +238,7 @@ def report_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_orders(orders: DataFrame) -> DataFrame:
+    """Customers with lines not yet shipped, and how many such lines."""
     return orders.where(F.col("ship_date").isNull()).distinct().groupBy("customer_id", "customer_name").agg(
         F.count(F.lit(1)).alias("open_lines")
     )
@@ -438,6 +444,7 @@ def report_sample_orders(spark: SparkSession, tables_dir: str, n: int = 1000, se
 
 
 def global_row_numbers(orders: DataFrame) -> DataFrame:
+    """Zero-based position of every line in (order date, row id) order, repeats included."""
     ranked = add_row_id(orders.select("row_id", "order_date"), [F.col("order_date"), F.col("row_id")], "position")
     return ranked.select("position", "row_id", "order_date")
 
