@@ -23,6 +23,7 @@ def _w(keys: Sequence[str], order_by: Sequence[ColumnLike] | None = None):
 
 
 def number_within_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], name: str = "n") -> DataFrame:
+    """Running 1-based number per group in ``order_by`` order."""
     return df.withColumn(name, F.row_number().over(_w(keys, order_by)))
 
 
@@ -34,6 +35,7 @@ def rank_rows(df: DataFrame, value: str, keys: Sequence[str] = (), descending: b
 
 def dense_rank_rows(df: DataFrame, value: str, keys: Sequence[str] = (), descending: bool = True,
                     name: str = "dense_rank") -> DataFrame:
+    """Rank without gaps (SQL DENSE_RANK)."""
     o = F.col(value).desc() if descending else F.col(value).asc()
     return df.withColumn(name, F.dense_rank().over(_w(keys, [o])))
 
@@ -83,6 +85,7 @@ def scale_to_max(df: DataFrame, col: str, top: float = 100.0, keys: Sequence[str
 
 
 def lag_difference(df: DataFrame, col: str, periods: int, order_by: Sequence[ColumnLike], keys: Sequence[str] = ()) -> DataFrame:
+    """The value ``periods`` rows earlier and the difference to it, per group."""
     w = _w(keys, order_by)
     prev = F.lag(col, periods).over(w)
     return df.withColumn(f"{col}_lag{periods}", prev).withColumn(f"{col}_diff{periods}", F.col(col) - prev)

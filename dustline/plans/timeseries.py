@@ -171,6 +171,7 @@ def passenger_rebase(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def power_transforms(series: DataFrame) -> DataFrame:
+    """Log, square root, cube root and square root of log of passengers, null where undefined."""
     x = F.col("passengers").cast("double")
     log_x = F.when(x > 0, F.log(x))
     return series.select(
@@ -303,6 +304,7 @@ def _adf_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def adf_by_route(series: DataFrame) -> DataFrame:
+    """ADF test per route (constant, lag by AIC), one grouped task per route spread over all cores."""
     ship_package(series.sparkSession)
     return spread_routes(series).groupBy("route_id").applyInPandas(_adf_group, ADF_SCHEMA)
 
