@@ -17,7 +17,8 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
     executor can reach. Only when the session leaves it unset (a local session,
-    as in tests) is a fresh folder made and registered as the checkpoint folder.
+    as in tests) is a fresh folder made and registered as the context's checkpoint
+    folder, where later calls find it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -29,7 +30,6 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="dustline-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
