@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.llm import (bpe, decontaminate, html_text, quality, secret_scan, sharding, token_files, topk_search,
-                          warc)
+from dustline.llm import (bpe, decontaminate, html_text, near_dup, quality, secret_scan, sharding, token_files,
+                          topk_search, warc)
 from dustline.sources.tables import read_table
 
 
@@ -71,6 +71,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, and which one of the group is kept."""
+    return near_dup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of good quality, from its text and its site, and whether it is kept."""
     return quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
