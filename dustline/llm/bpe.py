@@ -104,8 +104,8 @@ def decode_tokens(tokens: DataFrame, rank_file: str, pattern: str = SPLIT_PATTER
     return tokens.mapInArrow(decode, f"{fields}, decoded binary")
 
 
-def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Per document: its token count and SHA-256 digests of its ids and of the text decoded from them."""
+def tokens_with_digests(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Per document: its token ids, and SHA-256 digests of the ids and of the text decoded from them."""
     return decode_tokens(encode_texts(docs, rank_file), rank_file).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        "doc_id", "n_tokens", "token_ids", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

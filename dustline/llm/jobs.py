@@ -56,8 +56,9 @@ def seekable_token_files(spark: SparkSession, tables_dir: str, tokenizer_file: s
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode all documents by byte-level BPE ranks and decode the ids; token counts and digests of both."""
-    return bpe.token_digests(
-        read_table(spark, tables_dir, "documents"), rank_file or tokenizer_path("byte_bpe_50k.tiktoken"))
+    return bpe.tokens_with_digests(
+        read_table(spark, tables_dir, "documents"), rank_file or tokenizer_path("byte_bpe_50k.tiktoken")
+    ).drop("token_ids")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
