@@ -1,12 +1,10 @@
-"""Shared fixtures: one local Spark session, the test table folders, and a DuckDB comparison."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
-from decimal import Decimal
 
 import pytest
 
@@ -50,40 +48,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return data_dir("sf0.01")
-
-
-def _norm(v, digits):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, Decimal):
-        return round(float(v), digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def rows_of_spark(df, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duckdb(sql, tables_dir, digits=6):
-    import duckdb
-
-    con = duckdb.connect()
-    for f in os.listdir(tables_dir):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
-    rows = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
-
-
-def assert_same_rows(df, sql, tables_dir, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_duckdb(sql, tables_dir, digits)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 import pytest
-from conftest import assert_same_rows
+from table_comparison import assert_same_rows
 
 # (module, job function, statement constant); statements live beside the code they check.
 CASES = [

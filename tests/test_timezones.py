@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from table_comparison import assert_same_rows
 
 from dustline.plans import feeds, marts, readings, star
 from dustline.streaming import readings as stream_readings
