@@ -70,7 +70,7 @@ class SortedLists:
                 kept = np.flatnonzero(scores >= least)
                 kept = kept[np.lexsort((best[kept], -scores[kept]))][:k]
                 best, scores = best[kept], scores[kept]
-            if depth == size:
+            if depth == size or seen.all():
                 break
             at_depth = np.where(up, self.sorted[size - depth, used], self.sorted[depth - 1, used])
             if len(best) == k and scores[-1] > (weights * at_depth).sum():
