@@ -54,16 +54,18 @@ def _member(headers: dict[str, str], block: bytes) -> bytes:
     return pack.compress(head) + pack.compress(block) + pack.compress(b"\r\n\r\n") + pack.flush()
 
 
-def _record(page: dict, date: str) -> bytes:
-    revisit = page["refers_to"] is not None
-    headers = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:page:{page['page_id']}>",
-               "WARC-Date": date, "WARC-Target-URI": re.sub(r"[\x00-\x20]", "", page["url"] or "about:blank"),
+def _record(page: dict, date: str, refers_to: int | None = None) -> bytes:
+    """A response with the page's payload, or a revisit that names the capture which holds it."""
+    headers = {"WARC-Type": "response" if refers_to is None else "revisit",
+               "WARC-Record-ID": f"<urn:page:{page['page_id']}>", "WARC-Date": date,
+               "WARC-Target-URI": re.sub(r"[\x00-\x20]", "", page["url"] or "about:blank"),
                "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(page["digest"])).decode(),
                "Content-Type": "application/http; msgtype=response"}
-    if revisit:
-        headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{page['refers_to']}>"}
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['n_bytes']}\r\n\r\n"
-    return _member(headers, http.encode() + (b"" if revisit else page["payload"] or b""))
+    if refers_to is None:
+        return _member(headers, http.encode() + page["payload"])
+    headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+    return _member(headers, http.encode())
 
 
 class ArchiveWriter:
@@ -84,7 +86,7 @@ class ArchiveWriter:
         self.offset += len(data)
 
     def add(self, page: dict) -> None:
-        record = _record(page, self.date)
+        record = page["record"] or _record(page, self.date, page["refers_to"])
         if not self.lines:
             self.first_key = page["key"]
         self.lines.append(json.dumps([page["key"], self.offset, len(record)]))
@@ -109,8 +111,10 @@ def write_archives(pages: DataFrame, root: str, captured_at: datetime, revisit_b
     Among captures whose payloads are equal and hold at least ``revisit_bytes``, the
     one with the smallest ``page_id`` is stored and the others refer to it; rows that
     repeat that id are stored again, and rows without an id refer to it too. A null
-    html is an empty payload, a null url is written as about:blank. Archives are
-    named by their task; only those of tasks that Spark commits are listed.
+    html is an empty payload, a null url is written as about:blank. Records are
+    packed where the pages are read, so that only compressed text is shuffled.
+    Archives are named by their task; only those of tasks that Spark commits are
+    listed.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -120,10 +124,20 @@ def write_archives(pages: DataFrame, root: str, captured_at: datetime, revisit_b
                             F.octet_length(payload).cast("bigint").alias("n_bytes"), url_key(F.col("url")).alias("key"))
     repeated = captures.where(F.col("n_bytes") >= revisit_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = [_record(page, date) for start in range(0, len(batch), 100)
+                       for page in batch.slice(start, 100).to_pylist()]
+            yield batch.drop_columns(["payload"]).append_column("record", pa.array(records, pa.binary()))
+
+    kind = pages.select("page_id").schema[0].dataType.simpleString()
+    packed = captures.select("page_id", "url", "digest", "n_bytes", "key", "payload").mapInArrow(
+        pack, f"page_id {kind}, url string, digest string, n_bytes bigint, key string, record binary")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    placed = captures.join(repeated, "digest", "left").select(
+    placed = packed.join(repeated, "digest", "left").select(
         "page_id", "url", "digest", "n_bytes", "key", refers.alias("refers_to"),
-        F.when(refers.isNull(), F.col("payload")).alias("payload"))
+        F.when(refers.isNull(), F.col("record")).alias("record"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = open_store(f"{root}/archives")
