@@ -47,7 +47,11 @@ def shard_directory(docs: DataFrame, limit: int = SHARD_BYTES) -> list[tuple[int
         buckets = along.groupBy("depth", "prefix").agg(full.alias("full")).where(
             ~F.col("full") | (F.col("depth") == HASH_BITS))
         directory = along.join(buckets, ["depth", "prefix"]).groupBy("cell").agg(
-            F.min(F.struct("depth", "prefix")).alias("shard")).select("cell", "shard.*").checkpoint()
+            F.min(F.struct("depth", "prefix")).alias("shard")).select("cell", "shard.*")
+        # As a written table its size is known, so that a small one is broadcast and no text moves for the lookup.
+        path = new_run_dir(docs.sparkSession, "shard-directory")
+        directory.write.parquet(path)
+        directory = docs.sparkSession.read.parquet(path)
         levels.append((bits, directory))
         over = cells.join(directory, "cell", "left_anti").select("cell")
         if bits == HASH_BITS or over.isEmpty():
