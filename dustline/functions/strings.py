@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +44,9 @@ def slice_text(c: ColumnLike, start: int = 0, stop: int | None = None) -> Column
 
 
 def format_row(template: str, *cols: ColumnLike) -> Column:
-    """printf-style formatting of fields, e.g. '%s %s' or '%4.1f'."""
-    return F.format_string(template, *[_col(c) for c in cols])
+    """printf-style formatting of fields, e.g. '%s %s' or '%4.1f'; null if a field is null."""
+    fields = [_col(c) for c in cols]
+    return F.when(reduce(and_, [c.isNotNull() for c in fields]), F.format_string(template, *fields))
 
 
 def text_features(df: DataFrame, col: str, token: str = "#", keyword: str | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.operators.columns import quote
-from dustline.operators.joins import broadcast_if_small
 from dustline.operators.ordering import add_row_id, forward_fill_global
 
 
@@ -85,9 +84,9 @@ def recode(df: DataFrame, cols: Sequence[str], mapping: Mapping, suffix: str = "
 def category_codes(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """Zero-based codes of the distinct values in sorted order; null is -1."""
     vocab = df.select(F.col(quote(col)).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    # Codes are positions in the sorted vocabulary; the lookup is broadcast only when counted small.
+    # Codes are positions in the sorted vocabulary.
     codes = add_row_id(vocab, [F.col("_v")], "_code").withColumn("_code", F.col("_code").cast("int"))
-    out = df.join(broadcast_if_small(codes), F.col(quote(col)) == F.col("_v"), "left")
+    out = df.join(codes, F.col(quote(col)) == F.col("_v"), "left")
     return out.withColumn(name or f"{col}_code", F.coalesce(F.col("_code"), F.lit(-1))).drop("_v", "_code")
 
 
@@ -95,7 +94,8 @@ def ordered_category(df: DataFrame, col: str, levels: Sequence[str], name: str |
     """A given level order: values outside it become null with code -1; the code sorts rows by the levels."""
     arr = F.array(*[F.lit(x) for x in levels])
     code = (F.array_position(arr, F.col(quote(col))) - 1).cast("int")
-    return df.withColumn(col, F.when(code >= 0, F.col(quote(col)))).withColumn(name or f"{col}_code", code)
+    return df.withColumn(col, F.when(code >= 0, F.col(quote(col)))).withColumn(
+        name or f"{col}_code", F.coalesce(code, F.lit(-1)))
 
 
 def one_hot(df: DataFrame, col: str, levels: Sequence[str], prefix: str | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Joins: chains of equi-joins, left lookups, semi / anti joins, current-version keys and outer alignment.
 
 The algorithm is Catalyst's choice: sort-merge for two large sides, broadcast
-when adaptive execution measures one side under the threshold. ``broadcast_if_small``
-hints a broadcast only after counting that the side is under a row bound.
+when adaptive execution measures one side under the threshold.
 """
 
 from __future__ import annotations
@@ -13,12 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_chain(df: DataFrame, steps: Sequence[tuple[DataFrame, Column | str | Sequence[str]]],
                extra: Column | None = None) -> DataFrame:
     """Inner equi-joins one after another, each on a column list (USING) or a condition (ON)."""

@@ -98,11 +98,13 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order_cols: Sequence[s
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, every row equally likely.
 
-    Each row gets a seeded uniform key and the ``n`` smallest keys win
-    (``TakeOrderedAndProject``). The same seed over the same input files gives
-    the same rows; copies of a row are separate rows with their own keys.
+    A row's key is a hash of the seed, its content and, for copies of a row, a number;
+    the ``n`` smallest keys win (``TakeOrderedAndProject``). The same seed and rows
+    give the same sample, however the rows are split over files.
     """
-    return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    each = copies.withColumn("_copy", F.explode(F.expr("sequence(1L, _n)")))
+    return each.orderBy(F.xxhash64(F.lit(seed), "_copy", *df.columns), *df.columns).limit(n).select(*df.columns)
 
 
 def ntile_of_position(position: Column, count: Column, n: int) -> Column:

@@ -44,14 +44,6 @@ def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], name: str = "
     return df.unpivot(list(ids), list(values), name, value)
 
 
-def distinct_levels(df: DataFrame, column: str, cap: int = 1000) -> list:
-    """Sorted distinct values of a pivot column, collected under a cap (they become column names)."""
-    levels = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).limit(cap + 1).collect()]
-    if len(levels) > cap:
-        raise ValueError(f"more than {cap} distinct values in {column}; pass the levels explicitly")
-    return levels
-
-
 def pivot_strict(df: DataFrame, index: Sequence[str], column: str, value: str, levels: Sequence) -> DataFrame:
     """Long to wide with no aggregation: a repeated (index, column) cell fails the job."""
     cells = []
@@ -65,19 +57,17 @@ def pivot_strict(df: DataFrame, index: Sequence[str], column: str, value: str, l
     return df.groupBy(*index).agg(*cells)
 
 
-def pivot_table(df: DataFrame, index: Sequence[str], column: str, value: str, levels: Sequence | None = None,
+def pivot_table(df: DataFrame, index: Sequence[str], column: str, value: str, levels: Sequence,
                 func: Callable[[Column], Column] = F.avg, fill=None) -> DataFrame:
-    """Aggregating pivot (mean by default); levels given, or collected under a cap; optional fill for empty cells."""
-    levels = list(levels) if levels is not None else distinct_levels(df, column)
+    """Aggregating pivot (mean by default); one column for each of ``levels``; optional fill for empty cells."""
     cells = [func(F.when(F.col(column) == F.lit(lvl), F.col(value))).alias(level_name(str(lvl))) for lvl in levels]
     out = df.groupBy(*index).agg(*cells)
     return out.fillna(fill) if fill is not None else out
 
 
-def crosstab(df: DataFrame, rows: str, column: str, levels: Sequence | None = None, totals: bool = True,
+def crosstab(df: DataFrame, rows: str, column: str, levels: Sequence, totals: bool = True,
              label: str = "All") -> DataFrame:
     """Contingency counts (0 for empty cells) with optional row and column totals."""
-    levels = list(levels) if levels is not None else distinct_levels(df, column)
     cells = [F.count_if(F.col(column) == F.lit(lvl)).cast("bigint").alias(level_name(str(lvl))) for lvl in levels]
     if not totals:
         return df.groupBy(rows).agg(*cells)
@@ -86,10 +76,9 @@ def crosstab(df: DataFrame, rows: str, column: str, levels: Sequence | None = No
                        *[level_name(str(lvl)) for lvl in levels], level_name(label))
 
 
-def crosstab_values(df: DataFrame, rows: str, column: str, value: str, levels: Sequence | None = None,
+def crosstab_values(df: DataFrame, rows: str, column: str, value: str, levels: Sequence,
                     func: Callable[[Column], Column] = F.sum, totals: bool = True, label: str = "All") -> DataFrame:
     """Sum, mean or max of a value per cell (null when empty), margins from the base rows."""
-    levels = list(levels) if levels is not None else distinct_levels(df, column)
     if totals:
         return pivot_with_margins(df, rows, column, value, levels, func, label)
     return pivot_table(df, [rows], column, value, levels, func)

@@ -8,6 +8,8 @@ first (these run on bounded tables) or use :func:`dustline.operators.ordering.ad
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,8 +82,7 @@ def scale_to_max(df: DataFrame, col: str, top: float = 100.0, keys: Sequence[str
     if not keys:
         peak = df.agg(F.max(col)).scalar()
         return df.withColumn(target, F.try_divide(F.col(col), peak) * top)
-    peaks = df.groupBy(*keys).agg(F.max(col).alias("_peak"))
-    return df.join(peaks, list(keys)).withColumn(target, F.try_divide(F.col(col), F.col("_peak")) * top).drop("_peak")
+    return partition_aggregate(df, keys, col, "max", name="_peak").withColumn(target, F.try_divide(F.col(col), F.col("_peak")) * top).drop("_peak")
 
 
 def lag_difference(df: DataFrame, col: str, periods: int, order_by: Sequence[ColumnLike], keys: Sequence[str] = ()) -> DataFrame:
@@ -145,6 +146,13 @@ def _bucket_of(col: str, width: float, kind: str) -> Column:
     return F.floor(F.col(col) / width)
 
 
+def _join_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach what each (key, bucket) carries in; null keys are a group like any other."""
+    names = {c: f"_c{i}" for i, c in enumerate([*keys, "_b"])}
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(other)) for c, other in names.items()])
+    return rows.join(carried.withColumnsRenamed(names), same, "left").drop(*names.values())
+
+
 def forward_fill_bucketed(df: DataFrame, cols: Sequence[str], order_by: Sequence[ColumnLike], keys: Sequence[str],
                           bucket_col: str, width: float, kind: str = "time") -> DataFrame:
     """Forward fill per key that stays parallel when one key holds most rows.
@@ -164,7 +172,7 @@ def forward_fill_bucketed(df: DataFrame, cols: Sequence[str], order_by: Sequence
     ])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.select(*keys, "_b", *[F.last(f"_e_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in cols])
-    joined = out.join(carry, [*keys, "_b"], "left")
+    joined = _join_carried(out, carry, keys)
     for c in cols:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_f_{c}"), F.col(f"_in_{c}")))
     return joined.drop("_b", *[f"_f_{c}" for c in cols], *[f"_in_{c}" for c in cols])
@@ -185,7 +193,7 @@ def running_total_bucketed(df: DataFrame, cols: Sequence[str], order_by: Sequenc
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_in_{c}")
                                          for c in cols])
-    joined = out.join(carry, [*keys, "_b"], "left")
+    joined = _join_carried(out, carry, keys)
     for c in cols:
         joined = joined.withColumn(f"{c}_running", F.when(
             F.col(c).isNotNull(), F.coalesce(F.col(f"_s_{c}"), F.lit(0)) + F.coalesce(F.col(f"_in_{c}"), F.lit(0))))

@@ -20,6 +20,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from dustline.functions.pollution import pm25_band_sql
 from dustline.functions.timeutil import to_bangkok_wall_clock_sql
 from dustline.operators.nested import blank_to_null_sql, flatten_record, ident, loose_number_sql, strict_number_sql
+from dustline.session import new_run_dir
+from dustline.sources.sinks import stage_batch, write_partitions
 from dustline.sources.tables import read_table
 
 
@@ -283,7 +285,7 @@ def canonical_from_discovery(pcd: DataFrame, ccdc: DataFrame, dpm: DataFrame, nt
     """Map the four discovery tables to the shared 11-column reading schema; all rows kept."""
     dpm_name = "regexp_replace(station_fullname, '" + DPM_NAME_CODE.replace("\\", "\\\\") + "', '')"
     parts = [
-        _canonical(pcd, "PCD", "station_id", "name_th", "TRY_CAST(concat_ws(' ', `date`, `time`) AS TIMESTAMP_NTZ)",
+        _canonical(pcd, "PCD", "station_id", "name_th", "TRY_CAST(concat(`date`, ' ', `time`) AS TIMESTAMP_NTZ)",
                    "`long`", "lat", "pm25_value", "pm25_aqi"),
         _canonical(ccdc, "CCDC", "dustboy_id", "dustboy_name", "log_datetime", "dustboy_lon", "dustboy_lat", "pm25",
                    "pm25_th_aqi"),
@@ -314,12 +316,20 @@ def _devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "nt_devices")
 
 
+def _stored(discovered: DataFrame, owner: str) -> DataFrame:
+    """Write discovery rows by provider and ingest day; returns the written rows."""
+    spark = discovered.sparkSession
+    path = new_run_dir(spark, "discovery")
+    write_partitions(discovered.withColumn("data_owner", F.lit(owner)), path, ["data_owner", "ingest_date"])
+    return spark.read.schema(discovered.schema).parquet(path).select(*discovered.columns)
+
+
 def discover_pcd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per PCD station record; '-1' / '-999' and blank cells become null.
 
     Tables are read from ``tables_dir``.
     """
-    return discover_pcd(_snapshots(spark, tables_dir))
+    return _stored(discover_pcd(_snapshots(spark, tables_dir)), "PCD")
 
 
 def discover_ccdc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +337,7 @@ def discover_ccdc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Tables are read from ``tables_dir``.
     """
-    return discover_ccdc(_snapshots(spark, tables_dir))
+    return _stored(discover_ccdc(_snapshots(spark, tables_dir)), "CCDC")
 
 
 def discover_dpm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,19 +345,28 @@ def discover_dpm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Tables are read from ``tables_dir``.
     """
-    return discover_dpm(_snapshots(spark, tables_dir))
+    return _stored(discover_dpm(_snapshots(spark, tables_dir)), "DPM")
 
 
 def discover_nt_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per NT data element, with the matching device-list rows (or nulls).
 
-    Tables are read from ``tables_dir``.
+    Error entries are written to a folder of their own.
     """
-    return discover_nt(_snapshots(spark, tables_dir), _devices(spark, tables_dir))
+    snapshots = _snapshots(spark, tables_dir)
+    discover_nt_errors(snapshots).write.parquet(new_run_dir(spark, "nt-errors"))
+    return _stored(discover_nt(snapshots, _devices(spark, tables_dir)), "NT")
 
 
 def canonical_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical(_snapshots(spark, tables_dir), _devices(spark, tables_dir))
+    """All providers' readings in the shared schema, staged and then written by ingest day.
+
+    An empty batch is refused.
+    """
+    readings = canonical(_snapshots(spark, tables_dir), _devices(spark, tables_dir))
+    root = new_run_dir(spark, "readings")
+    write_partitions(stage_batch(readings, f"{root}/staging"), f"{root}/processed", ["ingest_date"])
+    return spark.read.schema(readings.schema).parquet(f"{root}/processed").select(*readings.columns)
 
 
 # --- DuckDB statement of canonical_readings over views named as the tables ---------------

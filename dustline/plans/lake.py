@@ -113,4 +113,4 @@ def export_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accumulation mart exported as one CSV file and read back."""
     root = new_run_dir(spark, "export")
     export_csv(marts.accumulation_24h_job(spark, tables_dir), root, ["data_owner", "datetime_utc", "station_info_id"])
-    return spark.read.option("header", True).option("multiLine", True).csv(root)
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(root)

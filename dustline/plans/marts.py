@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.functions.timeutil import BANGKOK_UTC_OFFSET_HOURS, floor_hour, ntz, trunc_hour
+from dustline.session import new_run_dir
 from dustline.sources.tables import read_table
 
 DEFAULT_NOW = datetime(2026, 11, 30, 23, 59, 59)
@@ -146,18 +147,28 @@ def mart_accumulation_24h(transaction: DataFrame, stations: DataFrame, now: date
     )
 
 
-def transaction_24h_job(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The transaction mart over the warehouse tables in ``tables_dir``."""
-    return mart_transaction_24h(
+def _replaced(mart: DataFrame, path: str) -> DataFrame:
+    """Write a mart in the place of its last version; returns the written table."""
+    mart.write.mode("overwrite").parquet(path)
+    return mart.sparkSession.read.parquet(path)
+
+
+def transaction_24h_job(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW,
+                        root: str | None = None) -> DataFrame:
+    """The transaction mart over the warehouse tables in ``tables_dir``, written under ``root`` or a new folder."""
+    mart = mart_transaction_24h(
         read_table(spark, tables_dir, "station_reads"), read_table(spark, tables_dir, "station_info"), now
     )
+    return _replaced(mart, f"{root or new_run_dir(spark, 'marts')}/mart_transaction_24h")
 
 
-def accumulation_24h_job(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The accumulation mart over the warehouse tables in ``tables_dir``."""
+def accumulation_24h_job(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW,
+                         root: str | None = None) -> DataFrame:
+    """The accumulation mart over the warehouse tables in ``tables_dir``, written under ``root`` or a new folder."""
     stations = read_table(spark, tables_dir, "station_info")
     transaction = mart_transaction_24h(read_table(spark, tables_dir, "station_reads"), stations, now)
-    return mart_accumulation_24h(transaction, stations, now)
+    return _replaced(mart_accumulation_24h(transaction, stations, now),
+                     f"{root or new_run_dir(spark, 'marts')}/mart_accumulation_24h")
 
 
 # DuckDB statement of the transaction mart for now = 2026-11-30 23:59:59, over views named as the tables.

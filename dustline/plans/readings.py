@@ -178,7 +178,7 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
     # One row per group; adaptive execution broadcasts it when it measures it small.
-    joined = values.join(fences, key)
+    joined = values.join(fences.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     return joined.groupBy(key, "q1", "median", "q3").agg(
         F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),

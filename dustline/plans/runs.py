@@ -18,6 +18,7 @@ from dustline.plans import feeds, marts, warehouse
 from dustline.session import new_run_dir
 from dustline.sources.sinks import export_csv, land_payloads, stage_batch, write_partitions
 from dustline.sources.tables import read_table
+from dustline.streaming.common import batch_path, read_batches, write_batch
 
 DEFAULT_TODAY = date(2026, 12, 1)
 
@@ -77,6 +78,8 @@ def run_warehouse_batch(
     the shared reading schema and stage it (an empty batch is refused); write the
     processed rows by ingest day; merge the station dimension into a new folder;
     append the new facts by ingest day; rebuild both marts; export them as CSV.
+    Later runs over the same ``root`` start from the dimension and facts that earlier
+    ones left there, so repeating a run adds nothing.
     Returns one row per step with the rows it wrote and where.
     """
     if hour is not None:
@@ -121,20 +124,24 @@ def run_warehouse_batch(
     steps.append(("processed", staged.count(), f"{root}/processed"))
 
     batch = warehouse.station_batch(staged, read_table(spark, tables_dir, "admin_areas"), today)
-    dim_path = f"{root}/station_info"
-    dimension = warehouse.write_new_version(
-        warehouse.scd2_merge(read_table(spark, tables_dir, "station_info"), batch, today), dim_path
-    )
+    versions = read_batches(spark, f"{root}/station_info")
+    last = -1 if versions is None else versions.agg(F.max("batch")).first()[0]
+    stations = read_table(spark, tables_dir, "station_info") if last < 0 else versions.where(F.col("batch") == last)
+    write_batch(warehouse.scd2_merge(stations, batch, today), f"{root}/station_info", last + 1)
+    dim_path = batch_path(f"{root}/station_info", last + 1)
+    dimension = spark.read.parquet(dim_path)
     steps.append(("station_info", dimension.count(), dim_path))
 
-    old_facts = read_table(spark, tables_dir, "station_reads")
-    fresh = warehouse.new_facts(old_facts, staged, dimension, today)
+    old_facts = read_table(spark, tables_dir, "station_reads").select(*warehouse.FACT_COLUMNS)
     facts_path = f"{root}/station_reads_appended"
+    earlier = read_batches(spark, facts_path)
+    known = old_facts if earlier is None else old_facts.unionByName(earlier.select(*warehouse.FACT_COLUMNS))
+    fresh = warehouse.new_facts(known, staged, dimension, today)
     warehouse.append_facts(fresh, facts_path)
     appended = spark.read.parquet(facts_path).drop("ingest_date")
     steps.append(("station_reads_appended", appended.count(), facts_path))
 
-    all_facts = old_facts.select(*warehouse.FACT_COLUMNS).unionByName(appended.select(*warehouse.FACT_COLUMNS))
+    all_facts = old_facts.unionByName(appended.select(*warehouse.FACT_COLUMNS))
     transaction, accumulation = build_marts(all_facts, dimension, now, f"{root}/marts")
     steps.append(("mart_transaction_24h", transaction.count(), f"{root}/marts/mart_transaction_24h"))
     steps.append(("mart_accumulation_24h", accumulation.count(), f"{root}/marts/mart_accumulation_24h"))

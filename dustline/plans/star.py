@@ -665,7 +665,7 @@ SCALE_TO_MAX_SQL = "SELECT event_id, value, value / (SELECT max(value) FROM even
 
 def _monthly_revenue(spark, tables_dir):
     """Monthly revenue per order priority (months with orders only)."""
-    o = _t(spark, tables_dir, "orders")
+    o = _t(spark, tables_dir, "orders").where("o_orderdate IS NOT NULL")
     return o.groupBy("o_orderpriority", F.trunc(F.to_date("o_orderdate"), "month").alias("month")).agg(
         F.sum("o_totalprice").alias("revenue"))
 
@@ -676,7 +676,7 @@ def lag_difference(spark, tables_dir):
 
 
 _DUCK_MONTHLY = ("WITH m AS (SELECT o_orderpriority, CAST(date_trunc('month', o_orderdate) AS DATE) AS month, "
-                 "sum(o_totalprice) AS revenue FROM orders GROUP BY 1, 2)")
+                 "sum(o_totalprice) AS revenue FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1, 2)")
 
 LAG_DIFFERENCE_SQL = _DUCK_MONTHLY + """
 SELECT o_orderpriority, month, revenue, lag(revenue, 12) OVER w AS revenue_lag12, revenue - lag(revenue, 12) OVER w AS revenue_diff12
@@ -737,14 +737,15 @@ SORT_ROWS_SQL = ("SELECT row_number() OVER (ORDER BY region ASC NULLS LAST, sale
 
 
 def head_tail(spark, tables_dir):
-    """First five and last five orders by date."""
-    df = _t(spark, tables_dir, "orders").select("o_orderkey", "o_orderdate")
+    """First five and last five dated orders by date."""
+    df = _t(spark, tables_dir, "orders").select("o_orderkey", "o_orderdate").where("o_orderdate IS NOT NULL")
     return O.head_tail(df, [F.col("o_orderdate"), F.col("o_orderkey")], head=5, tail=5)
 
 
 HEAD_TAIL_SQL = """
-(SELECT o_orderkey, o_orderdate FROM orders ORDER BY o_orderdate, o_orderkey LIMIT 5)
-UNION ALL (SELECT o_orderkey, o_orderdate FROM orders ORDER BY o_orderdate DESC, o_orderkey DESC LIMIT 5)
+(SELECT o_orderkey, o_orderdate FROM orders WHERE o_orderdate IS NOT NULL ORDER BY o_orderdate, o_orderkey LIMIT 5)
+UNION ALL (SELECT o_orderkey, o_orderdate FROM orders WHERE o_orderdate IS NOT NULL
+           ORDER BY o_orderdate DESC, o_orderkey DESC LIMIT 5)
 """
 
 

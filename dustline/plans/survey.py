@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dustline.functions.text import multi_hot, parse_date_text, parse_timestamp_text, recode, split_items, text_to_number
-from dustline.operators.joins import broadcast_if_small
+from dustline.session import new_run_dir
 from dustline.sources.tables import read_table
 
 # Free-form gender answers (trimmed, lower-cased) and the value each is recoded to; other non-blank text is 'Other'.
@@ -79,8 +79,8 @@ def clean(responses: DataFrame) -> DataFrame:
 
 
 def clean_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole form clean-up in one projection, over the tables in ``tables_dir``."""
-    return clean(_responses(spark, tables_dir))
+    """Clean the whole form in one projection and write it; returns the written table."""
+    return write_clean_survey(_responses(spark, tables_dir), new_run_dir(spark, "clean-survey"))
 
 
 def write_clean_survey(responses: DataFrame, path: str) -> DataFrame:
@@ -190,7 +190,7 @@ def category_codes(df: DataFrame, c: str, levels_for_flags: list[str]) -> DataFr
     distinct = df.select(F.col(c).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     # Distinct values of a categorical column: bounded by its vocabulary.
     ranked = distinct.select("_v", (F.row_number().over(Window.orderBy("_v")) - 1).cast("int").alias("_code"))
-    joined = df.join(broadcast_if_small(ranked), df[c] == ranked["_v"], "left")
+    joined = df.join(ranked, df[c] == ranked["_v"], "left")
     return joined.select(
         *df.columns, F.coalesce(F.col("_code"), F.lit(-1)).alias("code"),
         *[F.coalesce((F.col(c) == lvl).cast("int"), F.lit(0)).alias(f"is_{lvl.lower()}") for lvl in levels_for_flags],

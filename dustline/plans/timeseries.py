@@ -21,8 +21,10 @@ from dustline.operators import series as kernels
 from dustline.session import ship_package
 from dustline.sources.tables import read_table
 
-# English month abbreviations in calendar order; full names share their first three letters.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+# English month names in calendar order, and their abbreviations.
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+          "november", "december"]
+MONTH_ABBREVIATIONS = [name[:3] for name in MONTHS]
 ACF_LAGS = 20
 TRAIN_SHARE = "0.7"
 BASE_MONTH = date(2020, 1, 1)
@@ -34,8 +36,8 @@ FUTURE_MONTHS = 24
 
 def month_number(c: Column) -> Column:
     """1..12 from a three-letter or full English month name in any case; null otherwise."""
-    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(m), F.lit(i))])
-    return F.try_element_at(months, F.lower(F.substring(F.trim(c), 1, 3)))
+    months = F.create_map(*[F.lit(x) for i, m in enumerate(MONTHS, 1) for name in {m, m[:3]} for x in (name, i)])
+    return F.try_element_at(months, F.lower(F.trim(c)))
 
 
 def monthly_series(raw: DataFrame) -> DataFrame:

@@ -89,9 +89,12 @@ def _same_tracked(left: str, right: str):
 
 
 def version_id(today: date):
-    """Deterministic, UUID-shaped id of a new version: hash of key, day and tracked values."""
+    """Deterministic, UUID-shaped id of a new version: hash of key, day, tracked values and the version replaced.
+
+    The last part keeps ids apart when a station changes back to earlier values within a day.
+    """
     parts = ", ".join(["data_owner", "station_id", f"'{today.isoformat()}'"]
-                      + [f"coalesce(CAST({c} AS STRING), char(0))" for c in TRACKED])
+                      + [f"coalesce(CAST({c} AS STRING), char(0))" for c in TRACKED] + ["coalesce(_replaced, '')"])
     h = f"sha2(concat_ws('|', {parts}), 256)"
     pieces = ", ".join(f"substring({h}, {a}, {n})" for a, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)])
     return F.expr(f"concat_ws('-', {pieces})")
@@ -131,7 +134,9 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, today: date) -> DataFrame:
         F.when(F.col("_closing"), date_lit(today)).otherwise(F.col("end_date")).alias("end_date"),
         F.when(F.col("_closing"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
-    inserts = batch.select(*STATION_KEY, *TRACKED).join(keys_kept, STATION_KEY, "left_anti").select(
+    replaced = decided.where(F.col("_close")).groupBy(*STATION_KEY).agg(F.max("station_info_id").alias("_replaced"))
+    changed = batch.select(*STATION_KEY, *TRACKED).join(keys_kept, STATION_KEY, "left_anti")
+    inserts = changed.join(replaced, STATION_KEY, "left").select(
         version_id(today).alias("station_info_id"), *STATION_KEY, "station_name_th", "longitude", "latitude",
         *AREA_COLUMNS, date_lit(today).alias("start_date"), F.lit(None).cast("date").alias("end_date"),
         F.lit(True).alias("is_current"),

@@ -42,9 +42,9 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: StructType, date_form
 
 def transcode_dataset(spark: SparkSession, src: str, dst: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Read a CSV dataset in another encoding and write it as UTF-8; returns the written data."""
-    df = spark.read.option("header", True).option("encoding", encoding).option("multiLine", True).csv(src)
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(dst)
-    return spark.read.option("header", True).option("multiLine", True).csv(dst)
+    df = spark.read.option("header", True).option("encoding", encoding).option("multiLine", True).option("escape", '"').csv(src)
+    df.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(dst)
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(dst)
 
 
 def scan_json_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

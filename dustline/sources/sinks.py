@@ -97,9 +97,9 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> int:
     """
     (
         df.repartition(1).sortWithinPartitions(*order_by).write.mode("overwrite")
-        .option("header", True).option("encoding", "UTF-8").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("header", True).option("escape", '"').option("encoding", "UTF-8").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
-    back = df.sparkSession.read.option("header", True).option("multiLine", True).csv(path)
+    back = df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return back.count()

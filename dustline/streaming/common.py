@@ -19,17 +19,15 @@ from dustline.sources.tables import read_table
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of one table as they arrive in ``tables_dir``."""
-    schema = read_table(spark, tables_dir, name).schema
-    return folder_stream(spark, tables_dir, schema, max_files_per_trigger, f"{name}.parquet")
+    """A stream over one table, a single Parquet file or a folder of part files, as its files arrive."""
+    # A pattern that matches the table alone: Spark takes no plain path of a single file for a stream.
+    path = f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+    return folder_stream(spark, path, read_table(spark, tables_dir, name).schema, max_files_per_trigger)
 
 
-def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
-                  glob: str | None = None) -> DataFrame:
+def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over Parquet files landing in ``path`` (oldest first), with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
