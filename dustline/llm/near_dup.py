@@ -3,9 +3,10 @@
 Documents with equal shingle sets are one node from the start. Nodes that share a
 band of their signatures meet in a bucket. A first round links each bucket's nodes
 to the bucket's smallest one, which joins most of a group at the cost of one test
-a node. A second round finds what links remain: within nodes that any chain of
-buckets connects, those outside the largest group so far are tested against all
-others, in blocks of bounded size. No pairs are written, only links that hold.
+a node. A second round finds what links remain: only buckets that still hold nodes
+of different groups, their smallest one aside, are open; within nodes that a chain
+of open buckets connects, those outside the largest group so far are tested against
+all others, in blocks of bounded size. No pairs are written, only links that hold.
 """
 
 from __future__ import annotations
@@ -148,6 +149,20 @@ def _linked(sides: DataFrame, sets: DataFrame) -> DataFrame:
     return blocks.groupBy("area", "ask_part", "other_part").applyInArrow(test, "a bigint, b bigint")
 
 
+def _open_buckets(met: DataFrame, joined: DataFrame) -> DataFrame:
+    """Edges (a, b) that tie together the nodes of each bucket whose untested pairs may still hold a link.
+
+    All nodes of a bucket were tested against its smallest one, which ``met`` leaves
+    out. What remains to test are pairs of the others that are not in one group yet,
+    so a bucket of two nodes, or of one group, is closed.
+    """
+    known = met.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("joined", "doc_id").alias("known"))
+    still_open = known.groupBy("band").agg(F.min("doc_id").alias("a"), F.min("known").alias("least"),
+                                           F.max("known").alias("most")).where("least < most").select("band", "a")
+    return known.join(still_open, "band").select("a", F.col("doc_id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Every document's group: (doc_id, n_shingles, component_id, kept).
 
@@ -163,7 +178,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                          F.first("band_keys").alias("band_keys")).checkpoint()
     members = nodes.select("doc_id", F.explode("band_keys").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("last > hub")
-    stars = members.join(buckets.drop("last"), "band").where("doc_id > hub").select("hub", "doc_id").distinct().checkpoint()
+    met = members.join(buckets.drop("last"), "band").where("doc_id > hub").select("band", "hub", "doc_id").checkpoint()
+    stars = met.select("hub", "doc_id").distinct().checkpoint()
     wanted = stars.select("doc_id").union(stars.select("hub")).distinct()
     sets = _shingle_sets(docs, wanted).checkpoint()
 
@@ -172,8 +188,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         stars.select(F.col("hub").alias("area"), "doc_id").withColumn("asks", F.lit(False)))
     first_links = _linked(sides.withColumn("known", F.col("doc_id")), sets).checkpoint()
 
-    areas = connected_components(stars.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
-    joined = connected_components(first_links).withColumnRenamed("component", "joined")
+    joined = connected_components(first_links).withColumnRenamed("component", "joined").checkpoint()
+    areas = connected_components(_open_buckets(met, joined))
     placed = areas.join(joined, "id", "left").select(
         F.col("component").alias("area"), F.col("id").alias("doc_id"), F.coalesce("joined", "id").alias("known")).checkpoint()
     largest = placed.groupBy("area", "known").agg(F.count("*").alias("n")).groupBy("area").agg(
