@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         apart.withColumn("asks", F.lit(False))).drop("largest")
     last_links = _linked(sides, sets)
 
-    groups = connected_components(first_links.unionByName(last_links)).withColumnRenamed("id", "doc_id")
+    first_groups = joined.select(F.col("id").alias("a"), F.col("joined").alias("b"))
+    groups = connected_components(first_groups.unionByName(last_links)).withColumnRenamed("id", "doc_id")
     moved = nodes.join(groups, "doc_id", "left").select(
         "set_key", "copies", "doc_id", F.coalesce("component", "doc_id").alias("component")).where(
         "copies > 1 OR component != doc_id").select("set_key", "component")
