@@ -1273,8 +1273,8 @@ MAP_ROWS_SQL = ("SELECT l_orderkey, l_linenumber, l_extendedprice, l_discount, l
 
 
 def reduce_groups(spark, tables_dir):
-    """Interquartile range of order value per status by a grouped user reducer."""
-    return U.reduce_groups(_t(spark, tables_dir, "orders"), ["o_orderstatus"], ["o_totalprice"], _iqr)
+    """Interquartile range of order value per customer by a grouped user reducer (many groups, each small)."""
+    return U.reduce_groups(_t(spark, tables_dir, "orders"), ["o_custkey"], ["o_totalprice"], _iqr)
 
 
 def apply_groups(spark, tables_dir):

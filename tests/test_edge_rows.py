@@ -11,7 +11,7 @@ from dustline.functions.strings import format_row
 from dustline.operators import series, windows
 from dustline.operators.cleaning import ordered_category
 from dustline.operators.ordering import sample_rows
-from dustline.plans import readings, runs, timeseries, warehouse
+from dustline.plans import readings, runs, star, timeseries, warehouse
 from dustline.sources.files import scan_csv
 from dustline.sources.sinks import export_csv
 from dustline.streaming.common import run_available_now, table_stream
@@ -87,3 +87,12 @@ def test_stream_reads_a_table_in_several_files(spark, small_dir, tmp_path):
         run_available_now(table_stream(spark, folder, "device_telemetry").writeStream.format("parquet").option(
             "path", str(tmp_path / name)).option("checkpointLocation", str(tmp_path / f"{name}-state")))
         assert spark.read.parquet(str(tmp_path / name)).count() == table.count()
+
+
+def test_grouped_reducer_equals_native_quantiles(spark, small_dir):
+    got = star.reduce_groups(spark, small_dir)
+    want = spark.read.parquet(f"{small_dir}/orders.parquet").groupBy("o_custkey").agg(
+        F.expr("percentile(o_totalprice, 0.75) - percentile(o_totalprice, 0.25)").alias("want"))
+    both = got.join(want, "o_custkey", "full")
+    assert both.count() > 10
+    assert both.where("o_totalprice_reduced IS NULL OR want IS NULL OR abs(o_totalprice_reduced - want) > 1e-6").isEmpty()
