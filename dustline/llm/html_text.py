@@ -45,14 +45,30 @@ BOILERPLATE_NAMES = {
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
     "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "topbar", "widget"}
+#: Of these, the ones whose elements often hold long texts, and those for texts by readers.
+WORDY_NAMES = {"consent", "contentinfo", "cookie", "cookies", "footer", "gdpr"}
+READER_NAMES = {"comment", "comments", "disqus", "replies"}
 #: A name such as "has-sidebar" or "no-ads" tells of a layout, not of the element itself.
 LAYOUT_WORDS = {"has", "with", "no", "without"}
+#: What follows these words, as in "category-cookies" or "tag-search", is the topic of the text.
+TOPIC_WORDS = {"category", "tag"}
 #: Elements that an opening tag of the same group ends, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "tbody", "thead", "div", "section", "article", "main", "body", "nav"}
 
 
+@dataclass(eq=False)
+class Mark:
+    """A sign of boilerplate on an element, with what speaks for and against it."""
+
+    wordy: bool = False
+    readers: bool = False
+    article: bool = False
+    inside: int = 0
+    void: bool = False
+
+
 @dataclass
 class Element:
     """An open element: its place in the tree and the signs that it passes on to the text inside."""
@@ -60,7 +76,7 @@ class Element:
     tag: str
     path: tuple[int, ...] = ()
     article: bool = False
-    boilerplate: bool = False
+    marks: tuple[Mark, ...] = ()
     link: bool = False
 
 
@@ -75,19 +91,32 @@ class Block:
     text: str = ""
 
 
-def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
-    article, boilerplate = parent.article or tag in ARTICLE, parent.boilerplate or tag in BOILERPLATE
-    if tag == "header" and not parent.article:
-        boilerplate = True
-    if attributes and not boilerplate and tag not in ("html", "body"):
+def _mark(tag: str, attributes: str, in_article: bool) -> Mark | None:
+    """The sign of boilerplate that an element bears itself, if any."""
+    found = set()
+    if attributes and tag not in ("html", "body"):
         for quoted in NAMES.findall(attributes):
             for name in "".join(quoted).split():
                 words = [w.lower() for w in NAME_WORD.findall(name)]
-                if BOILERPLATE_NAMES.intersection(words) and not LAYOUT_WORDS.intersection(words):
-                    boilerplate = True
-        boilerplate = boilerplate or bool(HIDDEN.search(attributes))
+                words = words[: next((i for i, w in enumerate(words) if w in TOPIC_WORDS), len(words))]
+                if not LAYOUT_WORDS.intersection(words):
+                    found |= BOILERPLATE_NAMES.intersection(words)
+    hidden = bool(attributes) and tag not in ("html", "body") and bool(HIDDEN.search(attributes))
+    part = tag in BOILERPLATE or tag == "header" and not in_article
+    if not (found or hidden or part):
+        return None
+    wordy = hidden or part and tag not in ("form", "fieldset") or bool(found & WORDY_NAMES)
+    return Mark(wordy, bool(found & READER_NAMES))
+
+
+def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
+    own = _mark(tag, attributes, parent.article)
+    marks = (*parent.marks, own) if own else parent.marks
+    if tag in ARTICLE:
+        for mark in marks:
+            mark.article = True
     path = parent.path if tag in INLINE else (*parent.path, number)
-    return Element(tag, path, article, boilerplate, parent.link or tag == "a")
+    return Element(tag, path, parent.article or tag in ARTICLE, marks, parent.link or tag == "a")
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -142,13 +171,53 @@ def text_blocks(page: str) -> list[Block]:
     return [one for one in blocks if one.text]
 
 
+def void_wrong_marks(blocks: list[Block]) -> None:
+    """Take back the marks of elements that hold the page's article or most of its text.
+
+    Links don't count as text. A mark is wrong if its element holds over three times
+    as much text as the page has outside all marks. Comments and other parts that may
+    be longer than the article, and any part of a page that has an article without a
+    mark, must hold nearly all of the text.
+    """
+    free = [max(0, len(b.text) - b.linked) for b in blocks]
+    standing = [len(b.where.marks) for b in blocks]
+    under: dict[Mark, list[int]] = {}
+    for i, block in enumerate(blocks):
+        for mark in block.where.marks:
+            mark.inside += free[i]
+            under.setdefault(mark, []).append(i)
+    outside = sum(n for n, marks in zip(free, standing) if not marks)
+    article = any(b.where.article and not marks for b, marks in zip(blocks, standing))
+
+    def doubtful(mark: Mark) -> bool:
+        return not mark.readers and (mark.article or not mark.wordy)
+
+    for mark in sorted(under, key=lambda m: (not doubtful(m), -m.inside)):
+        if mark.inside > (3 * outside if doubtful(mark) and not article else 30 * outside + 200):
+            mark.void = True
+            for i in under[mark]:
+                standing[i] -= 1
+                if not standing[i]:
+                    outside += free[i]
+                    article = article or blocks[i].where.article
+
+
 def content_score(block: Block) -> float:
-    """Log odds that a block, taken alone, is content: the difference of its two label costs."""
+    """Log odds that a block, taken alone, is content: the difference of its two label costs.
+
+    Menus, adverts and notices are short, so a long text can outweigh their marks;
+    comments and legal notices can be long, so there it can't.
+    """
     length = len(block.text)
     score = min(length / 100, 2.0) - 0.5 - 4.0 * min(1.0, block.linked / length)
     score += 1.0 if block.heading else 0.0
     score += 5.0 if block.where.article else 0.0
-    return score - 14.0 if block.where.boilerplate else score
+    marks = [mark for mark in block.where.marks if not mark.void]
+    if marks:
+        score -= 10.0
+        if not any(mark.wordy or mark.readers for mark in marks):
+            score += max(0.0, (length - block.linked) / 100 - 2.0)
+    return score
 
 
 def _smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
@@ -209,6 +278,7 @@ def cheapest_labels(scores: list[float], edges: list[tuple[int, int, float]]) ->
 def main_text(page: str | None) -> str:
     """The page's content blocks joined by line breaks; empty for a null page or one without content."""
     blocks = text_blocks(page or "")
+    void_wrong_marks(blocks)
     labels = cheapest_labels([content_score(b) for b in blocks], _smoothness(blocks))
     return "\n".join(b.text for b, content in zip(blocks, labels) if content)
 
