@@ -28,10 +28,18 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements whose content is not text of the page.
-OPAQUE = {"script", "style", "head", "title", "template", "noscript", "iframe", "svg", "math", "object", "textarea",
-          "select", "canvas", "video", "audio"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements whose content is not text of the page. Without an end tag, RAW ones reach to the end of the page.
+RAW = {"script", "style", "title", "iframe", "textarea"}
+DRAWN = {"svg", "math"}
+OPAQUE = RAW | DRAWN | {"template", "noscript", "object", "select", "canvas", "video", "audio"}
+#: Elements without content; a head has no text but that of its opaque elements, and its end tag may be left out.
+VOID = {"area", "base", "br", "col", "embed", "head", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: A slash that ends a tag, and does not belong to a value without quotes.
+SELF_CLOSED = re.compile(r"""(?<!=)(?:^|["'\s]|(?:^|["'\s])[^\s"'=]+)/$""")
+#: Page elements end a drawing that was left open, unless they stand in a part of it made for them.
+DRAWING_ENDS = re.compile(
+    r"<(?:(/(?:svg|math)\b[^>]*>)|(foreignobject|annotation-xml)\b|(?:/?(?:body|article|main|section|div|table)"
+    r"|p|h[1-6]|ul|ol|dl|li|blockquote|pre|span|img|br|hr)\b)", re.IGNORECASE)
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -119,6 +127,18 @@ def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
     return Element(tag, path, parent.article or tag in ARTICLE, marks, parent.link or tag == "a")
 
 
+def _end_of_opaque(page: str, tag: str, attributes: str, at: int) -> int:
+    """Where the page goes on after an opaque element whose start tag ends at ``at``."""
+    if tag in DRAWN:
+        if SELF_CLOSED.search(attributes):
+            return at
+        first = DRAWING_ENDS.search(page, at)
+        if first and not first[1] and not first[2]:
+            return first.start()
+    end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
+    return end.end() if end else len(page) if tag in RAW else at
+
+
 def text_blocks(page: str) -> list[Block]:
     """Blocks of a page in order, with character references decoded and white space joined; empty ones are left out."""
     stack, blocks, at, number = [Element("")], [], 0, 0
@@ -150,10 +170,7 @@ def text_blocks(page: str) -> list[Block]:
                     del stack[depth:]
                     break
         elif tag in OPAQUE:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
-            if end is None and tag == "head":
-                end = re.compile(r"(?=<body\b)", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            at = _end_of_opaque(page, tag, match[3], at)
         elif tag not in VOID:
             closes = {"p"} | CLOSES.get(tag, set()) if tag not in INLINE else set()
             for depth in range(len(stack) - 1, 0, -1) if closes else ():
