@@ -73,7 +73,7 @@ class SortedLists:
             if depth == size or seen.all():
                 break
             at_depth = np.where(up, self.sorted[size - depth, used], self.sorted[depth - 1, used])
-            if len(best) == k and scores[-1] > (weights * at_depth).sum():
+            if len(best) == k and scores.min(initial=np.inf) > (weights * at_depth).sum():
                 break
             start, depth = depth, min(size, depth * 4)
         ranked = np.lexsort((best, -scores))

@@ -53,6 +53,13 @@ def test_threshold_search_stops_early():
     assert ids.tolist() == [999, 998, 997, 996, 995] and sum(read) < 1000
 
 
+def test_search_goes_on_after_meeting_exactly_k_vectors():
+    # The first eight of both lists are nine vectors; two of them score less than those not met yet.
+    vectors = np.array([[20, -100], [-100, 20], *[[9, 9]] * 4, *[[10, 10]] * 6, [30, 30]], dtype=float)
+    ids, scores = topk_search.SortedLists(np.arange(13), vectors).search(np.array([1.0, 1.0]), own_id=-1, k=9)
+    assert ids.tolist() == [12, 6, 7, 8, 9, 10, 11, 2, 3] and scores.tolist() == [60, *[20] * 6, 18, 18]
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 90)) for i in range(2000)] + [(5000, "y" * 9000), (None, None), (7, "z")] + [(8, "copy" * 20)] * 200
     docs = spark.createDataFrame([(*r, "old") for r in rows], DOCS)
