@@ -211,6 +211,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Documents with one of each group of near-duplicates, that with the smallest id; all columns stay."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Documents with one row of each group of near-duplicates, that with the smallest id; all columns stay.
+
+    Id and text together make a row, so each text of a repeated id is judged by
+    itself, and a row without an id is kept only if its group has none with one. Of
+    rows with equal id and text, one stays.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    rows = docs.groupBy(row.alias("row")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).checkpoint()
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id").distinct()
+    firsts = groups.join(rows, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first")).select("first.row")
+    dropped = rows.select("row").join(firsts, "row", "left_anti").checkpoint()
+    kept = docs.join(dropped, row == dropped["row"], "left_anti")
+    repeated = rows.where("n > 1").select("row")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, row == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, row == repeated["row"], "left_anti").unionByName(again)

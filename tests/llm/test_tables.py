@@ -152,6 +152,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in near_dup.drop_near_duplicates(docs).collect()} == {i for i in sets if group[i] == i}
 
 
+def test_near_duplicates_of_repeated_and_missing_ids(spark):
+    copied, own, other = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    rows = [(1, copied, "x"), (2, copied, "x"), (2, own, "x"), (3, other, "x"), (3, other, "y"), (None, copied, "x"),
+            (None, "lone words", "x"), (None, "lone words", "x"), (4, None, "x"), (5, None, "x")]
+    got = near_dup.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in got) == sorted(
+        (str(i), str(t)) for i, t in [(1, copied), (2, own), (3, other), (None, "lone words"), (4, None), (5, None)])
+
+
 def test_quality_on_held_out_labels(spark, mid_dir):
     docs, labels = read_table(spark, mid_dir, "documents"), read_table(spark, mid_dir, "labels")
     known = labels.where("doc_id % 2 = 0")
