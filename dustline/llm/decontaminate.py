@@ -170,6 +170,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents without the contaminated ones, in one scan and without a shuffle; the columns stay as they are."""
-    return find_benchmark_passages(docs, benchmark).where(f"NOT ({CONTAMINATED})").select(
-        *[F.col(f"`{name}`") for name in docs.columns])
+    """Documents without the contaminated ones, without a shuffle; the columns stay as they are.
+
+    Meanwhile all columns but the text have other names, so none can clash with the scan's.
+    """
+    names = ["text" if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)]
+    return find_benchmark_passages(docs.toDF(*names), benchmark).where(f"NOT ({CONTAMINATED})").select(
+        *[F.col(own).alias(name) for own, name in zip(names, docs.columns)])
