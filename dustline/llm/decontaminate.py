@@ -2,8 +2,9 @@
 
 Every window of 13 consecutive words of a benchmark item goes into a broadcast hash
 set; documents are scanned window by window against it, and each hit is verified
-word by word. The set is broadcast in slices of bounded size, one scan for each, so
-a benchmark of any size fits.
+word by word. The set is broadcast in slices of bounded size, one scan for each. A
+scan's rows are written before the next slice is broadcast, so memory holds one
+slice at a time and a benchmark of any size fits.
 """
 
 from __future__ import annotations
@@ -92,15 +93,15 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The benchmark's items in parts of about ``slice_bytes``; the driver holds one part at a time."""
+def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[tuple[list[tuple[str | None, bytes]], bool]]:
+    """The benchmark's items in parts of about ``slice_bytes``, and whether a part is the last; the driver holds one."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"),
                              ).where("length(text) > 0")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // slice_bytes + 1
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) if parts > 1 else items
-        yield [(r["item"], bytes(r["text"])) for r in own.collect()]
+        yield [(r["item"], bytes(r["text"])) for r in own.collect()], part == parts - 1
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -121,9 +122,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         "n_words": F.lit(0).cast("bigint"),
         "hit_spans": F.array().cast("array<struct<start: bigint, end: bigint>>"),
         "hit_items": F.array().cast("array<string>")})
-    slices = [spark.sparkContext.broadcast(WindowSet(items, window)) for items in _slices(benchmark, slice_bytes)]
-    for number, windows in enumerate(slices):
-        found = found.mapInArrow(_scan(windows, keep_text or number < len(slices) - 1), _nullable(found.schema))
+    for items, last in _slices(benchmark, slice_bytes):
+        windows = spark.sparkContext.broadcast(WindowSet(items, window))
+        found = found.mapInArrow(_scan(windows, keep_text or not last), _nullable(found.schema))
+        if not last:
+            found = found.checkpoint()
+            windows.unpersist()
     return found
 
 
