@@ -79,5 +79,4 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of good quality, from its text and its site, and whether it is kept."""
-    return quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-                                 ).drop("row_hash")
+    return quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

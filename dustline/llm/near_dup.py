@@ -6,7 +6,8 @@ to the bucket's smallest one, which joins most of a group at the cost of one tes
 a node. A second round finds what links remain: only buckets that still hold nodes
 of different groups, their smallest one aside, are open; within nodes that a chain
 of open buckets connects, those outside the largest group so far are tested against
-all others, in blocks of bounded size. No pairs are written, only links that hold.
+the others that they share a bucket with, in blocks of bounded size. No pairs are
+written, only links that hold.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.components import connected_components
@@ -35,6 +36,8 @@ BATCH = 45
 MISS = 1e-8
 #: Bytes of shingle sets and signatures on either side of a block.
 BLOCK_BYTES = 16_000_000
+#: Keys that the rows of one area are dealt over, so that no task has to take a large area whole.
+SALTS = 32
 
 
 @lru_cache(maxsize=8)
@@ -100,16 +103,22 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
 
 def links_in_block(ids: list[int], groups: list[int], asks: list[bool], sets: list[np.ndarray],
                    similar: int = SIMILAR) -> list[tuple[int, int]]:
-    """Links between rows that ask and the others, leaving out those inside what is already one group."""
+    """Links between rows that ask and others in a common bucket, leaving out those inside what is already one group."""
     hasher, needed = MinHasher(BANDS, ROWS), least_matches(similar, MISS)
     signatures = np.stack([hasher.signature(s) for s in sets])
+    buckets = hasher.band_keys(signatures)
     sizes = np.array([len(s) for s in sets])
     group = np.unique(np.array(groups), return_inverse=True)[1]
     asking = np.array(asks)
     others, links = np.flatnonzero(~asking), []
+    order = np.argsort(buckets[others], axis=None, kind="stable")
+    keys, members = buckets[others].ravel()[order], others[order // BANDS]
     for row in np.flatnonzero(asking).tolist():
-        left = others[(group[others] != group[row])
-                      & (100 * np.minimum(sizes[others], sizes[row]) >= similar * np.maximum(sizes[others], sizes[row]))]
+        met = np.zeros(len(ids), dtype=bool)
+        for first, last in zip(np.searchsorted(keys, buckets[row]), np.searchsorted(keys, buckets[row], side="right")):
+            met[members[first:last]] = True
+        left = np.flatnonzero(met & (group != group[row]))
+        left = left[100 * np.minimum(sizes[left], sizes[row]) >= similar * np.maximum(sizes[left], sizes[row])]
         matches = np.zeros(len(left), dtype=np.int64)
         for n, least in needed.items():
             matches += (signatures[left, n - BATCH : n] == signatures[row, n - BATCH : n]).sum(axis=1)
@@ -123,23 +132,29 @@ def links_in_block(ids: list[int], groups: list[int], asks: list[bool], sets: li
     return links
 
 
+def _parts(bytes_: str) -> Column:
+    return F.ceil(F.greatest(F.expr(bytes_), F.lit(1)) / BLOCK_BYTES)
+
+
+def _with_areas(rows: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of their area, for tables that have one row for each area."""
+    salted = areas.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.expr(f"INT(pmod(xxhash64(doc_id), {SALTS}))")).join(
+        salted, ["area", "salt"], how).drop("salt")
+
+
 def _linked(sides: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) found by testing the asking rows of each area against its other rows.
 
-    ``sides`` is (area, doc_id, known, asks): ``known`` numbers the group that a
-    document is already in. Both sides of an area are dealt into parts by their
-    bytes, and each pair of parts is one block, so no task holds a whole area.
+    ``sides`` is (area, doc_id, known, asks, ask_parts, other_parts): ``known`` numbers
+    the group that a document is already in. Both sides of an area are dealt into
+    parts, and each pair of parts is one block, so no task holds a whole area. Sets
+    join last, when a row knows its blocks.
     """
-    weighed = sides.join(sets, "doc_id").withColumn("bytes", F.octet_length("shingles") + 4 * BANDS * ROWS)
-    totals = sides.join(sets.select("doc_id", (F.octet_length("shingles") + 4 * BANDS * ROWS).alias("bytes")), "doc_id")
-    totals = totals.groupBy("area").agg(*[
-        F.ceil(F.sum(F.when(F.col("asks") == side, F.col("bytes")).otherwise(0)) / BLOCK_BYTES).alias(name)
-        for side, name in ((True, "ask_parts"), (False, "other_parts"))]).where("ask_parts > 0 AND other_parts > 0")
-    own = "pmod(xxhash64(doc_id), IF(asks, ask_parts, other_parts))"
-    blocks = weighed.drop("bytes").join(totals, "area").withColumn("own", F.expr(own)).withColumn(
+    blocks = sides.withColumn("own", F.expr("pmod(xxhash64(doc_id), IF(asks, ask_parts, other_parts))")).withColumn(
         "across", F.explode(F.expr("sequence(0L, IF(asks, other_parts, ask_parts) - 1)"))).select(
         "area", F.expr("IF(asks, own, across)").alias("ask_part"), F.expr("IF(asks, across, own)").alias("other_part"),
-        "doc_id", "known", "asks", "shingles")
+        "doc_id", "known", "asks").join(sets.select("doc_id", "shingles"), "doc_id")
 
     def test(block: pa.Table) -> pa.Table:
         links = links_in_block(*(block.column(c).to_pylist() for c in ("doc_id", "known", "asks")),
@@ -181,20 +196,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = members.join(buckets.drop("last"), "band").where("doc_id > hub").select("band", "hub", "doc_id").checkpoint()
     stars = met.select("hub", "doc_id").distinct().checkpoint()
     wanted = stars.select("doc_id").union(stars.select("hub")).distinct()
-    sets = _shingle_sets(docs, wanted).checkpoint()
-
-    hubs = stars.select(F.col("hub").alias("area"), F.col("hub").alias("doc_id")).distinct()
-    sides = hubs.withColumn("asks", F.lit(True)).unionByName(
-        stars.select(F.col("hub").alias("area"), "doc_id").withColumn("asks", F.lit(False)))
-    first_links = _linked(sides.withColumn("known", F.col("doc_id")), sets).checkpoint()
+    sets = _shingle_sets(docs, wanted).withColumn(
+        "bytes", F.octet_length("shingles") + 4 * BANDS * ROWS).checkpoint()
+    sizes = sets.select("doc_id", "bytes")
+
+    around = stars.withColumnRenamed("hub", "area")
+    large = around.join(sizes, "doc_id").groupBy("area").agg(_parts("sum(bytes)").alias("other_parts")).where("other_parts > 1")
+    others = _with_areas(around, large, "left").withColumn("asks", F.lit(False))
+    hubs = around.select("area").distinct().join(large, "area", "left").withColumn(
+        "doc_id", F.col("area")).withColumn("asks", F.lit(True))
+    first_links = _linked(others.unionByName(hubs).select(
+        "area", "doc_id", F.col("doc_id").alias("known"), "asks", F.lit(1).cast("bigint").alias("ask_parts"),
+        F.coalesce("other_parts", F.lit(1).cast("bigint")).alias("other_parts")), sets).checkpoint()
 
     joined = connected_components(first_links).withColumnRenamed("component", "joined").checkpoint()
     areas = connected_components(_open_buckets(met, joined))
     placed = areas.join(joined, "id", "left").select(
         F.col("component").alias("area"), F.col("id").alias("doc_id"), F.coalesce("joined", "id").alias("known")).checkpoint()
-    largest = placed.groupBy("area", "known").agg(F.count("*").alias("n")).groupBy("area").agg(
-        F.max_by("known", F.struct("n", "known")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    apart = placed.join(largest.drop("groups"), "area")
+    groups = placed.join(sizes, "doc_id").groupBy("area", "known").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    open_areas = groups.groupBy("area").agg(
+        F.max_by(F.struct("known", "bytes"), F.struct("n", "known")).alias("largest"), F.sum("bytes").alias("bytes"),
+        F.count("*").alias("groups")).where("groups > 1").select(
+        "area", F.col("largest.known").alias("largest"), _parts("bytes - largest.bytes").alias("ask_parts"),
+        _parts("bytes").alias("other_parts"))
+    apart = _with_areas(placed, open_areas)
     sides = apart.where("known != largest").withColumn("asks", F.lit(True)).unionByName(
         apart.withColumn("asks", F.lit(False))).drop("largest")
     last_links = _linked(sides, sets)

@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustline.session import new_run_dir
+
 #: Labelled documents that the text model is fitted on, at most; the rest of the work covers all documents.
 FIT_ROWS = 20_000
 #: Posterior probability of good quality from which a document is kept.
@@ -26,10 +28,12 @@ KEEP_FROM = 0.5
 STRENGTH = (10.0, 10_000.0)
 
 SITE_LEVELS = ("source", "lang")
+#: Up to so many sites, a few dozen bytes each, their priors are sent to every task.
+BROADCAST_SITES = 100_000
 
 
-def text_features(text: Column) -> dict[str, Column]:
-    """Statistics of a text, each a share or a logarithm; 0 for a text without words."""
+def text_statistics(text: Column) -> Column:
+    """A struct of the text's statistics, each a share or a logarithm; null for a text without words."""
     words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
     chars, n = F.length(text), F.size(words)
 
@@ -46,7 +50,7 @@ def text_features(text: Column) -> dict[str, Column]:
         "word_count": F.log(n.cast("double")),
         "word_length": F.log(chars / n),
     }
-    return {name: F.when(n > 0, value).otherwise(0.0).alias(name) for name, value in found.items()}
+    return F.when(n > 0, F.struct(*[value.alias(name) for name, value in found.items()]))
 
 
 def _expanded(x: np.ndarray) -> np.ndarray:
@@ -71,33 +75,43 @@ def fit_text_model(features: np.ndarray, good: np.ndarray, ridge: float = 0.1, s
     return weights
 
 
-def text_evidence(docs: DataFrame, labels: DataFrame, sites: Sequence[str] = SITE_LEVELS,
-                  fit_rows: int = FIT_ROWS) -> DataFrame:
-    """Each document's own evidence: (doc_id, row_hash, sites, has_words, evidence), as log odds of good quality.
+def _labelled_sample(measured: DataFrame, labels: DataFrame, fit_rows: int) -> np.ndarray:
+    """Statistics and label of the ``fit_rows`` labelled documents whose ids have the smallest hashes.
+
+    Hashes are uniform, so a threshold leaves slightly more rows than are wanted, over
+    all tasks together; only those are sorted and sent to the driver.
+    """
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
+    size = measured.select("doc_id").join(known, "doc_id").count()
+    place = F.xxhash64("doc_id")
+    share = (fit_rows + 10 * fit_rows**0.5) / max(size, 1)
+    if share < 1:
+        low = place < int(-(2**63) + share * 2**64)
+        measured, known = measured.where(low), known.where(low)
+    features = [f"coalesce(measured.`{name}`, 0D)" for name in measured.schema["measured"].dataType.names]
+    return measured.join(known, "doc_id").orderBy(place, F.xxhash64("measured")).limit(fit_rows).selectExpr(
+        *features, "double(good)").toPandas().to_numpy()
+
+
+def fitted_evidence(measured: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Column:
+    """Log odds of good quality as an expression over the column ``measured``, which holds ``text_statistics``.
 
     The model is fitted on labelled documents, at most ``fit_rows`` of them, chosen
     by a hash of their id; labels of 0 or 1 count, null ones don't. With labels of
-    one kind only, or none, no text bears evidence and all log odds are 0.
-    ``row_hash`` stands for id and text together, and so also for rows without an id.
+    one kind only, or none, no text bears evidence and all log odds are 0, as they
+    always are for a text without words.
     """
-    features = text_features(F.col("text"))
-    measured = docs.select("doc_id", *sites, F.xxhash64("doc_id", "text").alias("row_hash"),
-                           (F.length(F.trim("text")) > 0).alias("has_words"), *features.values()).checkpoint()
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    sample = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "row_hash").select(
-        *features, F.col("good").cast("double")).limit(fit_rows).toPandas().to_numpy()
+    names = measured.schema["measured"].dataType.names
+    sample = _labelled_sample(measured, labels, fit_rows)
     x, good = sample[:, :-1], sample[:, -1]
     if len(set(good.tolist())) < 2:
-        score = F.lit(0.0)
-    else:
-        mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
-        weights = iter(fit_text_model((x - mean) / spread, good).tolist())
-        z = [(F.col(name) - float(m)) / float(s) for name, m, s in zip(features, mean, spread)]
-        score = reduce(add, [F.lit(next(weights)), *[a * next(weights) for a in z],
-                             *[a * b * next(weights) for i, a in enumerate(z) for b in z[i:]]])
-    evidence = F.when(F.col("has_words"), F.greatest(F.lit(-20.0), F.least(F.lit(20.0), score))).otherwise(0.0)
-    return measured.select("doc_id", "row_hash", *sites, F.coalesce("has_words", F.lit(False)).alias("has_words"),
-                           evidence.alias("evidence"))
+        return F.lit(0.0)
+    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    weights = iter(fit_text_model((x - mean) / spread, good).tolist())
+    z = [(F.col("measured")[name] - float(m)) / float(s) for name, m, s in zip(names, mean, spread)]
+    score = reduce(add, [F.lit(next(weights)), *[a * next(weights) for a in z],
+                         *[a * b * next(weights) for i, a in enumerate(z) for b in z[i:]]])
+    return F.when(F.isnotnull("measured"), F.greatest(F.lit(-20.0), F.least(F.lit(20.0), score))).otherwise(0.0)
 
 
 def site_priors(scored: DataFrame, sites: Sequence[str] = SITE_LEVELS) -> DataFrame:
@@ -140,29 +154,53 @@ def _strength(means: DataFrame) -> float:
     return float(np.clip(within / spread, *STRENGTH)) if spread > 0 else STRENGTH[1]
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sites: Sequence[str] = SITE_LEVELS) -> DataFrame:
-    """Every document's posterior: (doc_id, row_hash, evidence, site_prior, posterior, kept).
+def _with_posterior(scored: DataFrame, rows: DataFrame, sites: Sequence[str]) -> DataFrame:
+    """``rows`` with site_prior, posterior and kept; the priors come from ``scored``, which has the same documents.
 
-    The evidence is corrected for the share of good documents overall, which the
-    site's prior replaces. A document without words (null, empty or white space) has
-    only its site's prior. Repeated rows are judged alike. Other columns are not read.
+    Both have (sites, evidence, has_words). Priors of few sites are broadcast, so
+    that the rows stay where they are.
     """
-    scored = text_evidence(docs, labels, sites).checkpoint()
-    priors = site_priors(scored, sites).select(*[F.col(c).alias(f"_{c}") for c in sites], F.col("prior"))
+    priors = site_priors(scored, sites).select(*[F.col(c).alias(f"_{c}") for c in sites], F.col("prior")).checkpoint()
+    if priors.count() <= BROADCAST_SITES:
+        priors = F.broadcast(priors)
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in sites])
     overall = scored.where("has_words").agg(F.avg(1 / (1 + F.exp(-F.col("evidence"))))).first()[0] or 0.5
     overall = float(np.clip(overall, 1e-6, 1 - 1e-6))
-    prior = F.coalesce(F.col("prior"), F.lit(overall))
-    prior = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), prior))
-    odds = F.log(prior / (1 - prior)) + F.when(F.col("has_words"), F.col("evidence") - float(
+    prior = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.coalesce(F.col("prior"), F.lit(overall))))
+    odds = F.log(F.col("site_prior") / (1 - F.col("site_prior"))) + F.when(F.col("has_words"), F.col("evidence") - float(
         np.log(overall / (1 - overall)))).otherwise(0.0)
-    posterior = 1 / (1 + F.exp(-odds))
-    return scored.join(priors, same, "left").select(
-        "doc_id", "row_hash", "evidence", prior.alias("site_prior"), posterior.alias("posterior"),
-        (posterior >= KEEP_FROM).alias("kept"))
+    return rows.join(priors, same, "left").withColumn("site_prior", prior).withColumn(
+        "posterior", 1 / (1 + F.exp(-odds))).withColumn("kept", F.col("posterior") >= KEEP_FROM)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, sites: Sequence[str] = SITE_LEVELS) -> DataFrame:
+    """Every document's posterior: (doc_id, evidence, site_prior, posterior, kept).
+
+    The evidence is corrected for the share of good documents overall, which the
+    site's prior replaces. A document without words (null, empty or white space) has
+    only its site's prior. Repeated rows are judged alike; an empty table gives an
+    empty result. Other columns are not read.
+    """
+    measured = docs.select("doc_id", *sites, text_statistics(F.col("text")).alias("measured")).checkpoint()
+    scored = measured.select("doc_id", *sites, F.isnotnull("measured").alias("has_words"),
+                             fitted_evidence(measured, labels).alias("evidence"))
+    return _with_posterior(scored, scored, sites).select("doc_id", "evidence", "site_prior", "posterior", "kept")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, sites: Sequence[str] = SITE_LEVELS) -> DataFrame:
-    """Documents whose posterior reaches ``KEEP_FROM``; all columns stay."""
-    rejected = judge_quality(docs, labels, sites).where(~F.col("kept")).select("row_hash").distinct()
-    return docs.join(rejected, F.xxhash64(docs["doc_id"], docs["text"]) == rejected["row_hash"], "left_anti")
+    """Documents whose posterior, as in ``judge_quality``, reaches ``KEEP_FROM``; all columns stay.
+
+    The documents are written once to the work folder with their statistics, and each
+    is judged where it is read again; texts are neither shuffled nor measured twice.
+    Meanwhile columns that the judgement doesn't need have other names, so none can
+    clash with its own.
+    """
+    needed = {"doc_id", "text", *sites}
+    names = [name if name in needed else f"column_{i}" for i, name in enumerate(docs.columns)]
+    folder = new_run_dir(docs.sparkSession, "measured-documents")
+    docs.toDF(*names).withColumn("measured", text_statistics(F.col("text"))).write.parquet(folder)
+    measured = docs.sparkSession.read.parquet(folder)
+    rows = measured.withColumn("has_words", F.isnotnull("measured")).withColumn(
+        "evidence", fitted_evidence(measured, labels)).drop("measured")
+    return _with_posterior(rows.select(*sites, "has_words", "evidence"), rows, sites).where("kept").select(
+        *[F.col(own).alias(name) for own, name in zip(names, docs.columns)])

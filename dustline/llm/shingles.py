@@ -69,10 +69,10 @@ class MinHasher:
             np.minimum(least, part.min(axis=1), out=least)
         return least
 
-    def band_keys(self, signature: np.ndarray) -> np.ndarray:
-        """One 64-bit key for each band, which holds the band's number."""
-        rows = signature.reshape(self.bands, self.rows).astype(np.uint64)
-        keys = np.arange(1, self.bands + 1, dtype=np.uint64)
+    def band_keys(self, signatures: np.ndarray) -> np.ndarray:
+        """One 64-bit key for each band of a signature, or of each row of them; a key holds the band's number."""
+        rows = signatures.reshape(*signatures.shape[:-1], self.bands, self.rows)
+        keys = np.broadcast_to(np.arange(1, self.bands + 1, dtype=np.uint64), rows.shape[:-1])
         for i in range(self.rows):
-            keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
+            keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[..., i].astype(np.uint64))
         return keys.view(np.int64)
