@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dustline.operators.columns import quote
 from dustline.operators.ordering import add_row_id, forward_fill_global
+from dustline.operators.quantiles import exact_quantiles
 
 
 def sentinels_to_null(df: DataFrame, values: Sequence[str], cols: Sequence[str] | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def impute(df: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
     for c, how in strategies.items():
         col = F.col(quote(c))
         if how == "median":
-            stats[c] = df.agg(F.median(col)).scalar()
+            stats[c] = exact_quantiles(df, [], quote(c), [0.5]).select(F.get("quantiles", F.lit(0))).scalar()
         elif how == "mean":
             stats[c] = df.agg(F.avg(col)).scalar()
         elif how == "mode":
@@ -147,7 +148,7 @@ def bin_by_quantile(df: DataFrame, col: str, q: int = 4, labels: Sequence[str] |
     """Bins at interpolated quantile edges, right-closed with the minimum in the first bin; equal values share a bin."""
     c = F.col(quote(col))
     probs = [i / q for i in range(1, q)]
-    edges = df.agg(F.percentile(c, F.array(*[F.lit(p) for p in probs])).alias("e")).select("e").scalar()
+    edges = exact_quantiles(df, [], quote(col), probs).scalar()
     labels = list(labels) if labels is not None else [str(i) for i in range(1, q + 1)]
     expr = F.when(c.isNull(), F.lit(None).cast("string"))
     for i in range(q - 1):

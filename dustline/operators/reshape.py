@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustline.operators.aggregates import AGGREGATES
+
 
 def level_name(level: str) -> str:
     """Column name for a pivot level: lower case, spaces and dashes as '_'."""
@@ -91,3 +93,22 @@ def stack_panel(df: DataFrame, ids: Sequence[str], measures: Sequence[str], enti
         F.struct(F.lit(e).alias(entity), *[F.col(f"{m}{sep}{e}").alias(m) for m in measures]) for e in entities
     ])
     return df.select(*ids, F.inline(rows))
+
+
+def pivot_measures(df: DataFrame, index: str, column: str, values: Sequence[str], functions: Sequence[str],
+                   levels: Sequence, total: str | None = None, fill=None) -> DataFrame:
+    """Pivot of several values by several functions, in one pass: columns <function>_<value>_<level> and ..._all.
+
+    ``functions`` are names from ``AGGREGATES``. The ``all`` columns cover every row of
+    an index value, also those of other levels. ``total`` adds a row of that name over
+    all rows, aggregated from the rows themselves.
+    """
+    cells = [AGGREGATES[function](F.when(F.col(column) == F.lit(level), F.col(value)) if level is not None else F.col(value))
+             .alias(f"{function}_{value}_{'all' if level is None else level_name(str(level)).lower()}")
+             for function in functions for value in values for level in [*levels, None]]
+    if total is None:
+        out = df.groupBy(index).agg(*cells)
+    else:
+        out = df.rollup(index).agg(F.grouping(index).alias("_total"), *cells).withColumn(
+            index, F.when(F.col("_total") == 1, F.lit(total)).otherwise(F.col(index))).drop("_total")
+    return out if fill is None else out.fillna(fill)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dustline.functions.timeutil import trunc_hour
 from dustline.operators.aggregates import quantiles_exact
+from dustline.operators.quantiles import exact_quantiles
 from dustline.sources.tables import read_table
 
 BAND_HIGH_THRESHOLD = 37.5
@@ -171,9 +172,8 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, and the outlier count per group."""
     v = F.col(value)
     values = df.where(v.isNotNull()).select(key, v.alias("v"))
-    quart = values.groupBy(key).agg(quantiles_exact("v", [0.25, 0.5, 0.75]).alias("_q")).select(
-        key, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
+    quart = exact_quantiles(values, [key], "v", [0.25, 0.5, 0.75]).select(
+        key, *[F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )

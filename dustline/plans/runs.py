@@ -8,7 +8,8 @@ a rerun of the same batch replaces its partitions rather than adding to them.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from dustline.functions.timeutil import date_lit, ntz
 from dustline.plans import feeds, marts, warehouse
 from dustline.session import new_run_dir
+from dustline.sources.batches import read_batches
 from dustline.sources.sinks import export_csv, land_payloads, stage_batch, write_partitions
 from dustline.sources.tables import read_table
-from dustline.streaming.common import batch_path, read_batches, write_batch
 
 DEFAULT_TODAY = date(2026, 12, 1)
 
@@ -123,25 +124,16 @@ def run_warehouse_batch(
     write_partitions(staged, f"{root}/processed", ["ingest_date"])
     steps.append(("processed", staged.count(), f"{root}/processed"))
 
-    batch = warehouse.station_batch(staged, read_table(spark, tables_dir, "admin_areas"), today)
-    versions = read_batches(spark, f"{root}/station_info")
-    last = -1 if versions is None else versions.agg(F.max("batch")).first()[0]
-    stations = read_table(spark, tables_dir, "station_info") if last < 0 else versions.where(F.col("batch") == last)
-    write_batch(warehouse.scd2_merge(stations, batch, today), f"{root}/station_info", last + 1)
-    dim_path = batch_path(f"{root}/station_info", last + 1)
-    dimension = spark.read.parquet(dim_path)
+    facts = read_table(spark, tables_dir, "station_reads")
+    dimension, dim_path = warehouse.apply_day(staged, today, read_table(spark, tables_dir, "admin_areas"),
+                                              read_table(spark, tables_dir, "station_info"), facts, root)
     steps.append(("station_info", dimension.count(), dim_path))
 
-    old_facts = read_table(spark, tables_dir, "station_reads").select(*warehouse.FACT_COLUMNS)
     facts_path = f"{root}/station_reads_appended"
-    earlier = read_batches(spark, facts_path)
-    known = old_facts if earlier is None else old_facts.unionByName(earlier.select(*warehouse.FACT_COLUMNS))
-    fresh = warehouse.new_facts(known, staged, dimension, today)
-    warehouse.append_facts(fresh, facts_path)
-    appended = spark.read.parquet(facts_path).drop("ingest_date")
-    steps.append(("station_reads_appended", appended.count(), facts_path))
-
-    all_facts = old_facts.unionByName(appended.select(*warehouse.FACT_COLUMNS))
+    appended = read_batches(spark, facts_path)
+    steps.append(("station_reads_appended", 0 if appended is None else appended.count(), facts_path))
+
+    all_facts = warehouse.stored_facts(facts, facts_path)
     transaction, accumulation = build_marts(all_facts, dimension, now, f"{root}/marts")
     steps.append(("mart_transaction_24h", transaction.count(), f"{root}/marts/mart_transaction_24h"))
     steps.append(("mart_accumulation_24h", accumulation.count(), f"{root}/marts/mart_accumulation_24h"))
@@ -157,3 +149,36 @@ def hourly_warehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     Tables are read from ``tables_dir``.
     """
     return run_warehouse_batch(spark, tables_dir)
+
+
+def warehouse_backfill(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       days: Sequence[date] | None = None) -> DataFrame:
+    """Replay the feed days in order through dimension and facts; every fact appended under ``root``.
+
+    All readings are parsed once and written by ingest day. Each day then starts from
+    the dimension and facts that the one before left in the root, so a replay that
+    stopped can go on there, and one repeated appends nothing. ``days`` limits the
+    replay, for instance to days that arrived since. Both marts are replaced after the
+    last day. Facts carry the start and the name of the station version that they were
+    linked to when they were appended; later versions don't change them.
+    """
+    root = root or new_run_dir(spark, "warehouse-backfill")
+    areas, stations, facts = (read_table(spark, tables_dir, name) for name in ("admin_areas", "station_info", "station_reads"))
+    readings = feeds.canonical(read_table(spark, tables_dir, "feed_snapshots"), read_table(spark, tables_dir, "nt_devices"))
+    write_partitions(readings, f"{root}/processed", ["ingest_date"])
+    processed = spark.read.parquet(f"{root}/processed")
+    # One row for each ingest day, which only the names of the written folders are read for.
+    stored = sorted(row[0] for row in processed.select("ingest_date").where("ingest_date IS NOT NULL").distinct().collect())
+    for day in stored if days is None else sorted(set(days) & set(stored)):
+        warehouse.apply_day(processed.where(F.col("ingest_date") == date_lit(day)), day, areas, stations,
+                            facts, root)
+    dimension, _ = warehouse.latest_stations(stations, root)
+    appended = f"{root}/station_reads_appended"
+    if stored:
+        now = datetime.combine(stored[-1], time(23, 59, 59))
+        build_marts(warehouse.stored_facts(facts, appended), dimension, now, f"{root}/marts")
+    versions = dimension.select("station_info_id", F.col("start_date").alias("version_start"),
+                                F.col("station_name_th").alias("version_name"))
+    return warehouse.stored_facts(facts.limit(0), appended).join(versions, "station_info_id", "left").select(
+        F.to_date("ingest_datetime").alias("ingest_date"), "data_owner", "station_id", "datetime", "ingest_datetime",
+        "pm25_aqi", "pm25_value", "pm25_color_id", "version_start", "version_name")

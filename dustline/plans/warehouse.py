@@ -18,6 +18,7 @@ from dustline.functions.timeutil import date_lit, ntz_micros
 from dustline.operators.geo import join_point_in_polygon
 from dustline.plans import feeds
 from dustline.session import new_run_dir
+from dustline.sources.batches import batch_path, read_batches, write_batch
 from dustline.sources.tables import read_table
 
 DEFAULT_TODAY = date(2026, 12, 1)
@@ -105,9 +106,10 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, today: date) -> DataFrame:
 
     New key: insert a current row. Key whose batch row differs (null-safely) from
     its current row: close that row (end_date = today, not current) and insert a
-    new current row. Unchanged keys and keys absent from the batch are untouched.
-    Should a key hold several current rows, one equal to the batch stays and the
-    others close, so every touched key ends with exactly one current row.
+    new current row. Keys whose current rows all equal the batch row, however many,
+    and keys absent from the batch are untouched. If only some of a key's current
+    rows equal it, one of those stays and the others close, so every touched key ends
+    with exactly one current row.
     Applying the same batch twice changes nothing.
     """
     d = dim.select(*DIMENSION_COLUMNS).alias("d")
@@ -122,7 +124,8 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, today: date) -> DataFrame:
     w = Window.partitionBy(*STATION_KEY)
     keeper = F.min(F.when(F.col("_same"), F.col("station_info_id"))).over(w)
     decided = compared.select("station_info_id", "data_owner", "station_id",
-                              (F.col("station_info_id") != F.coalesce(keeper, F.lit(""))).alias("_close"),
+                              (~F.min("_same").over(w) & (F.col("station_info_id") != F.coalesce(keeper, F.lit("")))
+                               ).alias("_close"),
                               F.max(F.col("_same").cast("int")).over(w).alias("_any_same"))
     to_close = decided.where(F.col("_close")).select("station_info_id")
     keys_kept = decided.where(F.col("_any_same") == 1).select(*STATION_KEY).distinct()
@@ -196,13 +199,16 @@ def new_facts(facts: DataFrame, readings: DataFrame, dim: DataFrame, today: date
     return keyed.join(day_facts, cond, "left_anti")
 
 
-def fact_reads_merge(spark: SparkSession, tables_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
-    """A day's readings not yet in the fact table, keyed to the current station version.
+def stored_facts(facts: DataFrame, path: str, day: date | None = None) -> DataFrame:
+    """The fact table together with what was appended to the folder ``path`` so far, if anything.
 
-    Tables are read from ``tables_dir``.
+    With ``day``, appended facts of other ingest days are not read.
     """
-    readings = feeds.canonical(read_table(spark, tables_dir, "feed_snapshots"), read_table(spark, tables_dir, "nt_devices"))
-    return new_facts(read_table(spark, tables_dir, "station_reads"), readings, read_table(spark, tables_dir, "station_info"), today)
+    appended = read_batches(facts.sparkSession, path)
+    given = facts.select(*FACT_COLUMNS)
+    if appended is not None and day is not None:
+        appended = appended.where(F.col("ingest_date") == date_lit(day))
+    return given if appended is None else given.unionByName(appended.select(*FACT_COLUMNS))
 
 
 def append_facts(new_rows: DataFrame, path: str) -> None:
@@ -212,6 +218,46 @@ def append_facts(new_rows: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
+def fact_reads_merge(spark: SparkSession, tables_dir: str, today: date = DEFAULT_TODAY, root: str | None = None) -> DataFrame:
+    """Append a day's new readings to the facts under ``root``, keyed to the current station version; the rows appended.
+
+    A reading counts as known if it is in the given fact table or was appended under
+    ``root`` before, so repeating a day appends nothing.
+    """
+    path = f"{root or new_run_dir(spark, 'facts')}/station_reads_appended"
+    readings = feeds.canonical(read_table(spark, tables_dir, "feed_snapshots"), read_table(spark, tables_dir, "nt_devices"))
+    known = stored_facts(read_table(spark, tables_dir, "station_reads"), path, today)
+    fresh = new_facts(known, readings, read_table(spark, tables_dir, "station_info"), today).checkpoint()
+    append_facts(fresh, path)
+    return fresh
+
+
+def latest_stations(stations: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """The dimension version last written under ``root`` and its number; ``stations`` and -1 if none was."""
+    versions = read_batches(stations.sparkSession, f"{root}/station_info")
+    if versions is None:
+        return stations, -1
+    last = versions.agg(F.max("batch")).first()[0]
+    return stations.sparkSession.read.parquet(batch_path(f"{root}/station_info", last)), last
+
+
+def apply_day(readings: DataFrame, day: date, areas: DataFrame, stations: DataFrame, facts: DataFrame,
+              root: str) -> tuple[DataFrame, str]:
+    """Merge a day's readings into the dimension and facts under ``root``; the new dimension and its folder.
+
+    Starts from the dimension version last written there, or from ``stations`` if none
+    was, and appends the facts that neither ``facts`` nor the folder holds. Repeating a
+    day appends no fact; repeating the latest one opens no version either.
+    """
+    spark = readings.sparkSession
+    before, last = latest_stations(stations, root)
+    write_batch(scd2_merge(before, station_batch(readings, areas, day), day), f"{root}/station_info", last + 1)
+    path = batch_path(f"{root}/station_info", last + 1)
+    dimension, appended = spark.read.parquet(path), f"{root}/station_reads_appended"
+    append_facts(new_facts(stored_facts(facts, appended, day), readings, dimension, day), appended)
+    return dimension, path
+
+
 # --- DuckDB statement of geocode_stations over views named as the tables -------------------
 
 def _duck_inside(ring: str) -> str:

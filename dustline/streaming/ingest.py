@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from dustline.plans import feeds, marts, warehouse
 from dustline.session import new_run_dir
+from dustline.sources.batches import batch_path, read_batches, write_batch
 from dustline.sources.tables import read_table
-from dustline.streaming.common import read_batches, run_available_now, table_stream, write_batch
+from dustline.streaming.common import run_available_now, table_stream
 
 
 def feed_ingest(snapshots: DataFrame, devices: DataFrame, root: str, checkpoint: str):
@@ -65,9 +66,10 @@ def apply_reading_batch(batch: DataFrame, batch_id: int, areas: DataFrame, stati
                         root: str) -> None:
     """Apply one micro-batch of canonical readings to the warehouse under ``root``.
 
-    Per ingest day in the batch (in order): merge the dimension, then find the facts
-    not yet stored; then write the new dimension version and the new facts under
-    this batch id and rebuild both marts for the batch's latest ingest time. Every
+    Per ingest day in the batch (in order): merge the dimension and write it, so that
+    the next day's plan starts from a table, then find the facts not yet stored; then
+    write the last dimension and the new facts under this batch id and rebuild both
+    marts for the batch's latest ingest time. Every
     write is keyed by the batch id and overwrites, and the batch starts from the
     versions left by earlier batch ids, so applying the same batch again gives the
     same tables.
@@ -82,8 +84,10 @@ def apply_reading_batch(batch: DataFrame, batch_id: int, areas: DataFrame, stati
     dimension = _current_dimension(spark, root, batch_id, stations)
     facts_so_far = _facts_so_far(spark, root, batch_id, facts)
     fresh_parts = []
-    for day in days:
-        dimension = warehouse.scd2_merge(dimension, warehouse.station_batch(batch, areas, day), day)
+    by_day = batch_path(f"{root}/station_info_by_day", batch_id)
+    for number, day in enumerate(days):
+        merged = warehouse.scd2_merge(dimension, warehouse.station_batch(batch, areas, day), day)
+        dimension = warehouse.write_new_version(merged, f"{by_day}/{number}")
         fresh_parts.append(warehouse.new_facts(facts_so_far, batch, dimension, day))
     write_batch(dimension, f"{root}/station_info", batch_id)
     dimension = spark.read.parquet(f"{root}/station_info/batch={batch_id}")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from dustline.functions.timeutil import ntz_micros, trunc_hour
 from dustline.session import new_run_dir
-from dustline.streaming.common import latest_per_key, read_batches, run_available_now, table_stream, write_batch
+from dustline.sources.batches import read_batches, write_batch
+from dustline.streaming.common import latest_per_key, run_available_now, table_stream
 
 HOURLY_KEY = ["data_owner", "station_id", "window_start"]
 HOURLY_COLUMNS = ["data_owner", "station_id", "window_start", "datetime", "ingest_datetime", "pm25_value", "pm25_aqi",

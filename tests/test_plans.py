@@ -7,7 +7,8 @@ import io
 
 import pytest
 
-from dustline.plans import feeds, marts, readings, reports, survey
+from dustline.plans import audit, feeds, marts, places, readings, reports, survey
+from dustline.sources.tables import read_table
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -17,12 +18,31 @@ def plan_text(df, mode: str = "formatted") -> str:
     return out.getvalue()
 
 
-PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
+
+
+def transaction_mart(spark, tables_dir):
+    """The mart's plan before it is written; after that only a scan is left of it."""
+    return marts.mart_transaction_24h(read_table(spark, tables_dir, "station_reads"),
+                                      read_table(spark, tables_dir, "station_info"))
+
+
+def accumulation_mart(spark, tables_dir):
+    return marts.mart_accumulation_24h(transaction_mart(spark, tables_dir), read_table(spark, tables_dir, "station_info"))
+
+
+def all_readings(spark, tables_dir):
+    return feeds.canonical(read_table(spark, tables_dir, "feed_snapshots"), read_table(spark, tables_dir, "nt_devices"))
+
+
+def cleaned_survey(spark, tables_dir):
+    return survey.clean(read_table(spark, tables_dir, "survey_responses"))
+
 
 NATIVE_JOBS = [
-    marts.transaction_24h_job, marts.accumulation_24h_job, feeds.canonical_readings_job, readings.hourly_gap_fill,
+    transaction_mart, accumulation_mart, all_readings, cleaned_survey, readings.hourly_gap_fill,
     readings.station_daily_summary, readings.daily_top_readings, readings.reading_profile,
-    readings.approx_station_quantiles, survey.clean_survey, reports.report_sales_totals,
+    readings.approx_station_quantiles, reports.report_sales_totals, places.area_daily_air, audit.feed_delivery_report,
 ]
 
 
@@ -32,7 +52,7 @@ def test_native_jobs_run_no_python(spark, small_dir, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-FACT_JOBS = [marts.transaction_24h_job, readings.hourly_gap_fill, readings.station_daily_summary,
+FACT_JOBS = [transaction_mart, places.area_daily_air, readings.hourly_gap_fill, readings.station_daily_summary,
              readings.daily_top_readings, readings.province_daily_rank, readings.approx_station_quantiles]
 
 
@@ -42,7 +62,7 @@ def test_fact_jobs_have_no_single_partition_step(spark, small_dir, job):
 
 
 def test_mart_filters_reach_the_fact_scan(spark, small_dir):
-    text = plan_text(marts.transaction_24h_job(spark, small_dir))
+    text = plan_text(transaction_mart(spark, small_dir))
     assert "GreaterThan(ingest_datetime,2026-11-29T23:59:59)" in text
     assert "GreaterThan(datetime,2026-11-29T23:59:59)" in text
     assert "ReadSchema: struct<station_info_id:string,ingest_datetime:timestamp_ntz,datetime:timestamp_ntz" in text

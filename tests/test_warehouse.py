@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dustline.plans import feeds, marts, warehouse
+from dustline.plans import feeds, marts, runs, warehouse
 from dustline.sources.tables import read_table
 
 DAY = date(2026, 12, 1)
@@ -30,7 +30,7 @@ def _dim_row(sid, key, name, lon, start, end=None, current=True, area=AREA):
 
 
 def test_scd2_merge_cases(spark):
-    # Made-up dimension: unchanged, changed, absent, null-name and a key with two current rows.
+    # Made-up dimension: unchanged, changed, absent, null-name and keys with two current rows, different or equal.
     dim = spark.createDataFrame([
         _dim_row("v1", "same", "A", 100.0, date(2026, 1, 1)),
         _dim_row("v2", "moved", "B", 100.0, date(2026, 1, 1)),
@@ -38,6 +38,8 @@ def test_scd2_merge_cases(spark):
         _dim_row("v4", "nullname", None, 100.0, date(2026, 1, 1)),
         _dim_row("v5", "twice", "D", 100.0, date(2026, 1, 1)),
         _dim_row("v6", "twice", "D2", 100.0, date(2026, 1, 1)),
+        _dim_row("v7", "equal", "G", 100.0, date(2026, 1, 1)),
+        _dim_row("v8", "equal", "G", 100.0, date(2026, 1, 1)),
         _dim_row("v0", "moved", "B", 99.0, date(2025, 1, 1), date(2026, 1, 1), False),
     ], DIM_SCHEMA)
     batch = spark.createDataFrame([
@@ -45,6 +47,7 @@ def test_scd2_merge_cases(spark):
         ("PCD", "moved", "B", 101.0, 10.0, *AREA),
         ("PCD", "nullname", "E", 100.0, 10.0, *AREA),
         ("PCD", "twice", "D", 100.0, 10.0, *AREA),
+        ("PCD", "equal", "G", 100.0, 10.0, *AREA),
         ("PCD", "new", "F", 100.0, 10.0, *AREA),
     ], BATCH_SCHEMA)
     out = warehouse.scd2_merge(dim, batch, DAY)
@@ -59,7 +62,8 @@ def test_scd2_merge_cases(spark):
     new = [r for r in rows if r["start_date"] == DAY]
     assert sorted(r["station_id"] for r in new) == ["moved", "new", "nullname"]
     assert all(r["is_current"] and r["end_date"] is None for r in new)
-    current = [(r["data_owner"], r["station_id"]) for r in rows if r["is_current"]]
+    assert all(by_id[v]["is_current"] and by_id[v]["end_date"] is None for v in ("v7", "v8"))
+    current = [r["station_id"] for r in rows if r["is_current"] and r["station_id"] != "equal"]
     assert len(current) == len(set(current))
     again = warehouse.scd2_merge(out, batch, DAY)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
@@ -71,10 +75,11 @@ def test_dimension_merge_twice_changes_nothing(spark, mid_dir):
     batch = warehouse.station_batch(readings, read_table(spark, mid_dir, "admin_areas"), DAY)
     twice = warehouse.scd2_merge(once, batch, DAY)
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
-    touched = batch.select("data_owner", "station_id")
-    per_key = once.where("is_current").join(touched, ["data_owner", "station_id"]).groupBy(
-        "data_owner", "station_id").count()
-    assert per_key.where("count <> 1").count() == 0
+    current = once.where("is_current").select("data_owner", "station_id", *warehouse.TRACKED)
+    differing = current.join(batch.select("data_owner", "station_id"), ["data_owner", "station_id"], "left_semi").exceptAll(
+        batch.select(*current.columns))
+    assert differing.join(batch.select(*current.columns), current.columns, "left_anti").where(
+        "station_name_th IS NOT NULL AND tb_id IS NOT NULL AND longitude IS NOT NULL").count() == 0
 
 
 def test_fact_merge_replay_appends_nothing(spark, mid_dir):
@@ -137,12 +142,42 @@ def test_scd2_laws(spark, dim_rows, batch_rows):
     touched = {k for k, _, _ in batch_rows}
     for key in touched:
         mine = [r for r in current if r["station_id"] == key]
-        assert len(mine) == 1
         name, lon = next((n, x) for k, n, x in batch_rows if k == key)
-        assert mine[0]["station_name_th"] == name and mine[0]["longitude"] == lon
+        before = [(n, x) for k, n, x in dim_rows if k == key]
+        assert len(mine) == (len(before) if before and set(before) == {(name, lon)} else 1)
+        assert all(r["station_name_th"] == name and r["longitude"] == lon for r in mine)
     before = {r["station_info_id"]: r for r in dim.collect()}
     for r in once.collect():
         if r["station_info_id"] in before:
             old = before[r["station_info_id"]]
             assert r["start_date"] == old["start_date"] and r["station_name_th"] == old["station_name_th"]
             assert r["is_current"] == old["is_current"] or (not r["is_current"] and r["end_date"] == DAY)
+
+
+def test_facts_are_appended_once(spark, small_dir, tmp_path):
+    root = str(tmp_path / "facts")
+    first = warehouse.fact_reads_merge(spark, small_dir, root=root)
+    stored = spark.read.parquet(f"{root}/station_reads_appended")
+    assert first.count() == stored.count() > 0 and {str(r[0]) for r in stored.select("ingest_date").distinct().collect()} == {str(DAY)}
+    assert warehouse.fact_reads_merge(spark, small_dir, root=root).count() == 0
+
+
+def test_backfill_starts_each_day_from_the_one_before(spark, small_dir, tmp_path):
+    root = str(tmp_path / "backfill")
+    got = runs.warehouse_backfill(spark, small_dir, root=root)
+    rows = sorted(map(tuple, got.collect()), key=repr)
+    days = sorted({r[0] for r in rows})
+    assert len(days) > 1 and len(rows) == len(set(rows))
+    versions = spark.read.parquet(f"{root}/station_info").where("batch = 0")
+    first_day = got.where(F.col("ingest_date") == days[0]).where("version_start IS NOT NULL")
+    linked = first_day.join(versions.where("is_current").select(
+        "data_owner", "station_id", F.col("start_date").alias("version_start"), F.col("station_name_th").alias("version_name")),
+        ["data_owner", "station_id", "version_start"], "left_anti")
+    assert linked.count() == 0
+    # Again over the last day, then over all days: no fact is added, and the last day opens no version.
+    before = spark.read.parquet(f"{root}/station_info").where(F.col("batch") == len(days) - 1).count()
+    again = runs.warehouse_backfill(spark, small_dir, root=root, days=days[-1:])
+    assert sorted(map(tuple, again.collect()), key=repr) == rows
+    assert spark.read.parquet(f"{root}/station_info").where(F.col("batch") == len(days)).count() == before
+    assert runs.warehouse_backfill(spark, small_dir, root=root).count() == len(rows)
+    assert spark.read.parquet(f"{root}/marts/mart_accumulation_24h").count() > 0
