@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.llm import (bpe, decontaminate, html_text, near_dup, quality, secret_scan, sharding, token_files,
-                          topk_search, warc)
+from dustline.llm import (bpe, decontaminate, html_text, near_dup, personal_data, quality, secret_scan, sharding,
+                          token_files, topk_search, warc)
 from dustline.sources.tables import read_table
 
 
@@ -80,3 +80,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of good quality, from its text and its site, and whether it is kept."""
     return quality.judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts of plain identifiers by kind, and all spans with the disguised ones."""
+    return personal_data.personal_data_report(read_table(spark, tables_dir, "documents"))

@@ -9,14 +9,12 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
 from functools import lru_cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dustline.session import ship_package
+from dustline.llm.spans import find_spans, redact, span_report
 
 #: Kinds in the order that ties between spans are listed in.
 KINDS = ("assign", "access", "hex", "token", "slack", "pem")
@@ -28,7 +26,8 @@ HEX = re.compile(rb"[0-9a-f]{16,}")
 #: Tokens that end in the base-62 CRC-32 of the 30 characters after their prefix.
 CHECKED = re.compile(rb"(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
 SLACK = re.compile(rb"xox[abeprs]-[A-Za-z0-9-]{20,}")
-PEM = re.compile(rb"-----BEGIN ([A-Z ]*PRIVATE KEY)-----.*?-----END \1-----", re.DOTALL)
+PEM = re.compile(rb"-----BEGIN ([A-Z ]*PRIVATE KEY)-----")
+PEM_END = re.compile(rb"-----END ([A-Z ]*PRIVATE KEY)-----")
 BASE62 = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 #: Keyword in lower case: the pattern anchored at it, and its kind.
@@ -72,91 +71,66 @@ def _valid(kind: str, match: re.Match[bytes]) -> bool:
     return True
 
 
-def secrets_in(text: bytes) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of each secret in a UTF-8 text, in code points, by start and then kind.
+def _ends_of_keys(text: bytes) -> dict[bytes, list[int]]:
+    """Where the end marks of private keys end, by label and in order."""
+    ends: dict[bytes, list[int]] = {}
+    for match in PEM_END.finditer(text):
+        ends.setdefault(match[1], []).append(match.end())
+    return ends
+
+
+def _in_code_points(text: bytes, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Byte offsets as code points; every part of the text is counted once."""
+    if text.isascii():
+        return found
+    places, at, count = {}, 0, 0
+    for place in sorted({x for _, start, end in found for x in (start, end)}):
+        count += len(text[at:place].decode())
+        places[place], at = count, place
+    return [(kind, places[start], places[end]) for kind, start, end in found]
+
+
+def secrets_in(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each secret in a text, in code points, by start and then kind.
 
     Matches of one kind never overlap: as in a scan from the left, what stands
     inside an earlier match is not looked at again, also if that match was dropped.
     """
+    text = text.encode()
     found = [("hex", *m.span()) for m in HEX.finditer(text)]
-    free = dict.fromkeys(KINDS, 0)
+    free, key_ends = dict.fromkeys(KINDS, 0), None
     hits = sorted((end - len(word) + 1, word) for end, word in automaton().iter(text.lower().decode("latin-1")))
     for start, word in hits:
         pattern, kind = ANCHORED[word]
         if start >= free[kind] and (match := pattern.match(text, start)):
-            free[kind] = match.end()
+            end = match.end()
+            if kind == "pem":
+                key_ends = _ends_of_keys(text) if key_ends is None else key_ends
+                ends = key_ends.get(match[1], [])
+                later = bisect_right(ends, end)
+                if later == len(ends):
+                    continue
+                end = ends[later]
+            free[kind] = end
             if _valid(kind, match):
-                found.append((kind, *match.span()))
-    if found and not text.isascii():
-        found = [(kind, start := len(text[:a].decode()), start + len(text[a:b].decode())) for kind, a, b in found]
-    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+                found.append((kind, start, end))
+    return sorted(_in_code_points(text, found), key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """Every document's secrets: (doc_id, secrets), an array of (kind, start, end) in code points.
+    """Every document's secrets: (doc_id, spans), an array of (kind, start, end) in code points.
 
-    A null text counts as empty and has none. Repeated rows stay repeated; other
-    columns are not read.
+    A null text counts as empty and has none. Repeated rows stay repeated; an empty
+    table gives an empty result; other columns are not read.
     """
-    ship_package(docs.sparkSession)
-    item = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [[dict(zip(("kind", "start", "end"), x)) for x in secrets_in(text.as_py() or b"")]
-                     for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(item))],
-                                             names=["doc_id", "secrets"])
-
-    kind = docs.select("doc_id").schema[0].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        scan, f"doc_id {kind}, secrets array<struct<kind: string, start: bigint, end: bigint>>")
+    return find_spans(docs, secrets_in)
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document: counts of the three base kinds, all spans as kind:start:end, and a digest of the base ones."""
-    def joined(which: str):
-        return F.expr(f"array_join(transform({which}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
-
-    base = "filter(secrets, x -> x.kind IN ('assign', 'access', 'hex'))"
-    counts = [F.expr(f"CAST(size(filter(secrets, x -> x.kind = '{k}')) AS BIGINT)").alias(f"n_{k}")
-              for k in ("assign", "access", "hex")]
-    return find_secrets(docs).select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
-                                     joined("secrets").alias("spans"))
-
-
-def _redacted(text: str | None, mark: str) -> str | None:
-    if text is None:
-        return None
-    parts, at = [], 0
-    for _, start, end in secrets_in(text.encode()):
-        if end > at:
-            parts += [text[at:start], mark] if start >= at else []
-            at = end
-    return "".join(parts) + text[at:]
+    return span_report(find_secrets(docs), ("assign", "access", "hex"))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret removed]") -> DataFrame:
-    """Documents with every secret in ``text`` replaced by ``mark``; overlapping ones together by one.
-
-    All rows and columns stay; ``n_chars``, where present, is counted anew for texts
-    that changed. Null texts stay null.
-    """
-    ship_package(docs.sparkSession)
-    names = docs.columns
-    text_at = names.index("text")
-    count_at = names.index("n_chars") if "n_chars" in names else None
-
-    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = list(batch.columns)
-            before = columns[text_at].to_pylist()
-            after = [_redacted(text, mark) for text in before]
-            columns[text_at] = pa.array(after, batch.schema.field(text_at).type)
-            if count_at is not None:
-                counts = columns[count_at].to_pylist()
-                columns[count_at] = pa.array([n if a == b else len(a) for n, a, b in zip(counts, after, before)],
-                                             batch.schema.field(count_at).type)
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-
-    return docs.mapInArrow(redact, docs.schema)
+    """Documents with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
+    return redact(docs, secrets_in, mark)

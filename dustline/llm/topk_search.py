@@ -10,7 +10,7 @@ bound, the search ends. Blocks are searched apart and their results merged.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,15 @@ QUERY_ROWS = 100_000
 EXACT = 2**53
 
 
-def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, vector) with components floor(scale * x).
+def integer_vectors(embeddings: DataFrame, scale: int = 256, others: Sequence[str] = ()) -> DataFrame:
+    """(vec_id, ``others``, vector) with components floor(scale * x).
 
     Rows without an id or a vector, and vectors with a null, NaN or infinite
     component or none at all, take no part.
     """
     usable = "size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
     return embeddings.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(usable).select(
-        "vec_id", F.expr(f"transform(embedding, x -> CAST(floor({scale} * CAST(x AS DOUBLE)) AS BIGINT))").alias("vector"))
+        "vec_id", *others, F.expr(f"transform(embedding, x -> CAST(floor({scale} * CAST(x AS DOUBLE)) AS BIGINT))").alias("vector"))
 
 
 class SortedLists:
