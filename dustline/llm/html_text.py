@@ -1,19 +1,19 @@
 """Main text of web pages by minimum-cut labelling.
 
 A page is cut into text blocks. A small classifier prices each block as content and
-as boilerplate, from the elements and names around it, its links and its length;
-these prices are capacities from the two terminals of a graph. Edges between
-neighbouring blocks, stronger the closer they stand in the document tree, price a
-change of label. The minimum cut, found by maximum flow, is the cheapest labelling
-of all blocks together: a short line inside an article stays with it, and a long
-advert between menus goes with them.
+as boilerplate, from the elements and names around it and the share of links in it,
+never from its length; these prices are capacities from the two terminals of a graph.
+Edges between neighbouring blocks, stronger the closer they stand in the document
+tree, price a change of label. The minimum cut, found by maximum flow, is the
+cheapest labelling of all blocks together: a line that is half links goes with what
+stands around it.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -53,9 +53,11 @@ BOILERPLATE_NAMES = {
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
     "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "topbar", "widget"}
-#: Of these, the ones whose elements often hold long texts, and those for texts by readers.
-WORDY_NAMES = {"consent", "contentinfo", "cookie", "cookies", "footer", "gdpr"}
-READER_NAMES = {"comment", "comments", "disqus", "replies"}
+#: Of these, the ones that tell of a feature when a text follows them, as in "share-quote" or "social-story".
+FEATURE_NAMES = {"search", "share", "sharing", "social", "widget"}
+TEXT_WORDS = {"article", "post", "quote", "report", "story"}
+#: Elements that never hold a page's article, whatever is in them.
+FIRM = {"nav", "footer", "menu", "dialog", "button", "header"}
 #: A name such as "has-sidebar" or "no-ads" tells of a layout, not of the element itself.
 LAYOUT_WORDS = {"has", "with", "no", "without"}
 #: What follows these words, as in "category-cookies" or "tag-search", is the topic of the text.
@@ -68,24 +70,29 @@ CONTAINERS = {"ul", "ol", "dl", "table", "tbody", "thead", "div", "section", "ar
 
 @dataclass(eq=False)
 class Mark:
-    """A sign of boilerplate on an element, with what speaks for and against it."""
+    """A sign of boilerplate on an element, with the one around it and what the element holds."""
 
-    wordy: bool = False
-    readers: bool = False
+    around: Mark | None
+    firm: bool
+    wrapper: bool
     article: bool = False
-    inside: int = 0
+    headline: bool = False
+    paragraphs: int = 0
     void: bool = False
+    stands: bool = True
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An open element: its place in the tree and the signs that it passes on to the text inside."""
+    """An open element, with what it passes on to the text inside; inline ones share the place of their parent."""
 
     tag: str
-    path: tuple[int, ...] = ()
+    above: Element | None = None
+    depth: int = 0
     article: bool = False
-    marks: tuple[Mark, ...] = ()
+    mark: Mark | None = None
     link: bool = False
+    place: Element | None = None
 
 
 @dataclass
@@ -99,7 +106,7 @@ class Block:
     text: str = ""
 
 
-def _mark(tag: str, attributes: str, in_article: bool) -> Mark | None:
+def _mark(tag: str, attributes: str, parent: Element) -> Mark | None:
     """The sign of boilerplate that an element bears itself, if any."""
     found = set()
     if attributes and tag not in ("html", "body"):
@@ -108,23 +115,28 @@ def _mark(tag: str, attributes: str, in_article: bool) -> Mark | None:
                 words = [w.lower() for w in NAME_WORD.findall(name)]
                 words = words[: next((i for i, w in enumerate(words) if w in TOPIC_WORDS), len(words))]
                 if not LAYOUT_WORDS.intersection(words):
-                    found |= BOILERPLATE_NAMES.intersection(words)
+                    own = BOILERPLATE_NAMES.intersection(words)
+                    found |= own - FEATURE_NAMES if words and words[-1] in TEXT_WORDS else own
     hidden = bool(attributes) and tag not in ("html", "body") and bool(HIDDEN.search(attributes))
-    part = tag in BOILERPLATE or tag == "header" and not in_article
+    part = tag in BOILERPLATE or tag == "header" and not parent.article
     if not (found or hidden or part):
         return None
-    wordy = hidden or part and tag not in ("form", "fieldset") or bool(found & WORDY_NAMES)
-    return Mark(wordy, bool(found & READER_NAMES))
+    return Mark(parent.mark, hidden or part and tag in FIRM, part and tag in ("form", "fieldset") and not found)
 
 
-def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
-    own = _mark(tag, attributes, parent.article)
-    marks = (*parent.marks, own) if own else parent.marks
-    if tag in ARTICLE:
-        for mark in marks:
-            mark.article = True
-    path = parent.path if tag in INLINE else (*parent.path, number)
-    return Element(tag, path, parent.article or tag in ARTICLE, marks, parent.link or tag == "a")
+def _opened(tag: str, attributes: str, parent: Element, marks: list[Mark]) -> Element:
+    own = _mark(tag, attributes, parent)
+    if own:
+        marks.append(own)
+    elif parent.mark:
+        parent.mark.article |= tag in ARTICLE
+        parent.mark.headline |= tag == "h1"
+        parent.mark.paragraphs += tag == "p"
+    inline = tag in INLINE
+    made = Element(tag, parent.place, parent.depth + (not inline), parent.article or tag in ARTICLE, own or parent.mark,
+                   parent.link or tag == "a")
+    made.place = parent.place if inline else made
+    return made
 
 
 def _end_of_opaque(page: str, tag: str, attributes: str, at: int) -> int:
@@ -139,10 +151,15 @@ def _end_of_opaque(page: str, tag: str, attributes: str, at: int) -> int:
     return end.end() if end else len(page) if tag in RAW else at
 
 
-def text_blocks(page: str) -> list[Block]:
-    """Blocks of a page in order, with character references decoded and white space joined; empty ones are left out."""
-    stack, blocks, at, number = [Element("")], [], 0, 0
-    block = Block(stack[0], False)
+def text_blocks(page: str) -> tuple[list[Block], list[Mark]]:
+    """Blocks of a page in order, and the marks on its elements.
+
+    Character references are decoded and white space is joined; empty blocks are left out.
+    """
+    root = Element("")
+    root.place = root
+    stack, blocks, marks, at, opened = [root], [], [], 0, Counter()
+    block = Block(root, False)
 
     def add(raw: str) -> None:
         if raw and (block.parts or not raw.isspace()):
@@ -153,6 +170,10 @@ def text_blocks(page: str) -> list[Block]:
             if stack[-1].link:
                 block.linked += len(raw.strip())
 
+    def close(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     while match := TAG.search(page, at):
         add(page[at : match.start()])
         at = match.end()
@@ -165,91 +186,89 @@ def text_blocks(page: str) -> list[Block]:
             blocks.append(block)
             block = Block(stack[-1], False)
         if match[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag] > 0:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
         elif tag in OPAQUE:
             at = _end_of_opaque(page, tag, match[3], at)
         elif tag not in VOID:
             closes = {"p"} | CLOSES.get(tag, set()) if tag not in INLINE else set()
-            for depth in range(len(stack) - 1, 0, -1) if closes else ():
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[one] > 0 for one in closes) else ():
                 if stack[depth].tag in closes:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if stack[depth].tag in CONTAINERS:
                     break
-            number += 1
-            stack.append(_opened(tag, match[3], stack[-1], number))
+            stack.append(_opened(tag, match[3], stack[-1], marks))
+            opened[tag] += 1
     add(page[at:])
     blocks.append(block)
     for one in blocks:
         one.text = " ".join(html.unescape("".join(one.parts)).split())
-    return [one for one in blocks if one.text]
+    return [one for one in blocks if one.text], marks
 
 
-def void_wrong_marks(blocks: list[Block]) -> None:
-    """Take back the marks of elements that hold the page's article or most of its text.
+def void_wrong_marks(blocks: list[Block], marks: list[Mark]) -> None:
+    """Take back the marks of elements that hold the page's article.
 
-    Links don't count as text. A mark is wrong if its element holds over three times
-    as much text as the page has outside all marks. Comments and other parts that may
-    be longer than the article, and any part of a page that has an article without a
-    mark, must hold nearly all of the text.
+    A form with an article element or a main heading in it holds the page, not just
+    fields. Other marks are doubted only if a page has no text but links outside
+    marks: then those go, one after the other, whose elements hold an article, a main
+    heading or paragraphs.
     """
-    free = [max(0, len(b.text) - b.linked) for b in blocks]
-    standing = [len(b.where.marks) for b in blocks]
-    under: dict[Mark, list[int]] = {}
-    for i, block in enumerate(blocks):
-        for mark in block.where.marks:
-            mark.inside += free[i]
-            under.setdefault(mark, []).append(i)
-    outside = sum(n for n, marks in zip(free, standing) if not marks)
-    article = any(b.where.article and not marks for b, marks in zip(blocks, standing))
-
-    def doubtful(mark: Mark) -> bool:
-        return not mark.readers and (mark.article or not mark.wordy)
-
-    for mark in sorted(under, key=lambda m: (not doubtful(m), -m.inside)):
-        if mark.inside > (3 * outside if doubtful(mark) and not article else 30 * outside + 200):
-            mark.void = True
-            for i in under[mark]:
-                standing[i] -= 1
-                if not standing[i]:
-                    outside += free[i]
-                    article = article or blocks[i].where.article
+    for mark in reversed(marks):
+        if mark.around:
+            mark.around.article |= mark.article
+            mark.around.headline |= mark.headline
+            mark.around.paragraphs += mark.paragraphs
+    for mark in marks:
+        mark.void = mark.wrapper and (mark.article or mark.headline)
+    doubtful = sorted((m for m in marks if not m.firm and not m.void and (m.article or m.headline or m.paragraphs > 1)),
+                      key=lambda m: (not m.article, not m.headline, -m.paragraphs))
+    for least in [None, *doubtful]:
+        if least:
+            least.void = True
+        for mark in marks:
+            mark.stands = not mark.void or bool(mark.around and mark.around.stands)
+        if any(not (b.where.mark and b.where.mark.stands) and b.linked < len(b.text) for b in blocks):
+            return
+    for mark in doubtful:
+        mark.void = False
 
 
 def content_score(block: Block) -> float:
     """Log odds that a block, taken alone, is content: the difference of its two label costs.
 
-    Menus, adverts and notices are short, so a long text can outweigh their marks;
-    comments and legal notices can be long, so there it can't.
+    A block is content unless something speaks against it: a mark outweighs all else,
+    and links outweigh plain text outside an article.
     """
-    length = len(block.text)
-    score = min(length / 100, 2.0) - 0.5 - 4.0 * min(1.0, block.linked / length)
-    score += 1.0 if block.heading else 0.0
-    score += 5.0 if block.where.article else 0.0
-    marks = [mark for mark in block.where.marks if not mark.void]
-    if marks:
-        score -= 10.0
-        if not any(mark.wordy or mark.readers for mark in marks):
-            score += max(0.0, (length - block.linked) / 100 - 2.0)
-    return score
+    if block.where.mark and block.where.mark.stands:
+        return -10.0
+    return 2.0 - 4.0 * min(1.0, block.linked / len(block.text)) + 1.0 * block.heading + 3.0 * block.where.article
+
+
+def _steps_between(a: Element, b: Element, most: int = 20) -> int:
+    """Elements to leave and enter on the way from one place in the tree to another, counted up to ``most``."""
+    steps = 0
+    while a is not b and steps < most:
+        if a.depth >= b.depth:
+            a = a.above
+        else:
+            b = b.above
+        steps += 1
+    return steps
 
 
 def _smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Edges (block, block, weight) between neighbours, and between blocks of one parent with others in between."""
     edges, last_of = [], {}
     for i, block in enumerate(blocks):
-        path = block.where.path
+        place = block.where.place
         if i:
-            before = blocks[i - 1].where.path
-            common = next((k for k, (a, b) in enumerate(zip(path, before)) if a != b), min(len(path), len(before)))
-            edges.append((i - 1, i, 2.0 / (1 + len(path) + len(before) - 2 * common)))
-        sibling = last_of.get(path[:-1])
+            edges.append((i - 1, i, 1.0 / (1 + _steps_between(blocks[i - 1].where.place, place))))
+        sibling = last_of.get(id(place.above))
         if sibling is not None and sibling < i - 1:
-            edges.append((sibling, i, 0.5))
-        last_of[path[:-1]] = i
+            edges.append((sibling, i, 0.25))
+        last_of[id(place.above)] = i
     return edges
 
 
@@ -257,45 +276,50 @@ def cheapest_labels(scores: list[float], edges: list[tuple[int, int, float]]) ->
     """Minimum cut: whether each node is content, given its score and the price of parting linked nodes.
 
     Flow runs from nodes that alone would be boilerplate to those that would be
-    content, along shortest augmenting paths. What the boilerplate terminal still
-    reaches at the end is boilerplate; a tie is content.
+    content, along shortest augmenting paths from one such node after the other. What a
+    node with flow left still reaches is boilerplate and takes no part in later
+    searches, so the time follows the size of the page. A tie is content.
     """
     links: list[dict[int, float]] = [{} for _ in scores]
     for a, b, weight in edges:
         links[a][b] = links[a].get(b, 0.0) + weight
         links[b][a] = links[b].get(a, 0.0) + weight
-    supply = [max(0.0, -s) for s in scores]
     demand = [max(0.0, s) for s in scores]
-    while True:
-        came: dict[int, int | None] = {i: None for i, s in enumerate(supply) if s > 1e-9}
-        queue, sink = deque(came), None
-        while queue and sink is None:
-            node = queue.popleft()
-            for other, capacity in links[node].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = node
-                    if demand[other] > 1e-9:
-                        sink = other
-                        break
-                    queue.append(other)
-        if sink is None:
-            return [i not in came for i in range(len(scores))]
-        path = [sink]
-        while came[path[-1]] is not None:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(supply[path[-1]], demand[sink], *(links[a][b] for a, b in steps))
-        supply[path[-1]] -= flow
-        demand[sink] -= flow
-        for a, b in steps:
-            links[a][b] -= flow
-            links[b][a] += flow
+    content = [True] * len(scores)
+    for source, score in enumerate(scores):
+        supply = -score
+        while supply > 1e-9 and content[source]:
+            came, queue, sink = {source: source}, deque([source]), None
+            while queue and sink is None:
+                node = queue.popleft()
+                for other, capacity in links[node].items():
+                    if capacity > 1e-9 and other not in came and content[other]:
+                        came[other] = node
+                        if demand[other] > 1e-9:
+                            sink = other
+                            break
+                        queue.append(other)
+            if sink is None:
+                for node in came:
+                    content[node] = False
+                break
+            path = [sink]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            steps = list(zip(path[1:], path))
+            flow = min(supply, demand[sink], *(links[a][b] for a, b in steps))
+            supply -= flow
+            demand[sink] -= flow
+            for a, b in steps:
+                links[a][b] -= flow
+                links[b][a] += flow
+    return content
 
 
 def main_text(page: str | None) -> str:
     """The page's content blocks joined by line breaks; empty for a null page or one without content."""
-    blocks = text_blocks(page or "")
-    void_wrong_marks(blocks)
+    blocks, marks = text_blocks(page or "")
+    void_wrong_marks(blocks, marks)
     labels = cheapest_labels([content_score(b) for b in blocks], _smoothness(blocks))
     return "\n".join(b.text for b, content in zip(blocks, labels) if content)
 
@@ -303,8 +327,8 @@ def main_text(page: str | None) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: (page_id, url, text, n_chars), ``n_chars`` in code points.
 
-    A null page counts as empty and has an empty text. Repeated rows stay repeated;
-    other columns are not read.
+    A null page counts as empty and has an empty text. Repeated rows stay repeated; an
+    empty table gives an empty result; other columns are not read.
     """
     ship_package(pages.sparkSession)
 
