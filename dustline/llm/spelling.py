@@ -4,7 +4,8 @@ Two words one edit apart stay at most one edit apart when their letters are redu
 to a few symbols. So each word gives the keys of all strings within one edit of its
 reduced form, a few dozen instead of hundreds over the full alphabet, and meets the
 words whose own reduced form has such a key. What meets is then compared as written.
-Keys are rolling hashes, so the work for a word grows with its length only.
+Of two such words, one finding the other is enough, which halves the keys. They are
+rolling hashes, so the work for a word grows with its length only.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SYMBOLS = 4
 BASE = 0x9E3779B97F4A7C15
 #: Letters up to which a word travels with its keys; longer ones are looked up for the few pairs that meet.
 CARRIED_LETTERS = 64
-#: Places in words that are edited at once.
+#: Places in words that are edited at once; a word that travels with its keys is never cut.
 PLACES_AT_ONCE = 100_000
 
 
@@ -70,40 +71,61 @@ def edit_keys(symbols: np.ndarray, start: int = 0, end: int | None = None) -> tu
     return whole[:, 0], np.concatenate(keys, axis=1)
 
 
-def _own_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, id, word) with the key of each word's reduced form."""
-    for batch in batches:
-        for members, symbols, carried in _same_length(batch):
-            yield _rows(np.arange(len(members)), edit_keys(symbols, 0, 0)[0], batch.column(0).take(members), carried)
+def _keys(around: bool):
+    """Maps (letters, others...) to (key, others...) for the key of each word's reduced form.
 
-
-def _around_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, id, word) with the keys of all strings within one edit of each word's reduced form."""
-    for batch in batches:
-        for members, symbols, carried in _same_length(batch):
-            for start in range(0, symbols.shape[1] + 1, PLACES_AT_ONCE):
-                keys = np.sort(edit_keys(symbols, start, start + PLACES_AT_ONCE)[1], axis=1)
-                new = np.ones(keys.shape, dtype=bool)
-                new[:, 1:] = keys[:, 1:] != keys[:, :-1]
-                yield _rows(np.nonzero(new)[0], keys[new], batch.column(0).take(members), carried)
-
-
-def _same_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array]]:
-    """Places in the batch, symbols and carried texts of its words, one length and a bounded number of letters at a time."""
+    With ``around``, it gives the keys within one edit instead, and ``same`` for the
+    reduced form itself. Two reduced forms are each in the other's neighbourhood, so
+    only keys from the word's own one on are kept.
+    """
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members, symbols in _same_length(batch.column(0)):
+                carried = [column.take(members) for column in batch.columns[1:]]
+                names = batch.schema.names[1:]
+                own = edit_keys(symbols, 0, 0)[0]
+                if not around:
+                    yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), *carried], names=["key", *names])
+                    continue
+                for start in range(0, symbols.shape[1] + 1, PLACES_AT_ONCE):
+                    keys = np.sort(edit_keys(symbols, start, start + PLACES_AT_ONCE)[1], axis=1)
+                    kept = keys >= own[:, None]
+                    kept[:, 1:] &= keys[:, 1:] != keys[:, :-1]
+                    row, found = pa.array(np.nonzero(kept)[0]), keys[kept]
+                    same = found == own[np.nonzero(kept)[0]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found.view(np.int64)), pa.array(same), *[column.take(row) for column in carried]],
+                        names=["key", "same", *names])
+
+    return keys_of
+
+
+def _same_length(words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Places and symbols of the words, one length and a bounded number of letters at a time."""
     by_length = defaultdict(list)
-    for i, word in enumerate(batch.column(1).to_pylist()):
-        by_length[len(word)].append((i, word))
+    for i, word in enumerate(words.to_pylist()):
+        by_length[len(word)].append((i, word.encode("latin-1")))
     for length, members in by_length.items():
         step = max(1, PLACES_AT_ONCE // (length + 1))
         for first in range(0, len(members), step):
             some = members[first : first + step]
-            carried = pa.array([word if length <= CARRIED_LETTERS else None for _, word in some], pa.string())
-            yield pa.array([i for i, _ in some]), reduced([word.encode("latin-1") for _, word in some]), carried
+            yield pa.array([i for i, _ in some]), reduced([word for _, word in some])
 
 
-def _rows(at: np.ndarray, keys: np.ndarray, ids: pa.Array, words: pa.Array) -> pa.RecordBatch:
-    at = pa.array(at)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids.take(at), words.take(at)], names=["key", "id", "word"])
+def _meetings(words: DataFrame, carried: dict[str, str]) -> DataFrame:
+    """Pairs of words whose reduced forms are at most one edit apart, each pair once; ``carried`` and, with other_, its twin.
+
+    A word's keys take many times its room, so they are made in as many tasks as a
+    shuffle has.
+    """
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = words.repartition(parts, "word").select(F.col("word").alias("letters"), *carried)
+    fields = ", ".join(f"{name} {kind}" for name, kind in carried.items())
+    around = spread.mapInArrow(_keys(True), f"key bigint, same boolean, {fields}")
+    own = spread.mapInArrow(_keys(False), f"key bigint, {fields}").withColumnsRenamed({c: f"other_{c}" for c in carried})
+    first = next(iter(carried))
+    return around.join(own, "key").where(F.col(first) != F.col(f"other_{first}")).where(
+        ~F.col("same") | (F.col(first) < F.col(f"other_{first}"))).drop("key", "same")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -112,20 +134,16 @@ def near_words(words: DataFrame) -> DataFrame:
     Each pair stands there in both orders; ``n`` is the other word's count.
     """
     ship_package(words.sparkSession)
-    known = words.select(F.xxhash64("word").alias("id"), "word", "n")
-    # A word's keys take many times the room of the word, so they are made in as many tasks as a shuffle has.
-    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = known.select("id", "word").repartition(parts, "id")
-    around = spread.mapInArrow(_around_keys, "key bigint, id bigint, word string")
-    own = spread.mapInArrow(_own_keys, "key bigint, other_id bigint, other string")
-    met = around.join(own, "key").where("id != other_id")
-    carried = F.col("word").isNotNull() & F.col("other").isNotNull()
-    short = met.where(carried & (F.levenshtein("word", "other", 1) == 1)).select("word", "other").join(
-        words.withColumnRenamed("word", "other"), "other")
-    long = met.where(~carried).select("id", "other_id").distinct().join(known.select("id", "word"), "id").join(
-        known.select(F.col("id").alias("other_id"), F.col("word").alias("other"), "n"), "other_id").where(
-        F.levenshtein("word", "other", 1) == 1)
-    return short.select("word", "other", "n").unionByName(long.select("word", "other", "n")).distinct()
+    near = F.levenshtein("word", "other_word", 1) == 1
+    short = _meetings(words.where(F.length("word") <= CARRIED_LETTERS), {"word": "string", "n": "bigint"}).where(near)
+    known = words.where(F.length("word") >= CARRIED_LETTERS).withColumn("id", F.xxhash64("word"))
+    met = _meetings(known, {"id": "bigint"}).distinct()
+    long = met.join(known, "id").join(known.toDF("other_word", "other_n", "other_id"), "other_id").where(near).where(
+        F.greatest(F.length("word"), F.length("other_word")) > CARRIED_LETTERS)
+    pairs = short.unionByName(long.select("word", "n", "other_word", "other_n"))
+    return pairs.select(F.inline(F.array(
+        F.struct("word", F.col("other_word").alias("other"), F.col("other_n").alias("n")),
+        F.struct(F.col("other_word").alias("word"), F.col("word").alias("other"), "n"))))
 
 
 def spelling_roots(forms: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def test_spelling_variants_equal_comparing_all_words(spark, monkeypatch):
             texts += [wrong[:-1] + "z "] * 2
     want = _plain_variants(texts)
     docs = spark.createDataFrame([(i % 9, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, word string")
-    for places in (spelling.PLACES_AT_ONCE, 16):
+    for places in (spelling.PLACES_AT_ONCE, spelling.CARRIED_LETTERS + 1):
         monkeypatch.setattr(spelling, "PLACES_AT_ONCE", places)
         got = {r.word: tuple(r)[1:] for r in spelling.spelling_variants(docs).collect()}
         assert got == want
