@@ -5,33 +5,38 @@ timestamp, so each wall-clock time becomes the instant whose UTC reading is that
 wall-clock time (no session-zone conversion); hourly windows then fall on the
 wall-clock hours whatever the session time zone.
 
-Hourly windows must accept revisions up to 72 hours late, so a window's value is
-only final once the watermark passes it. The hourly stream therefore runs in
-update mode into a keyed, replay-safe table (the row from the highest batch per
-key wins): windows still open when the input ends are already present with
-their latest value, and closed windows are never emitted again. Each batch also
-refreshes the trailing 24-hour band counts of the (station, window end) keys it
-touched, recomputed from the hourly table.
+Hourly windows take revisions until the stream's ingest time is 72 hours past their
+end; that ingest time is the clock that closes them. Each micro-batch writes, under its
+own number, the clock, the windows still open and what it emitted, and starts from what
+the one before left. So a window is emitted once, a batch run again replaces its own
+output, and the state holds open windows only. A reading later than that is compared
+with the emitted row of its window and replaces it if newer. The trailing band counts
+follow the same clock. At the end of the input, open windows are emitted apart, and
+replaced there if the stream goes on. The result doesn't depend on how rows are dealt
+over micro-batches, nor on their order.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.functions.timeutil import ntz_micros, trunc_hour
+from dustline.functions.timeutil import ntz, ntz_micros, trunc_hour
 from dustline.session import new_run_dir
-from dustline.sources.batches import read_batches, write_batch
+from dustline.sources.batches import batch_path, read_batches, write_batch
 from dustline.streaming.common import latest_per_key, run_available_now, table_stream
 
 HOURLY_KEY = ["data_owner", "station_id", "window_start"]
 HOURLY_COLUMNS = ["data_owner", "station_id", "window_start", "datetime", "ingest_datetime", "pm25_value", "pm25_aqi",
                   "pm25_color_id"]
+HOURLY_SCHEMA = ("data_owner string, station_id string, window_start timestamp_ntz, datetime timestamp_ntz, "
+                 "ingest_datetime timestamp_ntz, pm25_value double, pm25_aqi bigint, pm25_color_id bigint")
 BAND_KEY = ["data_owner", "station_id", "window_end"]
 DEDUPE_DELAY = "24 hours"
-REVISION_DELAY = "72 hours"
+REVISIONS = timedelta(hours=72)
 TRAILING_HOURS = 24
 
 
@@ -63,19 +68,21 @@ def stream_dedupe_reads(spark: SparkSession, tables_dir: str, root: str | None =
 
 # --- newest revision per station and hour ------------------------------------------------------------
 
-def hourly_latest_updates(reads: DataFrame, delay: str = REVISION_DELAY) -> DataFrame:
-    """Streaming aggregate: per station and tumbling hour of reading time, the newest revision."""
-    timed = reads.where(F.col("station_id").isNotNull()).withColumn("_t", event_time("datetime"))
-    agg = timed.withWatermark("_t", delay).groupBy("data_owner", "station_id", F.window("_t", "1 hour")).agg(
-        F.max_by(
-            F.struct("datetime", "ingest_datetime", "pm25_value", "pm25_aqi", "pm25_color_id"),
-            F.struct("ingest_datetime", "datetime", "pm25_value"),
-        ).alias("r")
-    )
-    return agg.select(
-        "data_owner", "station_id", trunc_hour(F.col("r.datetime")).alias("window_start"),
-        "r.datetime", "r.ingest_datetime", "r.pm25_value", "r.pm25_aqi", "r.pm25_color_id",
-    )
+def newest_per_hour(rows: DataFrame) -> DataFrame:
+    """One reading per station and window: the one ingested last, ties by its other values, nulls smallest."""
+    order = ["ingest_datetime", "datetime", "pm25_value", "pm25_aqi", "pm25_color_id"]
+    return rows.groupBy(*HOURLY_KEY).agg(F.max(F.struct(*order)).alias("_r")).select(*HOURLY_KEY, "_r.*").select(*HOURLY_COLUMNS)
+
+
+def hourly_latest_batch(reads: DataFrame) -> DataFrame:
+    """The newest reading per station and hour of reading time, in one batch query."""
+    return newest_per_hour(reads.where("station_id IS NOT NULL").withColumn("window_start", trunc_hour("datetime")))
+
+
+def window_ends(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
+    """Every hourly row with the end of each trailing window that it falls into."""
+    ends = f"sequence(window_start + INTERVAL 1 HOUR, window_start + INTERVAL {hours} HOURS, INTERVAL 1 HOUR)"
+    return hourly.select("data_owner", "station_id", "pm25_color_id", F.explode(F.expr(ends)).alias("window_end"))
 
 
 def band_counts(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
@@ -84,85 +91,109 @@ def band_counts(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
     Each hourly row belongs to the ``hours`` windows ending 1..hours hours after its
     start (a generator, so the work is linear in rows); band 0 fills the window.
     """
-    ends = hourly.select(
-        "data_owner", "station_id", "pm25_color_id",
-        F.explode(F.sequence(F.col("window_start") + F.expr("INTERVAL 1 HOUR"),
-                             F.col("window_start") + F.expr(f"INTERVAL {hours} HOURS"),
-                             F.expr("INTERVAL 1 HOUR"))).alias("window_end"),
-    )
+    ends = window_ends(hourly, hours)
     counts = [F.count_if(F.col("pm25_color_id") == k).cast("bigint").alias(f"accum_color_{k}") for k in range(1, 6)]
     agg = ends.groupBy(*BAND_KEY).agg(*counts)
     zero = (F.lit(hours) - sum((F.col(f"accum_color_{k}") for k in range(2, 6)), F.col("accum_color_1"))).cast("bigint")
     return agg.select(*BAND_KEY, zero.alias("accum_color_0"), *[f"accum_color_{k}" for k in range(1, 6)])
 
 
-def hourly_and_bands(updates: DataFrame, root: str, checkpoint: str, hours: int = TRAILING_HOURS):
-    """A stream writer keeping ``root/hourly`` and ``root/bands`` as keyed, replay-safe tables."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dated = batch.withColumn("window_day", F.to_date("window_start"))
-        write_batch(dated, f"{root}/hourly", batch_id, ["window_day"])
-        # Continue from the written rows (the micro-batch is not reused in several branches); an empty
-        # batch wrote no files, so the read names its schema.
-        batch = spark.read.schema(dated.schema).parquet(f"{root}/hourly/batch={batch_id}").drop("window_day")
-        bounds = batch.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        # Only the days a touched window can reach are read back (partition pruning on window_day).
-        lo_day = (bounds["lo"] - timedelta(hours=hours)).date()
-        hi_day = (bounds["hi"] + timedelta(hours=hours)).date()
-        history = read_batches(spark, f"{root}/hourly").where(F.col("window_day").between(lo_day, hi_day))
-        hourly = latest_per_key(history.drop("window_day"), HOURLY_KEY)
-        touched = batch.select(
-            "data_owner", "station_id",
-            F.explode(F.sequence(F.col("window_start") + F.expr("INTERVAL 1 HOUR"),
-                                 F.col("window_start") + F.expr(f"INTERVAL {hours} HOURS"),
-                                 F.expr("INTERVAL 1 HOUR"))).alias("window_end"),
-        ).distinct()
-        # Hourly rows that can fall in a touched window: same station, start within the trailing span.
-        span = batch.groupBy("data_owner", "station_id").agg(
-            F.min("window_start").alias("_lo"), F.max("window_start").alias("_hi")
-        )
-        nearby = hourly.join(span, ["data_owner", "station_id"]).where(
-            (F.col("window_start") > F.col("_lo") - F.expr(f"INTERVAL {hours} HOURS"))
-            & (F.col("window_start") < F.col("_hi") + F.expr(f"INTERVAL {hours} HOURS"))
-        ).drop("_lo", "_hi")
-        refreshed = band_counts(nearby, hours).join(touched, BAND_KEY, "left_semi")
-        write_batch(refreshed, f"{root}/bands", batch_id)
-
-    return updates.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-
-
-def run_hourly(spark: SparkSession, tables_dir: str, root: str) -> None:
-    updates = hourly_latest_updates(table_stream(spark, tables_dir, "station_reads"))
-    run_available_now(hourly_and_bands(updates, root, f"{root}/_checkpoint"))
+def _closed(end: str, clock: datetime | None):
+    """Whether a window that ends at ``end`` takes no more revisions once the stream's ingest time is ``clock``."""
+    return F.lit(False) if clock is None else F.expr(end) <= ntz(clock - REVISIONS)
+
+
+def _last_batch(spark: SparkSession, root: str, before: int | None = None) -> tuple[int | None, datetime | None]:
+    """The latest micro-batch written, before one if given, and the clock it left."""
+    clocks = read_batches(spark, f"{root}/clock", before)
+    return (None, None) if clocks is None else tuple(clocks.agg(F.max("batch"), F.max_by("clock", "batch")).first())
+
+
+def _open_windows(spark: SparkSession, root: str, batch_id: int | None) -> DataFrame:
+    """Windows that a micro-batch left open; none before the first."""
+    empty = spark.createDataFrame([], HOURLY_SCHEMA)
+    return empty if batch_id is None else spark.read.schema(HOURLY_SCHEMA).parquet(batch_path(f"{root}/open", batch_id))
+
+
+def _emitted_hours(spark: SparkSession, root: str, days: Iterable[date], before: int) -> DataFrame:
+    """The valid rows of all windows emitted for some days, in micro-batches before one."""
+    hours = read_batches(spark, f"{root}/hourly", before)
+    if hours is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return latest_per_key(hours.where(F.col("window_day").isin(*days)).drop("window_day"), HOURLY_KEY).select(*HOURLY_COLUMNS)
+
+
+def _days_of(rows: DataFrame) -> set[date]:
+    """The days that windows start on: a few dates, however many rows there are."""
+    return {row[0] for row in rows.select(F.to_date("window_start")).distinct().collect()}
+
+
+def apply_hourly_batch(batch: DataFrame, batch_id: int, root: str, hours: int = TRAILING_HOURS) -> None:
+    """Take in one micro-batch of readings; emit the windows and band counts that became final, and corrected ones."""
+    spark = batch.sparkSession
+    last, before = _last_batch(spark, root, batch_id)
+    latest = batch.agg(F.max("ingest_datetime")).first()[0]
+    if latest is None:
+        return
+    clock = max(latest, before or latest)
+    new = hourly_latest_batch(batch).checkpoint()
+    end = "window_start + INTERVAL 1 HOUR"
+    late = new.where(_closed(end, before))
+    emitted = _emitted_hours(spark, root, _days_of(late), batch_id).join(late.select(*HOURLY_KEY), HOURLY_KEY, "left_semi")
+    corrected = newest_per_hour(late.unionByName(emitted)).exceptAll(emitted)
+    standing = newest_per_hour(new.where(~_closed(end, before)).unionByName(_open_windows(spark, root, last))).checkpoint()
+    write_batch(standing.where(~_closed(end, clock)), f"{root}/open", batch_id)
+    final = standing.where(_closed(end, clock)).unionByName(corrected)
+    write_batch(final.withColumn("window_day", F.to_date("window_start")), f"{root}/hourly", batch_id, ["window_day"])
+
+    final = spark.read.schema(f"{HOURLY_SCHEMA}, window_day date").parquet(batch_path(f"{root}/hourly", batch_id))
+    days = {day + timedelta(days=n) for day in _days_of(final) for n in (-1, 0, 1)}
+    if before:
+        first = (before - REVISIONS - timedelta(hours=hours)).date()
+        days |= {first + timedelta(days=n) for n in range((clock - REVISIONS).date().toordinal() - first.toordinal() + 1)}
+    counts = band_counts(_emitted_hours(spark, root, days, batch_id + 1), hours).where(_closed("window_end", clock))
+    changed = window_ends(final, hours).select(*BAND_KEY).distinct().withColumn("_changed", F.lit(True))
+    due = counts.join(changed, BAND_KEY, "left").where(~_closed("window_end", before) | F.col("_changed")).drop("_changed")
+    write_batch(due, f"{root}/bands", batch_id)
+    write_batch(spark.createDataFrame([(clock,)], "clock timestamp_ntz").coalesce(1), f"{root}/clock", batch_id)
+
+
+def run_hourly(reads: DataFrame, root: str) -> None:
+    """Run the stream until its input ends, then emit what is still open to folders of its own."""
+    spark = reads.sparkSession
+    writer = reads.writeStream.foreachBatch(lambda batch, batch_id: apply_hourly_batch(batch, batch_id, root))
+    run_available_now(writer.option("checkpointLocation", f"{root}/_checkpoint"))
+    last, clock = _last_batch(spark, root)
+    standing = _open_windows(spark, root, last)
+    standing.write.mode("overwrite").parquet(f"{root}/hourly_at_end")
+    since = [] if clock is None else [
+        (clock - REVISIONS).date() - timedelta(days=n) for n in range(-1, 2 + TRAILING_HOURS // 24)]
+    recent = _emitted_hours(spark, root, since, (last or 0) + 1).unionByName(standing)
+    band_counts(recent).where(~_closed("window_end", clock)).write.mode("overwrite").parquet(f"{root}/bands_at_end")
+
+
+def _final_rows(spark: SparkSession, root: str, name: str, keys: list[str], columns: list[str]) -> DataFrame:
+    at_end = spark.read.parquet(f"{root}/{name}_at_end").select(*columns)
+    emitted = read_batches(spark, f"{root}/{name}")
+    return at_end if emitted is None else latest_per_key(emitted.select(*columns, "batch"), keys).select(
+        *columns).unionByName(at_end)
 
 
 def stream_hourly_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The newest reading per station and hour, from the fact table read as a stream."""
     root = root or new_run_dir(spark, "hourly_latest")
-    run_hourly(spark, tables_dir, root)
-    return latest_per_key(spark.read.parquet(f"{root}/hourly").drop("window_day"), HOURLY_KEY).select(*HOURLY_COLUMNS)
+    run_hourly(table_stream(spark, tables_dir, "station_reads"), root)
+    return _final_rows(spark, root, "hourly", HOURLY_KEY, HOURLY_COLUMNS)
 
 
 def stream_band_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Hours in each pollution band over the trailing 24 hours, per station and hour, from the fact table as a stream."""
     root = root or new_run_dir(spark, "band_counts")
-    run_hourly(spark, tables_dir, root)
-    bands = latest_per_key(spark.read.parquet(f"{root}/bands"), BAND_KEY)
-    return bands.select(*BAND_KEY, *[f"accum_color_{k}" for k in range(6)])
-
+    run_hourly(table_stream(spark, tables_dir, "station_reads"), root)
+    return _final_rows(spark, root, "bands", BAND_KEY, [*BAND_KEY, *[f"accum_color_{k}" for k in range(6)]])
 
-# --- batch twins and DuckDB statements ---------------------------------------------------------------
-
-def hourly_latest_batch(reads: DataFrame) -> DataFrame:
-    """The same newest-revision table computed in one batch query (for comparison)."""
-    keyed = reads.where(F.col("station_id").isNotNull())
-    agg = keyed.groupBy("data_owner", "station_id", F.date_trunc("hour", "datetime").cast("timestamp_ntz").alias("window_start")).agg(
-        F.max_by(F.struct("datetime", "ingest_datetime", "pm25_value", "pm25_aqi", "pm25_color_id"),
-                 F.struct("ingest_datetime", "datetime", "pm25_value")).alias("r")
-    )
-    return agg.select("data_owner", "station_id", "window_start", "r.*")
 
+# --- DuckDB statements over views named as the tables -----------------------------------------------
 
 STREAM_DEDUPE_READS_SQL = "SELECT DISTINCT * FROM station_reads"
 
@@ -172,7 +203,8 @@ SELECT data_owner, station_id, window_start, r.datetime AS datetime, r.ingest_da
 FROM (SELECT data_owner, station_id, date_trunc('hour', datetime) AS window_start,
              arg_max(struct_pack(datetime := datetime, ingest_datetime := ingest_datetime, pm25_value := pm25_value,
                                  pm25_aqi := pm25_aqi, pm25_color_id := pm25_color_id),
-                     struct_pack(i := ingest_datetime, d := datetime, v := pm25_value)) AS r
+                     struct_pack(i := ingest_datetime, d := datetime, kv := pm25_value IS NOT NULL, v := pm25_value,
+                                 ka := pm25_aqi IS NOT NULL, a := pm25_aqi, c := pm25_color_id)) AS r
       FROM station_reads WHERE station_id IS NOT NULL GROUP BY 1, 2, 3)
 """
 

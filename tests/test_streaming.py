@@ -90,3 +90,44 @@ def test_warehouse_batch_replay_changes_nothing(spark, small_dir):
     current = spark.read.parquet(f"{root}/station_info").where("batch = 1 AND is_current")
     assert current.groupBy("data_owner", "station_id").count().where("count > 1").count() <= \
         stations.where("is_current").groupBy("data_owner", "station_id").count().where("count > 1").count()
+
+
+def _reading(station, when, value, ingest, band=1):
+    return (None, ingest, when, station, None, value, band, "NT")
+
+
+def test_hourly_windows_do_not_depend_on_how_rows_arrive(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from dustline.streaming import readings
+
+    start = datetime(2026, 11, 1)
+    rows = []
+    for hour in range(0, 200, 3):
+        when = start + timedelta(hours=hour, minutes=hour % 7)
+        rows.append(_reading("a" if hour % 2 else "b", when, float(hour), when + timedelta(hours=1), hour % 6))
+        rows.append(_reading("a", when.replace(minute=5), hour / 2, when + timedelta(hours=2 + hour % 60), 5 - hour % 6))
+    # A correction eleven days late, a stale copy that late, and a window that only a late reading has.
+    rows += [_reading("a", start + timedelta(hours=3), 99.0, start + timedelta(days=11), 5),
+             _reading("a", start + timedelta(hours=9), 98.0, start - timedelta(days=1), 5),
+             _reading("c", start + timedelta(hours=1), 7.0, start + timedelta(days=11, hours=1)), _reading(None, start, 1.0, start)]
+    schema = ("station_info_id string, ingest_datetime timestamp_ntz, datetime timestamp_ntz, station_id string, pm25_aqi bigint, "
+              "pm25_value double, pm25_color_id bigint, data_owner string")
+    want_hours = sorted(map(tuple, readings.hourly_latest_batch(spark.createDataFrame(rows, schema)).collect()), key=repr)
+    want_bands = sorted(map(tuple, readings.band_counts(
+        readings.hourly_latest_batch(spark.createDataFrame(rows, schema))).collect()), key=repr)
+    arrived = sorted(rows, key=lambda r: r[1])
+    mixed = arrived[60:90] + arrived[:30] + arrived[90:] + arrived[30:60]
+    for name, order, files in (("one", arrived, 1), ("many", arrived, 5), ("mixed", mixed, 4)):
+        root, size = str(tmp_path / name), -(-len(rows) // files)
+        for i in range(files):
+            spark.createDataFrame(order[i * size : (i + 1) * size], schema).coalesce(1).write.parquet(f"{root}/landing/part_{i}")
+        readings.run_hourly(folder_stream(spark, f"{root}/landing/*", spark.createDataFrame([], schema).schema, 1), root)
+        hours = readings._final_rows(spark, root, "hourly", readings.HOURLY_KEY, readings.HOURLY_COLUMNS)
+        assert sorted(map(tuple, hours.collect()), key=repr) == want_hours, name
+        columns = [*readings.BAND_KEY, *[f"accum_color_{k}" for k in range(6)]]
+        assert sorted(map(tuple, readings._final_rows(spark, root, "bands", readings.BAND_KEY, columns).collect()), key=repr) == want_bands
+        emitted = spark.read.parquet(f"{root}/hourly")
+        again = emitted.groupBy(*readings.HOURLY_KEY).count().where("count > 1")
+        if name != "mixed":
+            assert {(r.station_id, r.window_start) for r in again.collect()} <= {("a", start + timedelta(hours=3))}
