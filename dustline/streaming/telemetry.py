@@ -1,24 +1,17 @@
-"""Streams over device telemetry: valid samples, and switch state changes with per-device state."""
+"""Streams over device telemetry: valid samples, and switch state changes from summaries by device and day."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import functions as F
 
-from dustline.plans.telemetry import present_number
-from dustline.session import new_run_dir, ship_package
-from dustline.streaming.common import run_available_now, table_stream
+from dustline.plans.telemetry import present_number, switch_changes, switch_days
+from dustline.session import new_run_dir
+from dustline.sources.batches import batch_path, read_batches, write_batch
+from dustline.streaming.common import latest_per_key, run_available_now, table_stream
 
-INITIAL_SWITCH_STATE = "off"
-CHANGE_SCHEMA = StructType([
-    StructField("device_id", StringType()), StructField("seq", LongType()),
-    StructField("sent_at", TimestampNTZType()), StructField("switch_state", StringType()),
-])
-STATE_SCHEMA = StructType([StructField("state", StringType())])
+SAMPLE_SCHEMA = ("device_id string, seq bigint, sent_at timestamp_ntz, temperature_c double, humidity_pct double, "
+                 "switch_state string")
 
 
 def valid_telemetry(samples: DataFrame) -> DataFrame:
@@ -34,40 +27,38 @@ def stream_valid_telemetry(spark: SparkSession, tables_dir: str, root: str | Non
     return spark.read.parquet(f"{root}/out")
 
 
-def _switch_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the samples where a device's switch state changes, carrying the last state across batches.
+def apply_switch_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store one micro-batch of samples by day and work out anew what the devices in it did on those days.
 
-    Within a micro-batch samples are taken in (sent_at, seq) order, exact repeats
-    once, null states skipped; the comparison trims and lower-cases.
+    A day's summary doesn't depend on other days, so a sample may arrive in any order
+    and however late. Both folders are the batch's own: one run again replaces them.
     """
-    previous = state.get[0] if state.exists else INITIAL_SWITCH_STATE
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates().dropna(subset=["switch_state"]).sort_values(["sent_at", "seq"], kind="mergesort")
-    keep = []
-    for i, value in zip(pdf.index, pdf["switch_state"]):
-        current = value.strip().lower()
-        if current != previous:
-            keep.append(i)
-            previous = current
-    state.update((previous,))
-    out = pdf.loc[keep, ["device_id", "seq", "sent_at", "switch_state"]]
-    yield out
-
-
-def switch_changes(samples: DataFrame) -> DataFrame:
-    """Per-device stateful change detection (``applyInPandasWithState``); every device starts off."""
-    ship_package(samples.sparkSession)
-    return samples.groupBy("device_id").applyInPandasWithState(
-        _switch_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    spark = batch.sparkSession
+    write_batch(batch.withColumn("day", F.to_date("sent_at")), f"{root}/samples", batch_id, ["day"])
+    arrived = spark.read.schema(f"{SAMPLE_SCHEMA}, day date").parquet(batch_path(f"{root}/samples", batch_id))
+    touched = arrived.select("device_id", "day").distinct()
+    # The few dates that a micro-batch holds samples of; only their folders are read.
+    days = [row[0] for row in touched.select("day").distinct().collect()]
+    if days:
+        stored = read_batches(spark, f"{root}/samples", batch_id + 1).where(F.col("day").isin(*days))
+        write_batch(switch_days(stored.join(touched, ["device_id", "day"], "left_semi")), f"{root}/days", batch_id)
+
+
+def run_switch_changes(samples: DataFrame, root: str) -> DataFrame:
+    """Run the stream until its input ends; the samples where a device's switch state changes, so far."""
+    spark = samples.sparkSession
+    kept = samples.select("device_id", "seq", "sent_at", "temperature_c", "humidity_pct", "switch_state")
+    writer = kept.writeStream.foreachBatch(lambda batch, batch_id: apply_switch_batch(batch, batch_id, root))
+    run_available_now(writer.option("checkpointLocation", f"{root}/_checkpoint"))
+    days = read_batches(spark, f"{root}/days")
+    if days is None:
+        return spark.createDataFrame([], "device_id string, seq bigint, sent_at timestamp_ntz, switch_state string")
+    return switch_changes(latest_per_key(days, ["device_id", "day"]))
 
 
 def stream_switch_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    root = root or new_run_dir(spark, "switch_changes")
-    stream = switch_changes(table_stream(spark, tables_dir, "device_telemetry").drop("received_at"))
-    run_available_now(stream.writeStream.format("parquet").option("path", f"{root}/out")
-                      .option("checkpointLocation", f"{root}/_checkpoint").outputMode("append"))
-    return spark.read.parquet(f"{root}/out")
+    """The telemetry samples where a device's switch state changes; every device starts off."""
+    return run_switch_changes(table_stream(spark, tables_dir, "device_telemetry"), root or new_run_dir(spark, "switch_changes"))
 
 
 STREAM_VALID_TELEMETRY_SQL = """

@@ -67,6 +67,7 @@ CASES = [
     ("documents", "doc_field_exists", "DOC_FIELD_EXISTS_SQL"),
     ("documents", "doc_delete_rows", "DOC_DELETE_ROWS_SQL"),
     ("extract", "flatten_ocr_results", "FLATTEN_OCR_RESULTS_SQL"),
+    ("telemetry", "device_daily_on_time", "DEVICE_DAILY_ON_TIME_SQL"),
     ("telemetry", "telemetry_melt", "TELEMETRY_MELT_SQL"),
     ("telemetry", "telemetry_correlation", "TELEMETRY_CORRELATION_SQL"),
 ]

@@ -7,10 +7,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from dustline.plans import feeds
+from dustline.plans.telemetry import daily_on_time
 from dustline.sources.tables import read_table
 from dustline.streaming.common import folder_stream, run_available_now
 from dustline.streaming.ingest import feed_ingest, read_processed
-from dustline.streaming.telemetry import switch_changes
+from dustline.streaming.telemetry import run_switch_changes
 
 
 def _land_in_parts(df, folder, column, cuts):
@@ -46,23 +47,36 @@ def test_feed_ingest_restart_processes_each_snapshot_once(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_switch_changes_across_batches(spark):
-    # Made-up samples of one device, split over three arrivals; the first sample repeats the start state.
+def test_switch_changes_in_any_order_of_arrival(spark):
+    # Made-up samples of two devices; the first sample repeats the start state.
     rows = [("d1", 1, "2026-11-28 00:00:00", "off"), ("d1", 2, "2026-11-28 00:00:30", "on"),
             ("d1", 3, "2026-11-28 00:01:00", " ON "), ("d1", 4, "2026-11-28 00:01:30", None),
             ("d1", 5, "2026-11-28 00:02:00", "off"), ("d1", 5, "2026-11-28 00:02:00", "off"),
-            ("d2", 1, "2026-11-28 00:00:00", "on")]
-    df = spark.createDataFrame(rows, "device_id string, seq long, sent_at string, switch_state string").withColumn(
-        "sent_at", F.col("sent_at").cast("timestamp_ntz"))
-    work = tempfile.mkdtemp(prefix="switch-test-")
-    for i, (lo, hi) in enumerate([(1, 2), (3, 4), (5, 6)]):
-        df.where(F.col("seq").between(lo, hi)).coalesce(1).write.parquet(f"{work}/landing/part_{i}")
-    stream = folder_stream(spark, f"{work}/landing/*", df.schema, max_files_per_trigger=1)
-    writer = (switch_changes(stream).writeStream.format("parquet").option("path", f"{work}/out")
-              .option("checkpointLocation", f"{work}/checkpoint").outputMode("append"))
-    run_available_now(writer)
-    got = sorted((r["device_id"], r["seq"]) for r in spark.read.parquet(f"{work}/out").collect())
-    assert got == [("d1", 2), ("d1", 5), ("d2", 1)]
+            ("d1", 6, "2026-11-29 00:02:00", "off"), ("d1", 7, "2026-11-30 00:02:00", "on"), ("d2", 1, "2026-11-28 00:00:00", "on")]
+    df = spark.createDataFrame([(*r, 1.0, None) for r in rows],
+                               "device_id string, seq long, sent_at string, switch_state string, temperature_c double, "
+                               "humidity_pct double").withColumn("sent_at", F.col("sent_at").cast("timestamp_ntz"))
+    for arrivals in ([(1, 2), (3, 4), (5, 7)], [(7, 7), (3, 5), (6, 6), (1, 2)]):
+        work = tempfile.mkdtemp(prefix="switch-test-")
+        for i, (lo, hi) in enumerate(arrivals[:-1]):
+            df.where(F.col("seq").between(lo, hi)).coalesce(1).write.parquet(f"{work}/landing/part_{i}")
+        run_switch_changes(folder_stream(spark, f"{work}/landing/*", df.schema, max_files_per_trigger=1), f"{work}/out")
+        # Restart from the same checkpoint once the rest has arrived.
+        df.where(F.col("seq").between(*arrivals[-1])).coalesce(1).write.parquet(f"{work}/landing/part_later")
+        found = run_switch_changes(folder_stream(spark, f"{work}/landing/*", df.schema, max_files_per_trigger=1), f"{work}/out")
+        assert sorted((r["device_id"], r["seq"]) for r in found.collect()) == [("d1", 2), ("d1", 5), ("d1", 7), ("d2", 1)]
+
+
+def test_on_time_is_split_at_midnight(spark):
+    # Made-up samples: on from 22:00 over a day without samples to 01:00 two days later.
+    rows = [("d", 1, "2026-11-27 21:00:00", "off"), ("d", 2, "2026-11-27 22:00:00", "on"), ("d", 3, "2026-11-29 01:00:00", "Off "),
+            ("d", 4, "2026-11-29 02:00:00", "broken"), ("d", 5, "2026-11-29 03:00:00", "on"), ("d", 5, "2026-11-29 03:00:00", "on"),
+            ("e", 1, "2026-11-27 10:00:00", "on")]
+    df = spark.createDataFrame([(*r, 1.0, 2.0) for r in rows],
+                               "device_id string, seq long, sent_at string, switch_state string, temperature_c double, "
+                               "humidity_pct double").withColumn("sent_at", F.col("sent_at").cast("timestamp_ntz"))
+    got = sorted((r.device_id, r.day.day, r.on_seconds, r.samples, r.switches) for r in daily_on_time(df).collect())
+    assert got == [("d", 27, 7200.0, 2, 1), ("d", 28, 86400.0, 0, 0), ("d", 29, 3600.0, 2, 2), ("e", 27, 0.0, 1, 1)]
 
 
 def test_warehouse_batch_replay_changes_nothing(spark, small_dir):
