@@ -196,3 +196,33 @@ def group_tables(html: str, marker: str = "wikitable", wanted=("Pos", "Team", "P
             vals = [body_rows[r].get(c) if c is not None else None for c in cols]
             out.append((label, _as_int(vals[0]), vals[1], _as_int(vals[2])))
     return out
+
+
+def tables_holding(html: str, words: str) -> list[tuple[list[str], str | None]]:
+    """(texts of the first row's cells, text of the first cell with ``words``) per table whose text holds them.
+
+    Of nested tables only the innermost counts. A cell is listed once, whatever it spans.
+    """
+    held = [t for t in tables_of(html) if words in t.text()]
+    outer = set()
+    for table in held:
+        above = table.parent
+        while above is not None:
+            outer.add(id(above))
+            above = above.parent
+    out = []
+    for table in held:
+        if id(table) not in outer:
+            rows = [[c.text() for c in row.children if isinstance(c, Node) and c.tag in ("td", "th")] for row in _rows_of(table)]
+            out.append((rows[0] if rows else [], next((text for row in rows for text in row if words in text), None)))
+    return out
+
+
+def records(html: str, tag: str, class_name: str | None, fields: dict[str, tuple[str, str | None]]) -> list[list[str | None]]:
+    """One list of values per ``tag`` element with a class: for each field the first such element's text or attribute."""
+    out = []
+    for node in parse_html(html).iter():
+        if node.tag == tag and (class_name is None or class_name in node.classes()):
+            found = [(node.find_first(inner), attribute) for inner, attribute in fields.values()]
+            out.append([one and (one.text() if attribute is None else one.attrs.get(attribute)) for one, attribute in found])
+    return out

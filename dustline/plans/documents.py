@@ -11,6 +11,9 @@ is parsed; predicates are Spark Columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,6 +209,101 @@ def doc_delete_rows(spark: SparkSession, tables_dir: str, delete_all: bool = Fal
     return delete_rows(_docs(spark, tables_dir), None if delete_all else courses_missing_or_empty())
 
 
+# --- lists of changes ------------------------------------------------------------------------------
+
+@dataclass(frozen=True)
+class Change:
+    """One change to a collection: set or remove top-level fields of matching documents, or delete them.
+
+    ``values`` maps fields to JSON text, or to None to remove them; no values delete the
+    document. ``first_only`` takes the match with the smallest id alone.
+    """
+
+    name: str
+    condition: Callable[[], Column]
+    values: Mapping[str, str | None] | None = None
+    first_only: bool = False
+
+
+def apply_changes(docs: DataFrame, changes: Sequence[Change]) -> tuple[DataFrame, list[tuple[str, int, int]]]:
+    """The collection after all changes in order, each seeing the ones before; and (name, matched, changed) of each.
+
+    Once a first match is known by its id, every change is a matter of one row. So the
+    collection is only read for each change, to count matches, and never written between.
+    """
+    counts = []
+    docs = docs.select("doc_id", "body")
+    for change in changes:
+        now = parsed(docs).withColumn("_match", F.coalesce(change.condition(), F.lit(False)))
+        matched, first = now.where("_match").agg(F.count("*"), F.min("doc_id")).first()
+        counts.append((change.name, matched, min(matched, 1) if change.first_only else matched))
+        hit = F.col("_match") & (F.col("doc_id") == F.lit(first) if change.first_only else F.lit(True))
+        if not matched:
+            continue
+        if change.values is None:
+            docs = now.where(~hit).select("doc_id", "body")
+            continue
+        kept = F.map_filter(_object_map(), lambda k, _v: ~k.isin(*change.values))
+        added = [x for k, v in change.values.items() if v is not None for x in (F.lit(k), F.parse_json(F.lit(v)))]
+        body = F.to_json(F.map_concat(kept, F.create_map(*added)) if added else kept)
+        docs = now.select("doc_id", F.when(hit, body).otherwise(F.col("body")).alias("body"))
+    return docs, counts
+
+
+#: Tidies study data: the first open question on full-time study is answered no, the others yes; empty grades go.
+STUDY_CHANGES = [
+    Change("first without fullTime", lambda: ~present("$.fullTime"), {"fullTime": "false"}, first_only=True),
+    Change("others without fullTime", lambda: ~present("$.fullTime"), {"fullTime": "true"}),
+    Change("first null gpa", lambda: is_json_null("$.gpa"), {"gpa": None}, first_only=True),
+    Change("first part-time", lambda: F.try_variant_get(doc(), "$.fullTime", "boolean") == F.lit(False), first_only=True),
+    Change("without gpa", lambda: ~present("$.gpa")),
+]
+
+
+def doc_apply_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The student collection after a list of changes, written to a new folder with the counts of matches beside it."""
+    root = root or new_run_dir(spark, "changed-students")
+    changed, counts = apply_changes(_docs(spark, tables_dir), STUDY_CHANGES)
+    changed.write.parquet(f"{root}/student_docs")
+    spark.createDataFrame(counts, "change string, matched bigint, changed bigint").coalesce(1).write.parquet(f"{root}/matches")
+    return spark.read.parquet(f"{root}/student_docs")
+
+
+# --- views of documents ----------------------------------------------------------------------------
+
+def _without(value: Column, path: Sequence[str], arrays: bool = True) -> Column:
+    """A VARIANT without what stands at ``path``, within an object or within every object of an array."""
+    kind = F.schema_of_variant(value)
+    fields = F.from_json(F.to_json(value), "map<string,variant>")
+    if len(path) == 1:
+        fields = F.map_filter(fields, lambda k, _v: k != path[0])
+    else:
+        fields = F.transform_values(fields, lambda k, v: F.when(k == path[0], _without(v, path[1:])).otherwise(v))
+    result = F.when(kind.startswith("OBJECT"), F.parse_json(F.to_json(fields)))
+    if arrays:
+        each = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: _without(x, path, arrays=False))
+        result = result.when(kind.startswith("ARRAY"), F.parse_json(F.to_json(each)))
+    return result.otherwise(value)
+
+
+def field_views(docs: DataFrame, include: Sequence[str], exclude: Sequence[str]) -> DataFrame:
+    """(doc_id, included, excluded): each body with only some top-level fields, and without some dotted paths.
+
+    Missing fields stay missing and null ones null; an object left empty stays.
+    """
+    rest = F.parse_json("body")
+    for path in exclude:
+        rest = _without(rest, path.split("."), arrays=False)
+    only = F.map_filter(_object_map(), lambda k, _v: k.isin(*include))
+    return docs.select("doc_id", F.to_json(only).alias("included"), F.to_json(rest).alias("excluded"))
+
+
+def doc_field_views(spark: SparkSession, tables_dir: str, include: Sequence[str] = ("name", "gpa", "courses"),
+                    exclude: Sequence[str] = ("address.street", "address.zip", "grades.score")) -> DataFrame:
+    """Two views of each student: one with only chosen fields, one with private fields taken out."""
+    return field_views(_docs(spark, tables_dir), include, exclude)
+
+
 # --- DuckDB statements over views named as the tables (JSON functions) ----------------------
 
 DOC_FIELD_EXISTS_SQL = """

@@ -80,6 +80,55 @@ def collect_group_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_tables(_pages(spark, tables_dir))
 
 
+def page_records(pages: DataFrame, tag: str, class_name: str | None, fields: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """One row per container element on every page: (page_id, position, a text column for each field).
+
+    A container is an element ``tag``, with a class if given. ``fields`` names columns
+    and says where each is found in the container: the first element of a tag, and its
+    attribute, or None for its text. What isn't there is null.
+    """
+    ship_package(pages.sparkSession)
+    schema = StructType([StructField("page_id", LongType()), StructField("position", IntegerType()),
+                         *[StructField(name, StringType()) for name in fields]])
+
+    def extract(html: str) -> list[tuple]:
+        return [(i, *values) for i, values in enumerate(H.records(html, tag, class_name, fields))]
+
+    return pages.select("page_id", "html").mapInPandas(_per_page(extract, schema.fieldNames()), schema)
+
+
+#: The text that tells a match table from others on a standings page.
+VENUE = "Venue:"
+#: A year as the last part of an address's path, and a score of two whole numbers.
+YEAR = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*+)?+[^?#]*/([0-9]{4})(?:[?#].*)?$"
+SCORE = r"^([0-9]+) ?[-\u2013] ?([0-9]+)$"
+
+
+def match_results(pages: DataFrame) -> DataFrame:
+    """One row per match table, told by its venue: teams, score with both goals, venue, and the year in the address."""
+    ship_package(pages.sparkSession)
+
+    def extract(html: str) -> list[tuple]:
+        return [(i, *(cells + [None] * 3)[:3], told) for i, (cells, told) in enumerate(H.tables_holding(html, VENUE))]
+
+    columns = ["page_id", "match_no", "home", "score", "away", "told"]
+    found = pages.select("page_id", "html").mapInPandas(
+        _per_page(extract, columns), "page_id bigint, match_no int, home string, score string, away string, told string")
+
+    def whole(text, pattern: str, group: int):
+        return F.regexp_extract(text, pattern, group).try_cast("int")
+
+    return found.join(pages.select("page_id", "url"), "page_id").select(
+        "page_id", "match_no", whole("url", YEAR, 1).alias("year"), "home", "score", "away",
+        whole("score", SCORE, 1).alias("home_goals"), whole("score", SCORE, 2).alias("away_goals"),
+        F.trim(F.expr(f"substring(told, locate('{VENUE}', told) + {len(VENUE)})")).alias("venue"))
+
+
+def extract_match_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match results from stored standings pages."""
+    return match_results(read_table(spark, tables_dir, "web_pages"))
+
+
 def flatten_ocr(results: DataFrame) -> DataFrame:
     """One row per recognised text line (array results) or table (object results); empty arrays give none."""
     v = F.parse_json(F.col("res"))
