@@ -69,10 +69,14 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     exceed the limit. All rows and other columns stay; a column named ``shard`` is
     replaced.
     """
-    out = docs.drop("shard")
+    return _looked_up(docs.drop("shard"), shard_directory(docs.drop("shard"), limit))
+
+
+def _looked_up(out: DataFrame, levels: list[tuple[int, DataFrame]]) -> DataFrame:
+    """Documents with their shard's name, from the directory's levels."""
     names = out.columns
     shard = F.lit(None).cast("string")
-    for number, (bits, directory) in enumerate(shard_directory(out, limit)):
+    for number, (bits, directory) in enumerate(levels):
         at, depth, prefix = (f"_{name}_{number}" for name in ("cell", "depth", "prefix"))
         out = out.withColumn(at, _cell(bits)).join(directory.toDF(at, depth, prefix), at, "left")
         shard = F.coalesce(shard, F.when(F.col(depth) == 0, "all").otherwise(
@@ -81,8 +85,13 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """Write documents as Parquet under ``path``, one folder and file for each shard; returns the written table."""
-    assign_shards(docs, limit).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write documents as Parquet under ``path``, one folder and file for each shard; returns the written table.
+
+    There are as many write tasks as shards, so a task holds a few at most, whatever the size of the table.
+    """
+    levels = shard_directory(docs.drop("shard"), limit)
+    shards = sum(directory.select("depth", "prefix").distinct().count() for _, directory in levels)
+    _looked_up(docs.drop("shard"), levels).repartition(max(1, shards), "shard").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.option("basePath", path).schema(
         docs.drop("shard").schema.add("shard", "string")).parquet(path)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dustline.session import ship_package
+from dustline.session import new_run_dir, ship_package
 
 #: Vectors in a block, and queries that are broadcast at once.
 BLOCK_ROWS = 20_000
@@ -97,22 +97,23 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, query_rows: int =
     query's own id are no candidates; vectors of another length neither. Equal
     scores rank by ``vec_id``; with fewer candidates than ``k``, all are returned.
     Queries are broadcast in parts of about ``query_rows``, each searched against all
-    vectors; repeated query rows count once, repeated vectors each.
+    vectors and written before the next is sent out; repeated query rows count once,
+    repeated vectors each. Empty tables give an empty result.
     """
     ship_package(vectors.sparkSession)
-    context = vectors.sparkSession.sparkContext
+    spark = vectors.sparkSession
+    folder = new_run_dir(spark, "top-k")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     queries = queries.select("vec_id", "vector").distinct()
     parts = queries.count() // query_rows + 1
-    found = None
     for part in range(parts):
         own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part)
-        asked = context.broadcast(_by_length((r[0], r[1]) for r in own.toLocalIterator()))
+        asked = spark.sparkContext.broadcast(_by_length((r[0], r[1]) for r in own.toLocalIterator()))
         hits = vectors.select("vec_id", "vector").mapInArrow(
             _search_blocks(asked, k), "query_id bigint, vec_id bigint, score bigint")
-        found = hits if found is None else found.unionByName(hits)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+        hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).write.parquet(f"{folder}/part={part}")
+        asked.unpersist()
+    return spark.read.parquet(folder).select("query_id", "rank", "vec_id", "score")
 
 
 def _search_blocks(asked, k: int):
