@@ -385,7 +385,7 @@ WITH pcd AS (
   FROM feed_snapshots WHERE data_owner = 'PCD'),
 pcd_rows AS (
   SELECT ingest_datetime,
-    TRY_CAST(concat_ws(' ', {_duck_text("r->'AQILast'->>'date'", True)}, {_duck_text("r->'AQILast'->>'time'", True)}) AS TIMESTAMP) AS datetime,
+    TRY_CAST({_duck_text("r->'AQILast'->>'date'", True)} || ' ' || {_duck_text("r->'AQILast'->>'time'", True)} AS TIMESTAMP) AS datetime,
     'PCD' AS data_owner, {_duck_text("r->>'stationID'", True)} AS station_id, {_duck_text("r->>'nameTH'", True)} AS station_name_th,
     CAST({_duck_text("r->>'long'", True)} AS DOUBLE) AS longitude, CAST({_duck_text("r->>'lat'", True)} AS DOUBLE) AS latitude,
     CAST(trunc(CAST({_duck_text("r->'AQILast'->'PM25'->>'aqi'", True)} AS DOUBLE)) AS BIGINT) AS pm25_aqi,

@@ -1105,10 +1105,10 @@ def text_to_timestamp(spark, tables_dir):
 
 
 def timestamp_from_parts(spark, tables_dir):
-    """PCD reading time from its date and time text."""
+    """PCD reading time from its date and time text; null if either is missing."""
     from dustline.plans.feeds import discover_pcd
     pcd = discover_pcd(_t(spark, tables_dir, "feed_snapshots")).select("station_id", "date", "time")
-    return pcd.withColumn("datetime", F.concat_ws(" ", "date", "time").try_cast("timestamp_ntz"))
+    return pcd.withColumn("datetime", F.concat("date", F.lit(" "), "time").try_cast("timestamp_ntz"))
 
 
 def calendar_parts(spark, tables_dir):
