@@ -92,10 +92,14 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 
 
 def value_counts(df: DataFrame, col: str, normalize: bool = False, keep_null: bool = True) -> DataFrame:
-    """Frequency of each value (null included unless asked) and optionally its share."""
+    """Frequency of each value (null included unless asked) and optionally its share.
+
+    The total is counted apart, so that any number of distinct values stays spread over tasks.
+    """
     base = df if keep_null else df.where(F.col(col).isNotNull())
     counts = base.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    return share_of_total(counts, "count", "share") if normalize else counts
+    total = base.agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("share", F.col("count") / total) if normalize else counts
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -8,15 +8,17 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from dustline.session import ship_package
 
 LANDED_SCHEMA = StructType([
     StructField("snapshot_id", LongType()),
+    StructField("data_owner", StringType()),
+    StructField("ingest_date", DateType()),
+    StructField("ingest_hhmm", StringType()),
     StructField("payload_bytes", LongType()),
     StructField("payload_md5", StringType()),
-    StructField("path", StringType()),
 ])
 
 
@@ -27,20 +29,17 @@ def _write_payloads(root: str) -> callable:
         filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
         made: set[str] = set()
         for pdf in batches:
-            out = []
-            for sid, owner, day, hhmm, payload in zip(
-                pdf["snapshot_id"], pdf["owner_dir"], pdf["day_dir"], pdf["hhmm_dir"], pdf["payload"]
-            ):
+            sizes, digests = [], []
+            for sid, folder, payload in zip(pdf["snapshot_id"], pdf["folder"], pdf["payload"]):
                 data = payload.encode("utf-8")
-                folder = f"{base}/{owner}/{day}/{hhmm}"
                 if folder not in made:
-                    filesystem.create_dir(folder, recursive=True)
+                    filesystem.create_dir(f"{base}/{folder}", recursive=True)
                     made.add(folder)
-                path = f"{folder}/{int(sid)}.json"
-                with filesystem.open_output_stream(path) as fh:
+                with filesystem.open_output_stream(f"{base}/{folder}/{int(sid)}.json") as fh:
                     fh.write(data)
-                out.append((int(sid), len(data), hashlib.md5(data).hexdigest(), path))
-            yield pd.DataFrame(out, columns=["snapshot_id", "payload_bytes", "payload_md5", "path"])
+                sizes.append(len(data))
+                digests.append(hashlib.md5(data).hexdigest())
+            yield pdf.drop(columns=["folder", "payload"]).assign(payload_bytes=sizes, payload_md5=digests)
 
     return write
 
@@ -54,20 +53,11 @@ def land_payloads(snapshots: DataFrame, root: str) -> DataFrame:
     describing what was landed.
     """
     ship_package(snapshots.sparkSession)
-    keyed = snapshots.select(
-        "snapshot_id", "data_owner", "ingest_datetime", "payload",
-        F.lower("data_owner").alias("owner_dir"),
-        F.date_format("ingest_datetime", "yyyy-MM-dd").alias("day_dir"),
-        F.date_format("ingest_datetime", "HHmm").alias("hhmm_dir"),
-    )
-    landed = keyed.select("snapshot_id", "owner_dir", "day_dir", "hhmm_dir", "payload").mapInPandas(
-        _write_payloads(root), LANDED_SCHEMA
-    )
-    meta = keyed.select("snapshot_id", "data_owner", F.to_date("ingest_datetime").alias("ingest_date"),
-                        F.col("hhmm_dir").alias("ingest_hhmm"))
-    return meta.join(landed, "snapshot_id").select(
-        "snapshot_id", "data_owner", "ingest_date", "ingest_hhmm", "payload_bytes", "payload_md5"
-    )
+    day, time = F.date_format("ingest_datetime", "yyyy-MM-dd"), F.date_format("ingest_datetime", "HHmm")
+    return snapshots.select(
+        "snapshot_id", "data_owner", F.to_date("ingest_datetime").alias("ingest_date"), time.alias("ingest_hhmm"),
+        F.concat_ws("/", F.lower("data_owner"), day, time).alias("folder"), "payload",
+    ).mapInPandas(_write_payloads(root), LANDED_SCHEMA)
 
 
 def write_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:

@@ -8,7 +8,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from dustline.plans import documents, lake, star, timeseries
+from dustline.operators import aggregates
+from dustline.plans import documents, lake, runs, star, timeseries
 from dustline.plans.survey import SKILLS
 from dustline.sources import files
 
@@ -197,6 +198,19 @@ def test_landed_files_are_listed(spark, feed_dir):
         ("2026-11-30/0705/1.json", payloads[1]), ("2026-12-01/0705/2.json", payloads[2])]
 
 
+def test_repeated_snapshots_are_landed_once_per_row(spark, tables):
+    rows = [(1, "PCD", MORNING, None, "ä"), (1, "PCD", MORNING, None, "ä"), (2, "NT", NEXT_DAY, None, "")]
+    df = runs.land_raw_payloads(spark, tables(feed_snapshots=(SNAPSHOTS, rows)))
+    assert values(df, "snapshot_id", "data_owner", "ingest_date", "ingest_hhmm", "payload_bytes") == [
+        *[(1, "PCD", date(2026, 11, 30), "0705", 2)] * 2, (2, "NT", date(2026, 12, 1), "0705", 0)]
+
+
+def test_value_shares_need_no_common_task(spark):
+    df = aggregates.value_counts(spark.createDataFrame([("a",), (None,), ("a",), ("b",)], "v string"), "v", normalize=True)
+    assert values(df) == [("a", 2, 0.5), ("b", 1, 0.25), (None, 1, 0.25)]
+    assert "Window" not in df._jdf.queryExecution().toString()
+
+
 def test_landed_files_are_read_as_documents(spark, feed_dir):
     assert values(lake.scan_json_snapshots(spark, feed_dir)) == [("1.json", 2), ("2.json", 1)]
 
