@@ -154,6 +154,8 @@ def station_dimension_merge_frame(spark: SparkSession, tables_dir: str, today: d
     """
     readings = feeds.canonical(read_table(spark, tables_dir, "feed_snapshots"), read_table(spark, tables_dir, "nt_devices"))
     batch = station_batch(readings, read_table(spark, tables_dir, "admin_areas"), today)
+    # The merge reads the batch several times; written first, the feeds are parsed and located once.
+    batch = write_new_version(batch, new_run_dir(spark, "station_batch"))
     return scd2_merge(read_table(spark, tables_dir, "station_info"), batch, today)
 
 
