@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -83,3 +84,21 @@ def test_future_forecast_months(spark, small_dir):
     for _, g in out.groupby("route_id"):
         months = pd.to_datetime(g.month_start).sort_values()
         assert len(g) == 24 and (months.diff().dropna().dt.days.between(28, 31)).all()
+
+
+def test_series_fitted_together_as_alone_and_in_little_time():
+    # Made-up series: a seasonal wave with noise, of two lengths, one too short and one with a gap.
+    rng = np.random.default_rng(3)
+    series = [100 + 10 * np.sin(np.arange(n) / 12 * 2 * np.pi) + np.cumsum(rng.normal(size=n)) for n in [100, 80] * 60]
+    series += [series[0][:20], np.where(np.arange(100) == 50, np.nan, series[0])]
+    started = time.process_time()
+    fits = K.fit_css_many(series, T.SARIMA_ORDER, T.SARIMA_SEASONAL)
+    # One search for each series on its own takes 0.5 to 1 s.
+    assert time.process_time() - started < 30
+    assert fits[-2:] == [None, None] and None not in fits[:-2]
+    for i in (0, 1):
+        alone = K.fit_css(series[i], T.SARIMA_ORDER, T.SARIMA_SEASONAL)
+        assert np.allclose(K.forecast(series[i], fits[i], 24), K.forecast(series[i], alone, 24), rtol=1e-3)
+        scaled = series[i] / np.std(np.diff(series[i]))
+        start = K.residuals(scaled, *K.model_polys(np.zeros(8), T.SARIMA_ORDER, T.SARIMA_SEASONAL)[1:])
+        assert np.sum(K.residuals(scaled, *fits[i][1][1:]) ** 2) < np.sum(start ** 2)
