@@ -39,10 +39,20 @@ def map_rows(df: DataFrame, cols: Sequence[str], fn: Callable[[pd.DataFrame], pd
 
 def reduce_groups(df: DataFrame, keys: Sequence[str], cols: Sequence[str], fn: Callable[[pd.Series], float],
                   type_name: str = "double") -> DataFrame:
-    """A custom reducer per group and column (grouped-aggregate pandas UDF)."""
+    """A custom reducer per group and column, nulls included.
+
+    Spark gathers each group's values into an array; Python gets many groups in one
+    batch, since handing them over one by one costs more than reducing a small group.
+    """
     ship_package(df.sparkSession)
-    udf = pandas_udf(fn, type_name)
-    return df.groupBy(*keys).agg(*[udf(F.col(c)).alias(f"{c}_reduced") for c in cols])
+
+    @pandas_udf(type_name)
+    def reduce(groups: pd.Series) -> pd.Series:
+        return pd.Series([fn(pd.Series(values)) for values in groups])
+
+    # An array of each value keeps nulls, which collect_list leaves out.
+    gathered = df.groupBy(*keys).agg(*[F.flatten(F.collect_list(F.array(c))).alias(f"{c}_reduced") for c in cols])
+    return gathered.select(*keys, *[reduce(f"{c}_reduced").alias(f"{c}_reduced") for c in cols])
 
 
 def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:

@@ -9,6 +9,7 @@ the same results.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -1243,7 +1244,8 @@ def _net_price(rows: pd.DataFrame) -> pd.Series:
 
 
 def _iqr(s: pd.Series) -> float:
-    return float(s.quantile(0.75) - s.quantile(0.25)) if len(s) else float("nan")
+    known = s.dropna().to_numpy()
+    return float(np.subtract(*np.quantile(known, [0.75, 0.25]))) if len(known) else float("nan")
 
 
 ZSCORE_SCHEMA = StructType([StructField("o_custkey", LongType()), StructField("o_orderkey", LongType()),
