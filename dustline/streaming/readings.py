@@ -18,10 +18,10 @@ over micro-batches, nor on their order.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dustline.functions.timeutil import ntz, ntz_micros, trunc_hour
@@ -38,6 +38,8 @@ BAND_KEY = ["data_owner", "station_id", "window_end"]
 DEDUPE_DELAY = "24 hours"
 REVISIONS = timedelta(hours=72)
 TRAILING_HOURS = 24
+# Rows are dealt over so many tasks that each sorts about this many, however large the table is.
+ROWS_PER_TASK = 500_000
 
 
 def event_time(col: str):
@@ -68,15 +70,27 @@ def stream_dedupe_reads(spark: SparkSession, tables_dir: str, root: str | None =
 
 # --- newest revision per station and hour ------------------------------------------------------------
 
-def newest_per_hour(rows: DataFrame) -> DataFrame:
-    """One reading per station and window: the one ingested last, ties by its other values, nulls smallest."""
+def task_count(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
+def newest_per_hour(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One reading per station and window: the one ingested last, ties by its other values, nulls smallest.
+
+    ``within`` names columns that follow from the station and window and that the rows are already dealt by.
+    """
     order = ["ingest_datetime", "datetime", "pm25_value", "pm25_aqi", "pm25_color_id"]
-    return rows.groupBy(*HOURLY_KEY).agg(F.max(F.struct(*order)).alias("_r")).select(*HOURLY_KEY, "_r.*").select(*HOURLY_COLUMNS)
+    return rows.groupBy(*within, *HOURLY_KEY).agg(F.max(F.struct(*order)).alias("_r")).select(*HOURLY_KEY, "_r.*").select(*HOURLY_COLUMNS)
+
+
+def hourly_rows(reads: DataFrame) -> DataFrame:
+    """Readings of known stations with the hour of their reading time."""
+    return reads.where("station_id IS NOT NULL").withColumn("window_start", trunc_hour("datetime")).select(*HOURLY_COLUMNS)
 
 
 def hourly_latest_batch(reads: DataFrame) -> DataFrame:
     """The newest reading per station and hour of reading time, in one batch query."""
-    return newest_per_hour(reads.where("station_id IS NOT NULL").withColumn("window_start", trunc_hour("datetime")))
+    return newest_per_hour(hourly_rows(reads))
 
 
 def window_ends(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
@@ -88,14 +102,23 @@ def window_ends(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
 def band_counts(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
     """Per station and window end: hours in each band over the trailing ``hours`` hourly rows.
 
-    Each hourly row belongs to the ``hours`` windows ending 1..hours hours after its
-    start (a generator, so the work is linear in rows); band 0 fills the window.
+    Each hourly row gives the window that ends with it and, before a gap, those up to the next
+    row or until it leaves the window: about one row each. The counts are a sliding frame over
+    these; band 0 fills the window. A task holds whole stations, bounded by their hours.
     """
-    ends = window_ends(hourly, hours)
-    counts = [F.count_if(F.col("pm25_color_id") == k).cast("bigint").alias(f"accum_color_{k}") for k in range(1, 6)]
-    agg = ends.groupBy(*BAND_KEY).agg(*counts)
+    station = Window.partitionBy("data_owner", "station_id")
+    last = F.least(F.lead("window_start").over(station.orderBy("window_start")),
+                   F.expr(f"window_start + INTERVAL {hours} HOURS"))
+    ends = hourly.select("data_owner", "station_id", "window_start", "pm25_color_id", last.alias("_last")).select(
+        "data_owner", "station_id", "window_start", "pm25_color_id",
+        F.explode(F.expr("sequence(window_start + INTERVAL 1 HOUR, _last, INTERVAL 1 HOUR)")).alias("window_end"))
+    own = F.col("window_end") == F.expr("window_start + INTERVAL 1 HOUR")
+    hour = F.floor(ntz_micros("window_end") / 3_600_000_000)
+    timed = ends.select(*BAND_KEY, F.when(own, F.col("pm25_color_id")).alias("_band"), hour.alias("_hour"))
+    frame = station.orderBy("_hour").rangeBetween(1 - hours, 0)
+    counts = timed.select(*BAND_KEY, *[F.count_if(F.col("_band") == k).over(frame).alias(f"accum_color_{k}") for k in range(1, 6)])
     zero = (F.lit(hours) - sum((F.col(f"accum_color_{k}") for k in range(2, 6)), F.col("accum_color_1"))).cast("bigint")
-    return agg.select(*BAND_KEY, zero.alias("accum_color_0"), *[f"accum_color_{k}" for k in range(1, 6)])
+    return counts.select(*BAND_KEY, zero.alias("accum_color_0"), *[f"accum_color_{k}" for k in range(1, 6)])
 
 
 def _closed(end: str, clock: datetime | None):
@@ -115,12 +138,20 @@ def _open_windows(spark: SparkSession, root: str, batch_id: int | None) -> DataF
     return empty if batch_id is None else spark.read.schema(HOURLY_SCHEMA).parquet(batch_path(f"{root}/open", batch_id))
 
 
+def _valid_rows(emitted: DataFrame, keys: list[str]) -> DataFrame:
+    """Of rows emitted more than once, the latest; a single micro-batch emits none twice."""
+    rows, first, last = emitted.agg(F.count(F.lit(1)), F.min("batch"), F.max("batch")).first()
+    if first == last:
+        return emitted.drop("batch")
+    return latest_per_key(emitted.repartition(task_count(emitted.sparkSession, rows), *keys), keys)
+
+
 def _emitted_hours(spark: SparkSession, root: str, days: Iterable[date], before: int) -> DataFrame:
     """The valid rows of all windows emitted for some days, in micro-batches before one."""
     hours = read_batches(spark, f"{root}/hourly", before)
     if hours is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
-    return latest_per_key(hours.where(F.col("window_day").isin(*days)).drop("window_day"), HOURLY_KEY).select(*HOURLY_COLUMNS)
+    return _valid_rows(hours.where(F.col("window_day").isin(*days)).drop("window_day"), HOURLY_KEY).select(*HOURLY_COLUMNS)
 
 
 def _days_of(rows: DataFrame) -> set[date]:
@@ -128,32 +159,47 @@ def _days_of(rows: DataFrame) -> set[date]:
     return {row[0] for row in rows.select(F.to_date("window_start")).distinct().collect()}
 
 
+def _spread_band_counts(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
+    """Band counts of written hourly rows, with stations dealt over as many tasks as the rows call for."""
+    tasks = task_count(hourly.sparkSession, hourly.count())
+    return band_counts(hourly.repartition(tasks, "data_owner", "station_id"), hours)
+
+
 def apply_hourly_batch(batch: DataFrame, batch_id: int, root: str, hours: int = TRAILING_HOURS) -> None:
     """Take in one micro-batch of readings; emit the windows and band counts that became final, and corrected ones."""
     spark = batch.sparkSession
     last, before = _last_batch(spark, root, batch_id)
-    latest = batch.agg(F.max("ingest_datetime")).first()[0]
+    latest, rows, days = batch.agg(F.max("ingest_datetime"), F.count(F.lit(1)), F.count_distinct(F.to_date("datetime"))).first()
     if latest is None:
         return
     clock = max(latest, before or latest)
-    new = hourly_latest_batch(batch).checkpoint()
     end = "window_start + INTERVAL 1 HOUR"
-    late = new.where(_closed(end, before))
-    emitted = _emitted_hours(spark, root, _days_of(late), batch_id).join(late.select(*HOURLY_KEY), HOURLY_KEY, "left_semi")
-    corrected = newest_per_hour(late.unionByName(emitted)).exceptAll(emitted)
-    standing = newest_per_hour(new.where(~_closed(end, before)).unionByName(_open_windows(spark, root, last))).checkpoint()
+    # Dealt by day and a share of the stations: even tasks, each of which writes files for a few days only.
+    tasks = task_count(spark, rows)
+    shares = -(-4 * tasks // max(days, 1))
+    dealt = hourly_rows(batch).unionByName(_open_windows(spark, root, last)).withColumns(
+        {"_day": F.to_date("window_start"), "_share": F.pmod(F.hash("station_id"), F.lit(shares))}).repartition(tasks, "_day", "_share")
+    new = newest_per_hour(dealt, ["_day", "_share"]).checkpoint()
+    standing = new.where(~_closed(end, before))
     write_batch(standing.where(~_closed(end, clock)), f"{root}/open", batch_id)
-    final = standing.where(_closed(end, clock)).unionByName(corrected)
+    final = standing.where(_closed(end, clock))
+    if before:
+        late = new.where(_closed(end, before))
+        emitted = _emitted_hours(spark, root, _days_of(late), batch_id).join(late.select(*HOURLY_KEY), HOURLY_KEY, "left_semi")
+        final = final.unionByName(newest_per_hour(late.unionByName(emitted)).exceptAll(emitted))
     write_batch(final.withColumn("window_day", F.to_date("window_start")), f"{root}/hourly", batch_id, ["window_day"])
 
     final = spark.read.schema(f"{HOURLY_SCHEMA}, window_day date").parquet(batch_path(f"{root}/hourly", batch_id))
-    days = {day + timedelta(days=n) for day in _days_of(final) for n in (-1, 0, 1)}
     if before:
+        days = {day + timedelta(days=n) for day in _days_of(final) for n in (-1, 0, 1)}
         first = (before - REVISIONS - timedelta(hours=hours)).date()
         days |= {first + timedelta(days=n) for n in range((clock - REVISIONS).date().toordinal() - first.toordinal() + 1)}
-    counts = band_counts(_emitted_hours(spark, root, days, batch_id + 1), hours).where(_closed("window_end", clock))
-    changed = window_ends(final, hours).select(*BAND_KEY).distinct().withColumn("_changed", F.lit(True))
-    due = counts.join(changed, BAND_KEY, "left").where(~_closed("window_end", before) | F.col("_changed")).drop("_changed")
+        counts = _spread_band_counts(_emitted_hours(spark, root, days, batch_id + 1), hours).where(_closed("window_end", clock))
+        # Windows emitted before change only where an hour emitted before was corrected or came late.
+        changed = window_ends(final.where(_closed(end, before)), hours).select(*BAND_KEY).distinct().withColumn("_changed", F.lit(True))
+        due = counts.join(changed, BAND_KEY, "left").where(~_closed("window_end", before) | F.col("_changed")).drop("_changed")
+    else:
+        due = _spread_band_counts(final, hours).where(_closed("window_end", clock))
     write_batch(due, f"{root}/bands", batch_id)
     write_batch(spark.createDataFrame([(clock,)], "clock timestamp_ntz").coalesce(1), f"{root}/clock", batch_id)
 
@@ -169,13 +215,13 @@ def run_hourly(reads: DataFrame, root: str) -> None:
     since = [] if clock is None else [
         (clock - REVISIONS).date() - timedelta(days=n) for n in range(-1, 2 + TRAILING_HOURS // 24)]
     recent = _emitted_hours(spark, root, since, (last or 0) + 1).unionByName(standing)
-    band_counts(recent).where(~_closed("window_end", clock)).write.mode("overwrite").parquet(f"{root}/bands_at_end")
+    _spread_band_counts(recent).where(~_closed("window_end", clock)).write.mode("overwrite").parquet(f"{root}/bands_at_end")
 
 
 def _final_rows(spark: SparkSession, root: str, name: str, keys: list[str], columns: list[str]) -> DataFrame:
     at_end = spark.read.parquet(f"{root}/{name}_at_end").select(*columns)
     emitted = read_batches(spark, f"{root}/{name}")
-    return at_end if emitted is None else latest_per_key(emitted.select(*columns, "batch"), keys).select(
+    return at_end if emitted is None else _valid_rows(emitted.select(*columns, "batch"), keys).select(
         *columns).unionByName(at_end)
 
 
