@@ -145,3 +145,27 @@ def test_hourly_windows_do_not_depend_on_how_rows_arrive(spark, tmp_path):
         again = emitted.groupBy(*readings.HOURLY_KEY).count().where("count > 1")
         if name != "mixed":
             assert {(r.station_id, r.window_start) for r in again.collect()} <= {("a", start + timedelta(hours=3))}
+
+
+def test_band_counts_equal_those_over_every_window_of_every_hour(spark):
+    from datetime import datetime, timedelta
+
+    from dustline.streaming import readings
+
+    # Made-up hours with short and long gaps, one unknown band and one unknown owner.
+    start = datetime(2026, 11, 1)
+    rows = [(owner, station, start + timedelta(hours=h), None if h == 5 else h % 6)
+            for owner, station in (("NT", "a"), (None, "b")) for h in (0, 1, 2, 5, 28, 29, 53, 54, 100)]
+    hourly = spark.createDataFrame(rows, "data_owner string, station_id string, window_start timestamp_ntz, pm25_color_id long")
+    want = readings.window_ends(hourly).groupBy(*readings.BAND_KEY).agg(
+        *[F.count_if(F.col("pm25_color_id") == k).alias(f"accum_color_{k}") for k in range(1, 6)])
+    got = readings.band_counts(hourly)
+    assert sorted(map(tuple, got.drop("accum_color_0").collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_hourly_tasks_grow_with_the_rows(spark):
+    from dustline.streaming import readings
+
+    few = readings.task_count(spark, 1000)
+    assert few == spark.sparkContext.defaultParallelism
+    assert readings.task_count(spark, 1000 * few * readings.ROWS_PER_TASK) == 1000 * few
