@@ -102,3 +102,14 @@ def test_series_fitted_together_as_alone_and_in_little_time():
         scaled = series[i] / np.std(np.diff(series[i]))
         start = K.residuals(scaled, *K.model_polys(np.zeros(8), T.SARIMA_ORDER, T.SARIMA_SEASONAL)[1:])
         assert np.sum(K.residuals(scaled, *fits[i][1][1:]) ** 2) < np.sum(start ** 2)
+
+
+def test_routes_too_short_for_the_model_get_null_forecasts(spark):
+    # Made-up route of 20 months.
+    series = spark.sql("SELECT 'r' AS route_id, add_months(DATE '2020-01-01', CAST(id AS INT)) AS month_start, "
+                       "CAST(100 + id AS INT) AS passengers FROM range(20)")
+    future = T.forecast_future(series).collect()
+    assert len(future) == 24 and {r.forecast for r in future} == {None}
+    assert str(min(r.month_start for r in future)) == "2021-09-01"
+    held_out = T.holdout_forecast(series, T.SARIMA_ORDER, T.SARIMA_SEASONAL).collect()
+    assert sorted(r.actual for r in held_out) == list(range(114, 120)) and {r.forecast for r in held_out} == {None}
