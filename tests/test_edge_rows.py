@@ -96,3 +96,11 @@ def test_grouped_reducer_equals_native_quantiles(spark, small_dir):
     both = got.join(want, "o_custkey", "full")
     assert both.count() > 10
     assert both.where("o_totalprice_reduced IS NULL OR want IS NULL OR abs(o_totalprice_reduced - want) > 1e-6").isEmpty()
+
+
+def test_grouped_reducer_sees_nulls(spark):
+    from dustline.operators.udf import reduce_groups
+
+    df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", 2.0), (None, None)], "k string, v double")
+    got = reduce_groups(df, ["k"], ["v"], lambda values: float(10 * len(values) + values.isna().sum()))
+    assert {r.k: r.v_reduced for r in got.collect()} == {"a": 21.0, "b": 10.0, None: 11.0}
