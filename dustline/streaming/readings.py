@@ -40,6 +40,8 @@ REVISIONS = timedelta(hours=72)
 TRAILING_HOURS = 24
 # Rows are dealt over so many tasks that each sorts about this many, however large the table is.
 ROWS_PER_TASK = 500_000
+# Trailing counts are taken in blocks of so many hours of a station.
+BLOCK_HOURS = 30 * 24
 
 
 def event_time(col: str):
@@ -99,24 +101,33 @@ def window_ends(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
     return hourly.select("data_owner", "station_id", "pm25_color_id", F.explode(F.expr(ends)).alias("window_end"))
 
 
-def band_counts(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
+def band_counts(hourly: DataFrame, hours: int = TRAILING_HOURS, tasks: int | None = None) -> DataFrame:
     """Per station and window end: hours in each band over the trailing ``hours`` hourly rows.
 
     Each hourly row gives the window that ends with it and, before a gap, those up to the next
     row or until it leaves the window: about one row each. The counts are a sliding frame over
-    these; band 0 fills the window. A task holds whole stations, bounded by their hours.
+    these; band 0 fills the window. Stations are counted in blocks of ``BLOCK_HOURS`` window ends,
+    each with the rows that its first windows reach back to, so a task never has to hold a station's
+    whole history. ``tasks`` deals the blocks over that many tasks.
     """
-    station = Window.partitionBy("data_owner", "station_id")
+    keys = ["data_owner", "station_id", "_block"]
+    own_hour = F.floor(ntz_micros("window_start") / 3_600_000_000) + 1
+    blocks = F.sequence(F.floor(own_hour / BLOCK_HOURS), F.floor((own_hour + hours - 1) / BLOCK_HOURS))
+    hourly = hourly.select("data_owner", "station_id", "window_start", "pm25_color_id", F.explode(blocks).alias("_block"))
+    if tasks:
+        hourly = hourly.repartition(tasks, *keys)
+    station = Window.partitionBy(*keys)
     last = F.least(F.lead("window_start").over(station.orderBy("window_start")),
                    F.expr(f"window_start + INTERVAL {hours} HOURS"))
-    ends = hourly.select("data_owner", "station_id", "window_start", "pm25_color_id", last.alias("_last")).select(
-        "data_owner", "station_id", "window_start", "pm25_color_id",
+    ends = hourly.select(*keys, "window_start", "pm25_color_id", last.alias("_last")).select(
+        *keys, "window_start", "pm25_color_id",
         F.explode(F.expr("sequence(window_start + INTERVAL 1 HOUR, _last, INTERVAL 1 HOUR)")).alias("window_end"))
     own = F.col("window_end") == F.expr("window_start + INTERVAL 1 HOUR")
     hour = F.floor(ntz_micros("window_end") / 3_600_000_000)
-    timed = ends.select(*BAND_KEY, F.when(own, F.col("pm25_color_id")).alias("_band"), hour.alias("_hour"))
+    timed = ends.select(*BAND_KEY, "_block", F.when(own, F.col("pm25_color_id")).alias("_band"), hour.alias("_hour"))
     frame = station.orderBy("_hour").rangeBetween(1 - hours, 0)
-    counts = timed.select(*BAND_KEY, *[F.count_if(F.col("_band") == k).over(frame).alias(f"accum_color_{k}") for k in range(1, 6)])
+    counts = timed.select(*BAND_KEY, (F.floor(F.col("_hour") / BLOCK_HOURS) == F.col("_block")).alias("_inside"), *[
+        F.count_if(F.col("_band") == k).over(frame).alias(f"accum_color_{k}") for k in range(1, 6)]).where("_inside")
     zero = (F.lit(hours) - sum((F.col(f"accum_color_{k}") for k in range(2, 6)), F.col("accum_color_1"))).cast("bigint")
     return counts.select(*BAND_KEY, zero.alias("accum_color_0"), *[f"accum_color_{k}" for k in range(1, 6)])
 
@@ -160,9 +171,8 @@ def _days_of(rows: DataFrame) -> set[date]:
 
 
 def _spread_band_counts(hourly: DataFrame, hours: int = TRAILING_HOURS) -> DataFrame:
-    """Band counts of written hourly rows, with stations dealt over as many tasks as the rows call for."""
-    tasks = task_count(hourly.sparkSession, hourly.count())
-    return band_counts(hourly.repartition(tasks, "data_owner", "station_id"), hours)
+    """Band counts of written hourly rows, dealt over as many tasks as the rows call for."""
+    return band_counts(hourly, hours, task_count(hourly.sparkSession, hourly.count()))
 
 
 def apply_hourly_batch(batch: DataFrame, batch_id: int, root: str, hours: int = TRAILING_HOURS) -> None:
@@ -174,11 +184,11 @@ def apply_hourly_batch(batch: DataFrame, batch_id: int, root: str, hours: int =
         return
     clock = max(latest, before or latest)
     end = "window_start + INTERVAL 1 HOUR"
-    # Dealt by day and a share of the stations: even tasks, each of which writes files for a few days only.
+    # Dealt by day and a share of its station hours: even tasks, each of which writes files for a few days only.
     tasks = task_count(spark, rows)
     shares = -(-4 * tasks // max(days, 1))
     dealt = hourly_rows(batch).unionByName(_open_windows(spark, root, last)).withColumns(
-        {"_day": F.to_date("window_start"), "_share": F.pmod(F.hash("station_id"), F.lit(shares))}).repartition(tasks, "_day", "_share")
+        {"_day": F.to_date("window_start"), "_share": F.pmod(F.hash("station_id", "window_start"), F.lit(shares))}).repartition(tasks, "_day", "_share")
     new = newest_per_hour(dealt, ["_day", "_share"]).checkpoint()
     standing = new.where(~_closed(end, before))
     write_batch(standing.where(~_closed(end, clock)), f"{root}/open", batch_id)

@@ -163,6 +163,19 @@ def test_band_counts_equal_those_over_every_window_of_every_hour(spark):
     assert sorted(map(tuple, got.drop("accum_color_0").collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_band_counts_of_one_long_history_are_spread_over_tasks(spark):
+    from dustline.streaming import readings
+
+    # Made-up station with a reading in two of three hours of most of a year, across the ends of several blocks.
+    hourly = spark.sql("SELECT 'NT' AS data_owner, 'a' AS station_id, TIMESTAMP_NTZ'2026-01-01' + make_dt_interval(0, id) AS "
+                       "window_start, id % 7 AS pm25_color_id FROM range(7000) WHERE id % 3 != 0 AND id % 700 > 30").localCheckpoint()
+    want = readings.window_ends(hourly).groupBy(*readings.BAND_KEY).agg(
+        *[F.count_if(F.col("pm25_color_id") == k).alias(f"accum_color_{k}") for k in range(1, 6)])
+    got = readings._spread_band_counts(hourly)
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(map(tuple, got.drop("accum_color_0").collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_hourly_tasks_grow_with_the_rows(spark):
     from dustline.streaming import readings
 
