@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dustline.session import settle
+
 
 def _settled(stars: DataFrame) -> bool:
     """True if every component is a star: each node has one smaller neighbour, or only larger ones."""
@@ -22,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the longest path; edges that form such stars already take none. Nodes without
     an edge to another node are left out unless an edge from the node to itself names them.
     """
-    given = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(
-        "high IS NOT NULL AND low IS NOT NULL").distinct().checkpoint()
+    given = settle(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(
+        "high IS NOT NULL AND low IS NOT NULL").distinct())
     stars = given.where("high > low")
     while not _settled(stars):
         both = stars.unionByName(stars.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -32,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.distinct()
         below = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(below, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        stars = small.unionByName(below.withColumnRenamed("least", "low")).distinct().checkpoint()
+        stars = settle(small.unionByName(below.withColumnRenamed("least", "low")).distinct())
     alone = given.where("high = low").select(F.col("high").alias("id"), F.col("high").alias("component"))
     centres = stars.select(F.col("low").alias("id"), F.col("low").alias("component"))
     return stars.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dustline.llm.components import connected_components
 from dustline.llm.shingles import MinHasher, shingle_set
-from dustline.session import ship_package
+from dustline.session import settle, ship_package
 
 #: Similar from this share of common shingles on, in hundredths.
 SIMILAR = 80
@@ -187,17 +187,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and those without words are linked with nothing. Rows that repeat an id are one
     document with all their links; rows without an id have no group and are kept.
     """
-    profiles = signature_profiles(docs).checkpoint()
+    profiles = settle(signature_profiles(docs))
     known = profiles.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    nodes = known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-                                         F.first("band_keys").alias("band_keys")).checkpoint()
+    nodes = settle(known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
+                                                F.first("band_keys").alias("band_keys")))
     members = nodes.select("doc_id", F.explode("band_keys").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("last > hub")
-    met = members.join(buckets.drop("last"), "band").where("doc_id > hub").select("band", "hub", "doc_id").checkpoint()
-    stars = met.select("hub", "doc_id").distinct().checkpoint()
+    met = settle(members.join(buckets.drop("last"), "band").where("doc_id > hub").select("band", "hub", "doc_id"))
+    stars = settle(met.select("hub", "doc_id").distinct())
     wanted = stars.select("doc_id").union(stars.select("hub")).distinct()
-    sets = _shingle_sets(docs, wanted).withColumn(
-        "bytes", F.octet_length("shingles") + 4 * BANDS * ROWS).checkpoint()
+    sets = settle(_shingle_sets(docs, wanted).withColumn("bytes", F.octet_length("shingles") + 4 * BANDS * ROWS))
     sizes = sets.select("doc_id", "bytes")
 
     around = stars.withColumnRenamed("hub", "area")
@@ -205,14 +204,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     others = _with_areas(around, large, "left").withColumn("asks", F.lit(False))
     hubs = around.select("area").distinct().join(large, "area", "left").withColumn(
         "doc_id", F.col("area")).withColumn("asks", F.lit(True))
-    first_links = _linked(others.unionByName(hubs).select(
+    first_links = settle(_linked(others.unionByName(hubs).select(
         "area", "doc_id", F.col("doc_id").alias("known"), "asks", F.lit(1).cast("bigint").alias("ask_parts"),
-        F.coalesce("other_parts", F.lit(1).cast("bigint")).alias("other_parts")), sets).checkpoint()
+        F.coalesce("other_parts", F.lit(1).cast("bigint")).alias("other_parts")), sets))
 
-    joined = connected_components(first_links).withColumnRenamed("component", "joined").checkpoint()
+    joined = settle(connected_components(first_links).withColumnRenamed("component", "joined"))
     areas = connected_components(_open_buckets(met, joined))
-    placed = areas.join(joined, "id", "left").select(
-        F.col("component").alias("area"), F.col("id").alias("doc_id"), F.coalesce("joined", "id").alias("known")).checkpoint()
+    placed = settle(areas.join(joined, "id", "left").select(
+        F.col("component").alias("area"), F.col("id").alias("doc_id"), F.coalesce("joined", "id").alias("known")))
     groups = placed.join(sizes, "doc_id").groupBy("area", "known").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
     open_areas = groups.groupBy("area").agg(
         F.max_by(F.struct("known", "bytes"), F.struct("n", "known")).alias("largest"), F.sum("bytes").alias("bytes"),
@@ -243,12 +242,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     rows with equal id and text, one stays.
     """
     row = F.xxhash64(docs["doc_id"], docs["text"])
-    rows = docs.groupBy(row.alias("row")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).checkpoint()
+    rows = settle(docs.groupBy(row.alias("row")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n")))
     groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(
         F.col("doc_id").alias("row"), "component_id").distinct()
     firsts = groups.join(rows, "row").groupBy("component_id").agg(
         F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first")).select("first.row")
-    dropped = rows.select("row").join(firsts, "row", "left_anti").checkpoint()
+    dropped = settle(rows.select("row").join(firsts, "row", "left_anti"))
     kept = docs.join(dropped, row == dropped["row"], "left_anti")
     repeated = rows.where("n > 1").select("row")
     if repeated.isEmpty():

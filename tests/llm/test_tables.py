@@ -6,6 +6,8 @@ import base64
 import hashlib
 import os
 import random
+import re
+import time
 from datetime import datetime, timezone
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dustline.llm import near_dup, quality, sharding, token_files, topk_search, warc
 from dustline.llm.components import connected_components
-from dustline.session import new_run_dir
+from dustline.session import FREE_SHUFFLES, new_run_dir
 from dustline.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -152,6 +154,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in near_dup.drop_near_duplicates(docs).collect()} == {i for i in sets if group[i] == i}
 
 
+def test_components_free_their_shuffle_files(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return set(re.findall(r"shuffle_(\d+)_", files.mkString(" ")))
+
+    before, setting = shuffles(), spark.conf.get(FREE_SHUFFLES, None)
+    groups = connected_components(spark.range(100).selectExpr("id AS a", "id - id % 10 AS b"))
+    time.sleep(1)
+    # Only the test whether all components are settled leaves files.
+    assert len(shuffles() - before) <= 1
+    assert spark.conf.get(FREE_SHUFFLES, None) == setting
+    assert groups.count() == groups.count() == 100
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark):
     copied, own, other = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
     rows = [(1, copied, "x"), (2, copied, "x"), (2, own, "x"), (3, other, "x"), (3, other, "y"), (None, copied, "x"),
